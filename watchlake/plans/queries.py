@@ -26,3 +26,50 @@ def map_properties(spark: SparkSession, folder: str) -> DataFrame:
 def statement_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Statements with an entity id, values trimmed."""
     return _statement_scan(read_table(spark, folder, "statements"))
+
+
+# ---- catalog -------------------------------------------------------------------------
+
+from watchlake.operators import catalog as _cat
+from watchlake.sources.catalog import catalog_scan as _catalog_scan
+
+
+def _index(spark, folder):
+    return read_table(spark, folder, "datasets_index")
+
+
+def catalog_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return _catalog_scan(_index(spark, folder))
+
+
+def source_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    return _cat.source_datasets(_index(spark, folder))
+
+
+def top_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    return _cat.top_datasets(_index(spark, folder))
+
+
+def named_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    cmap = read_table(spark, folder, "category_map")
+    return _cat.named_datasets(_index(spark, folder), _cat.default_names(cmap))
+
+
+def category_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    return _cat.category_datasets(_index(spark, folder), read_table(spark, folder, "category_map"))
+
+
+def choose_resource(spark: SparkSession, folder: str) -> DataFrame:
+    return _cat.choose_resource(_index(spark, folder))
+
+
+def classify_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    return _cat.classify_datasets(_index(spark, folder))
+
+
+def smallest_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    return _cat.smallest_datasets(_index(spark, folder))
+
+
+def top_datasets_per_class(spark: SparkSession, folder: str) -> DataFrame:
+    return _cat.top_datasets_per_class(_index(spark, folder))
