@@ -95,7 +95,7 @@ def test_parser_matches_python_csv_on_all_feed_files(spark, sf001, odd, data_roo
     for folder in (sf001, odd, os.path.join(data_root, "sf0.1")):
         files = read_table(spark, folder, "flat_feed_files")
         texts = feeds.encoding_fallback_scan(files).cache()
-        recs = csvtext.csv_records(texts)
+        recs = csvtext.csv_records(texts).where("record_no is not null")
         got = {(r["file_id"], r["record_no"]): list(r["cells"]) for r in recs.collect()}
         delims = {r["file_id"]: r["delimiter"] for r in recs.where("record_no = 0").collect()}
         want = {}

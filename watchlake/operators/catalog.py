@@ -115,8 +115,8 @@ def chosen_resource_expr() -> tuple[Column, Column]:
     jsons = F.filter(res, lambda r: r["name"] == JSON_RESOURCE)
     fmt = (F.when(F.size(csvs) > 0, F.lit("csv"))
            .when(F.size(jsons) > 0, F.lit("json")))
-    entry = F.when(F.size(csvs) > 0, F.element_at(csvs, -1)).when(
-        F.size(jsons) > 0, F.element_at(jsons, -1))
+    entry = F.when(F.size(csvs) > 0, F.try_element_at(csvs, F.lit(-1))).when(
+        F.size(jsons) > 0, F.try_element_at(jsons, F.lit(-1)))
     return fmt, entry
 
 

@@ -73,3 +73,90 @@ def smallest_datasets(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_datasets_per_class(spark: SparkSession, folder: str) -> DataFrame:
     return _cat.top_datasets_per_class(_index(spark, folder))
+
+
+# ---- feeds and entity records --------------------------------------------------------
+
+from watchlake.operators import entities as _ent
+from watchlake.sources import feeds as _feeds
+
+
+def _files(spark, folder):
+    return read_table(spark, folder, "flat_feed_files")
+
+
+def _lines(spark, folder):
+    return read_table(spark, folder, "nested_feed_lines")
+
+
+def compressed_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return _feeds.compressed_scan(_files(spark, folder))
+
+
+def zip_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return _feeds.zip_scan(_files(spark, folder))
+
+
+def nul_scrub(spark: SparkSession, folder: str) -> DataFrame:
+    return _feeds.nul_scrub(_files(spark, folder))
+
+
+def encoding_fallback_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return _feeds.encoding_fallback_scan(_files(spark, folder))
+
+
+def dialect_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return _ent.dialect_scan(_files(spark, folder))
+
+
+def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return _ent.csv_scan(_files(spark, folder))
+
+
+def normalize_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return _ent.normalize_columns(_files(spark, folder))
+
+
+def csv_entities(spark: SparkSession, folder: str) -> DataFrame:
+    return _ent.csv_entities(_files(spark, folder), _index(spark, folder))
+
+
+def jsonl_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return _ent.jsonl_scan(_lines(spark, folder))
+
+
+def flatten_properties(spark: SparkSession, folder: str) -> DataFrame:
+    return _ent.flatten_properties(_lines(spark, folder))
+
+
+def attach_provenance(spark: SparkSession, folder: str) -> DataFrame:
+    return _ent.attach_provenance(_lines(spark, folder), _index(spark, folder))
+
+
+def require_name(spark: SparkSession, folder: str) -> DataFrame:
+    recs = _ent.all_records(_files(spark, folder), _lines(spark, folder), _index(spark, folder))
+    return _ent.require_name_report(recs)
+
+
+def _union(spark, folder):
+    return _ent.union_records(_files(spark, folder), _lines(spark, folder), _index(spark, folder))
+
+
+def union_entities(spark: SparkSession, folder: str) -> DataFrame:
+    return _ent.union_entities(_union(spark, folder))
+
+
+def column_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return _ent.column_coverage(_union(spark, folder))
+
+
+def column_order(spark: SparkSession, folder: str) -> DataFrame:
+    return _ent.column_order(_union(spark, folder))
+
+
+def entity_type_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    return _ent.entity_type_breakdown(_union(spark, folder))
+
+
+def preview_entities(spark: SparkSession, folder: str) -> DataFrame:
+    return _ent.preview_entities(_union(spark, folder))

@@ -70,13 +70,15 @@ def detect_delimiter(header_line: Column) -> Column:
     return expr.otherwise(F.lit(","))
 
 
-def csv_records(texts: DataFrame, key: str = "file_id", text: str = "text") -> DataFrame:
-    """Parse CSV texts into records.
-
-    Returns one row per non-empty record: ``key``, ``record_no`` (0 for the header,
-    data records from 1), ``delimiter``, ``header`` (array of header cells) and
-    ``cells`` (array of this record's cells, untrimmed). Files without any record
-    give no rows.
+def csv_records(texts: DataFrame, key: str = "file_id", text: str = "text",
+                header_extras: dict | None = None) -> DataFrame:
+    """Parse CSV texts in one pass.
+
+    Returns one row per non-empty record, plus one row (``record_no`` NULL) for each
+    text without any record: ``key``, ``record_no`` (0 for the header, data from 1),
+    ``delimiter``, ``header`` (array of header cells), ``cells`` and any
+    ``header_extras`` (name -> function of the header cells), which are computed once
+    per file, like the header itself, with ``first`` over the file's window.
     """
     lines = texts.select(key, F.posexplode(F.split(F.col(text), "\n", -1)).alias("line_no", "line"))
     by_file = Window.partitionBy(key).orderBy("line_no")
@@ -90,25 +92,37 @@ def csv_records(texts: DataFrame, key: str = "file_id", text: str = "text") -> D
     joined = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))),
                                       lambda x: x["line"]), "\n")
     records = (lines.groupBy(key, "rec_idx").agg(joined.alias("record"))
-               .select(key, "rec_idx", F.regexp_replace("record", r"\r\z", "").alias("record"))
-               .where(F.col("record") != ""))
+               .select(key, "rec_idx", F.regexp_replace("record", r"\r\z", "").alias("record")))
+    non_empty = F.col("record") != ""
     by_record = Window.partitionBy(key).orderBy("rec_idx")
-    header_line = F.first("record").over(by_record.rowsBetween(Window.unboundedPreceding,
-                                                               Window.unboundedFollowing))
-    records = (records
-               .withColumn("record_no", (F.row_number().over(by_record) - 1).cast("bigint"))
-               .withColumn("delimiter", detect_delimiter(header_line))
-               .withColumn("header", split_cells(header_line, F.col("delimiter"))))
-    return records.select(key, "record_no", "delimiter", "header",
-                          split_cells(F.col("record"), F.col("delimiter")).alias("cells"))
+    delimiter = detect_delimiter(F.col("record"))
+    header = split_cells(F.col("record"), delimiter)
+    extras = header_extras or {}
+    info = F.when(non_empty, F.struct(delimiter.alias("delimiter"), header.alias("header"),
+                                      *[fn(header).alias(name) for name, fn in extras.items()]))
+    whole = by_record.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbered = records.select(
+        key, "rec_idx", "record", non_empty.alias("non_empty"),
+        (F.sum(F.when(non_empty, 1).otherwise(0)).over(
+            by_record.rowsBetween(Window.unboundedPreceding, 0)) - 1).cast("bigint").alias("record_no"),
+        F.first(info, ignorenulls=True).over(whole).alias("h"))
+    kept = numbered.where(F.col("non_empty") | (F.col("h").isNull() & (F.col("rec_idx") == 0)))
+    return kept.select(
+        key, F.when(F.col("non_empty"), F.col("record_no")).alias("record_no"),
+        F.coalesce(F.col("h.delimiter"), F.lit(",")).alias("delimiter"), F.col("h.header").alias("header"),
+        *[F.col("h")[name].alias(name) for name in extras],
+        F.when(F.col("non_empty"), split_cells(F.col("record"), F.col("h.delimiter"))).alias("cells"))
+
+
+def dialect_of(records: DataFrame, key: str = "file_id") -> DataFrame:
+    """Per text: delimiter, has_header and header cells (NULL header for an empty text)."""
+    heads = records.where((F.col("record_no") == 0) | F.col("record_no").isNull())
+    return heads.select(key, "delimiter", F.col("header").isNotNull().alias("has_header"), "header")
 
 
-def dialect_of(texts: DataFrame, records: DataFrame, key: str = "file_id") -> DataFrame:
-    """Per text: delimiter, has_header and header cells (NULL header for an empty text)."""
-    heads = records.where(F.col("record_no") == 0).select(key, "delimiter", "header")
-    out = texts.select(key).join(heads, key, "left")
-    return out.select(key, F.coalesce(F.col("delimiter"), F.lit(",")).alias("delimiter"),
-                      F.col("header").isNotNull().alias("has_header"), "header")
+def data_records(records: DataFrame) -> DataFrame:
+    """Only the data records (record_no from 1)."""
+    return records.where(F.col("record_no") > 0)
 
 
 def long_cells(records: DataFrame, key: str = "file_id") -> DataFrame:
@@ -116,8 +130,7 @@ def long_cells(records: DataFrame, key: str = "file_id") -> DataFrame:
 
     Cells beyond the header are dropped; missing cells of short records are NULL.
     """
-    data = records.where(F.col("record_no") > 0)
-    exploded = data.select(key, "record_no", "cells",
-                           F.posexplode("header").alias("pos", "header"))
+    exploded = data_records(records).select(key, "record_no", "cells",
+                                            F.posexplode("header").alias("pos", "header"))
     return exploded.select(key, "record_no", (F.col("pos") + 1).cast("int").alias("col_no"),
                            "header", F.try_element_at("cells", F.col("pos") + 1).alias("cell"))

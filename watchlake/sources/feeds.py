@@ -12,12 +12,6 @@ per file and needs no shuffle:
 
 from __future__ import annotations
 
-import bz2
-import gzip
-import io
-import zipfile
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,76 +35,85 @@ def _is_zip(path: Column) -> Column:
     return F.lower(path).endswith(".zip")
 
 
-def _decompress_batches(batches):
-    for batch in batches:
-        ids = batch.column("file_id").to_pylist()
-        codecs = batch.column("codec").to_pylist()
-        blobs = batch.column("content").to_pylist()
-        out = []
-        for codec, blob in zip(codecs, blobs):
-            try:
-                if blob is None or len(blob) == 0:
-                    out.append(b"")
-                elif codec == "gzip":
-                    out.append(gzip.decompress(blob))
-                else:
-                    out.append(bz2.decompress(blob))
-            except (OSError, EOFError, ValueError):
-                out.append(None)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(ids, pa.int64()), pa.array(codecs, pa.string()),
-             pa.array([None if b is None else len(b) for b in out], pa.int64()),
-             pa.array(out, pa.binary())],
-            names=["file_id", "codec", "length", "content"])
-
-
 def compressed_scan(files: DataFrame) -> DataFrame:
     """Non-zip feed files, decompressed by extension (gzip, bzip2, or unchanged).
 
     A file that cannot be decompressed keeps its row with NULL content, so later
     steps treat it as unreadable without stopping the other files.
     """
+    # Defined here so that it is shipped to Python workers by value.
+    import bz2
+    import gzip
+
+    import pyarrow as pa
+
+    def decompress_batches(batches):
+        for batch in batches:
+            ids = batch.column("file_id").to_pylist()
+            codecs = batch.column("codec").to_pylist()
+            blobs = batch.column("content").to_pylist()
+            out = []
+            for codec, blob in zip(codecs, blobs):
+                try:
+                    if blob is None or len(blob) == 0:
+                        out.append(b"")
+                    elif codec == "gzip":
+                        out.append(gzip.decompress(blob))
+                    else:
+                        out.append(bz2.decompress(blob))
+                except (OSError, EOFError, ValueError):
+                    out.append(None)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids, pa.int64()), pa.array(codecs, pa.string()),
+                 pa.array([None if b is None else len(b) for b in out], pa.int64()),
+                 pa.array(out, pa.binary())],
+                names=["file_id", "codec", "length", "content"])
+
     nonzip = files.where(~_is_zip(F.col("path"))).select("file_id", _codec(F.col("path")).alias("codec"),
                                                          "content")
     plain = (nonzip.where(F.col("codec") == "none")
              .select("file_id", "codec", F.length("content").cast("bigint").alias("length"),
                      "content"))
     packed = (nonzip.where(F.col("codec") != "none")
-              .mapInArrow(_decompress_batches, _DECOMPRESSED_SCHEMA))
+              .mapInArrow(decompress_batches, _DECOMPRESSED_SCHEMA))
     return plain.unionByName(packed)
 
 
-def _zip_members(batches):
-    for batch in batches:
-        ids, members, lengths, contents = [], [], [], []
-        for fid, blob in zip(batch.column("file_id").to_pylist(),
-                             batch.column("content").to_pylist()):
-            try:
-                with zipfile.ZipFile(io.BytesIO(blob or b"")) as zf:
-                    best = None
-                    for info in zf.infolist():
-                        if info.filename.lower().endswith(".csv") and (
-                                best is None or info.file_size > best.file_size):
-                            best = info
-                    if best is None:
-                        continue
-                    data = zf.read(best)
-            except (zipfile.BadZipFile, OSError, EOFError, ValueError):
-                continue
-            ids.append(fid)
-            members.append(best.filename)
-            lengths.append(len(data))
-            contents.append(data)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(ids, pa.int64()), pa.array(members, pa.string()),
-             pa.array(lengths, pa.int64()), pa.array(contents, pa.binary())],
-            names=["file_id", "member", "length", "content"])
-
-
 def zip_scan(files: DataFrame) -> DataFrame:
     """Per zip archive, the CSV member with the largest uncompressed size (first on a tie)."""
+    import io
+    import zipfile
+
+    import pyarrow as pa
+
+    def zip_members(batches):
+        for batch in batches:
+            ids, members, lengths, contents = [], [], [], []
+            for fid, blob in zip(batch.column("file_id").to_pylist(),
+                                 batch.column("content").to_pylist()):
+                try:
+                    with zipfile.ZipFile(io.BytesIO(blob or b"")) as zf:
+                        best = None
+                        for info in zf.infolist():
+                            if info.filename.lower().endswith(".csv") and (
+                                    best is None or info.file_size > best.file_size):
+                                best = info
+                        if best is None:
+                            continue
+                        data = zf.read(best)
+                except (zipfile.BadZipFile, OSError, EOFError, ValueError):
+                    continue
+                ids.append(fid)
+                members.append(best.filename)
+                lengths.append(len(data))
+                contents.append(data)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids, pa.int64()), pa.array(members, pa.string()),
+                 pa.array(lengths, pa.int64()), pa.array(contents, pa.binary())],
+                names=["file_id", "member", "length", "content"])
+
     return (files.where(_is_zip(F.col("path"))).select("file_id", "content")
-            .mapInArrow(_zip_members, _ZIP_SCHEMA))
+            .mapInArrow(zip_members, _ZIP_SCHEMA))
 
 
 def unpacked_contents(files: DataFrame) -> DataFrame:
