@@ -12,9 +12,8 @@ from watchlake.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=8, app_name="watchlake-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="watchlake-ckpt-"))
+    session = build_session("local[4]", shuffle_partitions=8, app_name="watchlake-tests",
+                            checkpoint_dir=tempfile.mkdtemp(prefix="watchlake-ckpt-"))
     yield session
     session.stop()
 

@@ -160,3 +160,58 @@ def entity_type_breakdown(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview_entities(spark: SparkSession, folder: str) -> DataFrame:
     return _ent.preview_entities(_union(spark, folder))
+
+
+# ---- snapshots and type inference ----------------------------------------------------
+
+from watchlake.operators import inference as _inf
+from watchlake.sources import snapshots as _snap
+
+
+def _snapshot_files(spark, folder):
+    return read_table(spark, folder, "snapshot_files")
+
+
+def _snapshot_records(spark, folder):
+    return _snap.snapshot_records(_snapshot_files(spark, folder), _inf.HEADER_EXTRAS)
+
+
+def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    return _snap.latest_snapshot(_snapshot_files(spark, folder))
+
+
+def snapshot_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    return _snap.snapshot_manifest(_snapshot_files(spark, folder)).select(
+        "file_id", "path", "category", "length", "complete")
+
+
+def route_files(spark: SparkSession, folder: str) -> DataFrame:
+    return _snap.route_files(_snapshot_files(spark, folder))
+
+
+def sanitize_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return _inf.sanitize_columns(_snapshot_records(spark, folder))
+
+
+def normalize_nulls(spark: SparkSession, folder: str) -> DataFrame:
+    return _inf.normalize_nulls(_snapshot_records(spark, folder))
+
+
+def inference_sample(spark: SparkSession, folder: str) -> DataFrame:
+    return _inf.inference_sample(_snapshot_records(spark, folder))
+
+
+def value_class_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return _inf.value_class_profile(_snapshot_records(spark, folder)).drop("col_no")
+
+
+def infer_schema(spark: SparkSession, folder: str) -> DataFrame:
+    return _inf.infer_schema(_snapshot_records(spark, folder))
+
+
+def infer_schema_full(spark: SparkSession, folder: str) -> DataFrame:
+    return _inf.infer_schema_full(_snapshot_records(spark, folder))
+
+
+def cast_to_schema(spark: SparkSession, folder: str) -> DataFrame:
+    return _inf.cast_to_schema(_snapshot_records(spark, folder))

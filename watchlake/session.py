@@ -20,11 +20,17 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "watchlake") -> SparkSession:
-    """Create (or reuse) a session with the recommended settings."""
+                  app_name: str = "watchlake", checkpoint_dir: str | None = None) -> SparkSession:
+    """Create (or reuse) a session with the recommended settings.
+
+    ``checkpoint_dir`` sets ``spark.checkpoint.dir`` for sessions that have none (a
+    cluster normally names a shared folder itself).
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
@@ -37,7 +43,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs that cut lineage or stage output write below it, so every executor sees
     the same files. It must be configured by the cluster (or by the caller).
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
