@@ -105,7 +105,10 @@ def normalize_value(cell: Column) -> Column:
 
 def with_values(records: DataFrame) -> DataFrame:
     """Data records with ``values``: normalized cells aligned with ``columns``
-    (short records padded with NULL, surplus cells dropped)."""
+    (short records padded with NULL, surplus cells dropped). Records that already
+    carry ``values`` pass through."""
+    if "values" in records.columns:
+        return records.where(F.col("record_no") > 0)
     vals = F.transform(F.col("columns"), lambda _c, i: normalize_value(
         F.try_element_at(F.col("cells"), i + 1)))
     return data_records(records).withColumn("values", vals)
@@ -205,6 +208,22 @@ def infer_schema(records: DataFrame, rows: int | None = DEFAULT_SAMPLE_ROWS,
                             F.col("booleans"), F.col("texts")).alias("type"))
 
 
+def infer_schema_wide(records: DataFrame, rows: int | None = DEFAULT_SAMPLE_ROWS,
+                      per_column: int | None = DEFAULT_SAMPLE_PER_COLUMN) -> DataFrame:
+    """infer_schema for records that already carry ``values`` (header rows included)."""
+    counts = class_counts(inference_sample(records, rows, per_column))
+    heads = records.where(F.col("record_no") == 0).select(
+        "file_id", F.posexplode("columns").alias("pos", "column"))
+    prof = heads.join(counts, ["file_id", "column"], "left")
+
+    def n(c):
+        return F.coalesce(F.col(c), F.lit(0))
+
+    return prof.select("file_id", (F.col("pos") + 1).cast("int").alias("ordinal"), "column",
+                       vote(n("total"), n("integers"), n("large"), n("decimals"), n("booleans"),
+                            n("texts")).alias("type"))
+
+
 def infer_schema_full(records: DataFrame) -> DataFrame:
     """Type vote over every value of every record (no head sample)."""
     return infer_schema(records, rows=None, per_column=None)

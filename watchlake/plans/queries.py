@@ -215,3 +215,126 @@ def infer_schema_full(spark: SparkSession, folder: str) -> DataFrame:
 
 def cast_to_schema(spark: SparkSession, folder: str) -> DataFrame:
     return _inf.cast_to_schema(_snapshot_records(spark, folder))
+
+
+# ---- loading -------------------------------------------------------------------------
+
+import datetime as _dt
+
+from pyspark.sql import functions as _F
+
+from watchlake.operators import loading as _ld
+from watchlake.plans import loads as _loads
+from watchlake.session import fresh_dir
+
+# Load time used by the named loading jobs, so their audit columns are repeatable.
+LOAD_TIME = _dt.datetime(2025, 7, 1, 0, 0, 0)
+SANCTIONS = "sanctions"
+TARGET_TABLE = "watchlist_sanctions_entities"
+
+
+def _target(spark, folder):
+    return read_table(spark, folder, "loaded_entities")
+
+
+def _sanctions_manifest(files, latest_only: bool):
+    manifest = _snap.manifest_all(files).where(_F.col("category") == SANCTIONS)
+    if latest_only:
+        manifest = manifest.where(_F.col("folder") == _snap.latest_folder(files))
+    return _loads.with_load_order(manifest, files=files)
+
+
+def _sanctions_records(spark, folder, latest_only: bool):
+    files = _snapshot_files(spark, folder)
+    manifest = _sanctions_manifest(files, latest_only)
+    return _inf.with_values(_loads.parsed_wide(files, manifest))
+
+
+def _target_schema(spark, folder):
+    return _ld.table_schema(_target(spark, folder))
+
+
+def target_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return _ld.target_scan(spark, _target(spark, folder))
+
+
+def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    files = _snapshot_files(spark, folder)
+    manifest = _sanctions_manifest(files, latest_only=False)
+    records = _loads.parse_files(files, manifest)
+    file_cols = _inf.sanitize_columns(records).select(
+        "file_id", _F.lit(TARGET_TABLE).alias("table_name"), "column")
+    target_cols = _ld.schema_frame(spark, {TARGET_TABLE: _target_schema(spark, folder)})
+    return _ld.schema_drift(file_cols, target_cols)
+
+
+def reconcile_schema(spark: SparkSession, folder: str) -> DataFrame:
+    return _ld.reconcile_long(_sanctions_records(spark, folder, latest_only=False),
+                              _target_schema(spark, folder))
+
+
+def _new_records(spark, folder):
+    schema = _target_schema(spark, folder)
+    key = _ld.key_column([c for c, _ in schema])
+    fitted = _ld.reconcile(_sanctions_records(spark, folder, latest_only=True), schema, key)
+    stored = _target(spark, folder).select(_F.col(key).cast("string").alias("key_value")).where(
+        _F.col("key_value").isNotNull()).distinct()
+    return fitted.join(stored, "key_value", "left_anti")
+
+
+def new_records(spark: SparkSession, folder: str) -> DataFrame:
+    return _new_records(spark, folder).select("file_id", "record_no", "key_value")
+
+
+def quarantine_rows(spark: SparkSession, folder: str) -> DataFrame:
+    schema = _target_schema(spark, folder)
+    fitted = _ld.reconcile(_sanctions_records(spark, folder, latest_only=False), schema)
+    return _ld.quarantine(fitted)
+
+
+def audit_columns(spark: SparkSession, folder: str, load_time=LOAD_TIME) -> DataFrame:
+    accepted = _new_records(spark, folder).where(~_F.col("is_bad")).persist()
+    base = _target(spark, folder).agg(_F.max("object_key")).first()[0] or 0
+    sizes = [(r[0], r[1]) for r in accepted.groupBy("file_id").agg(_F.max("record_no")).collect()]
+    audited = _ld.audit(accepted, base, _ld.key_offsets(sizes), load_time)
+    return audited.select("file_id", "record_no", "object_key", "created_at", "updated_at")
+
+
+_METRIC_COLUMNS = ("file_id", "path", "rows_read", "inserted", "skipped", "rejected")
+
+
+def _staged_load(spark, folder, mode, latest_only=True, dry_run=False):
+    """Load the sanctions files into a working copy of the stored target table."""
+    files = _snapshot_files(spark, folder)
+    manifest = _sanctions_manifest(files, latest_only)
+    root = fresh_dir(spark, f"tables-{mode}")
+    if mode != "replace":
+        _loads.stage_table(_target(spark, folder), root, TARGET_TABLE)
+    result = _loads.run_load(spark, files, manifest, root, mode=mode, load_time=LOAD_TIME,
+                             dry_run=dry_run)
+    return result, root
+
+
+def load_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    result, _ = _staged_load(spark, folder, "incremental", dry_run=True)
+    return result.files.select(*_METRIC_COLUMNS)
+
+
+def load_table_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    result, _ = _staged_load(spark, folder, "incremental")
+    return result.files.select(*_METRIC_COLUMNS)
+
+
+def load_table_append(spark: SparkSession, folder: str) -> DataFrame:
+    result, _ = _staged_load(spark, folder, "append")
+    return result.files.select(*_METRIC_COLUMNS)
+
+
+def load_table_replace(spark: SparkSession, folder: str) -> DataFrame:
+    result, _ = _staged_load(spark, folder, "replace")
+    return result.files.select(*_METRIC_COLUMNS)
+
+
+def table_sink(spark: SparkSession, folder: str) -> DataFrame:
+    result, root = _staged_load(spark, folder, "append")
+    return _loads.read_table(spark, root, TARGET_TABLE)
