@@ -256,3 +256,56 @@ def stage_table(df: DataFrame, root: str, table: str) -> str:
     path = _table_path(root, table)
     df.write.mode("errorifexists").parquet(path)
     return path
+
+
+def file_summary(per_file: DataFrame) -> DataFrame:
+    """Per-file report: file, table, status, inserted count, header column count, error."""
+    return per_file.select("file_id", F.col("path").alias("filename"), "table_name", "status",
+                           F.col("inserted").alias("inserted_count"), "schema_columns", "error")
+
+
+def run_status(succeeded, failed):
+    """'success' when nothing failed, 'failed' when nothing succeeded, else 'partial'."""
+    return (F.when(failed == 0, F.lit("success")).when(succeeded == 0, F.lit("failed"))
+            .otherwise(F.lit("partial")))
+
+
+def run_summary(per_file: DataFrame) -> DataFrame:
+    """One row for a one-folder load: folder, files succeeded and failed, total
+    inserted, and the run status derived from the file statuses."""
+    agg = per_file.groupBy("folder").agg(
+        F.count_if(F.col("status") == "success").alias("files_succeeded"),
+        F.count_if(F.col("status") == "failed").alias("files_failed"),
+        F.sum("inserted").cast("bigint").alias("total_inserted"))
+    return agg.select("folder", "files_succeeded", "files_failed", "total_inserted",
+                      run_status(F.col("files_succeeded"), F.col("files_failed")).alias("status"))
+
+
+def folder_table_summary(per_file: DataFrame) -> DataFrame:
+    """Per (folder, table): files and summed inserted, skipped and rejected counts."""
+    return per_file.groupBy("folder", "table_name").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("inserted").cast("bigint").alias("inserted"),
+        F.sum("skipped").cast("bigint").alias("skipped"),
+        F.sum("rejected").cast("bigint").alias("rejected"))
+
+
+def table_key_stats(spark: SparkSession, root: str, tables: list[str]) -> DataFrame:
+    """Per stored table: rows, rows with a NULL key and distinct non-NULL keys."""
+    frames = []
+    for table in tables:
+        df = read_table(spark, root, table)
+        if df is None:
+            continue
+        key = ld.key_column([c for c, _ in ld.table_schema(df)])
+        k = F.col(key).cast("string")
+        frames.append(df.agg(F.lit(table).alias("table_name"), F.count(F.lit(1)).alias("rows"),
+                             F.count_if(k.isNull()).alias("null_key_rows"),
+                             F.count_distinct(k).alias("distinct_keys")))
+    if not frames:
+        return spark.createDataFrame([], "table_name string, rows bigint, null_key_rows bigint, "
+                                         "distinct_keys bigint")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

@@ -338,3 +338,89 @@ def load_table_replace(spark: SparkSession, folder: str) -> DataFrame:
 def table_sink(spark: SparkSession, folder: str) -> DataFrame:
     result, root = _staged_load(spark, folder, "append")
     return _loads.read_table(spark, root, TARGET_TABLE)
+
+
+# ---- whole-snapshot loads ------------------------------------------------------------
+
+def _snapshot_load(spark, folder, latest_only=True, root=None, tables=None):
+    """Load every allowed file (latest folder, or all folders in date order) into
+    routed tables; the sanctions table starts as a copy of the stored target."""
+    files = _snapshot_files(spark, folder)
+    manifest = _snap.manifest_all(files)
+    if latest_only:
+        manifest = manifest.where(_F.col("folder") == _snap.latest_folder(files))
+    manifest = _loads.with_load_order(manifest, files=files)
+    if tables is not None:
+        manifest = manifest.where(_F.col("table_name").isin(*tables))
+    if root is None:
+        root = fresh_dir(spark, "tables-snapshot")
+        _loads.stage_table(_target(spark, folder), root, TARGET_TABLE)
+    result = _loads.run_load(spark, files, manifest, root, mode="incremental",
+                             load_time=LOAD_TIME)
+    return result, root
+
+
+def load_summary(spark: SparkSession, folder: str) -> DataFrame:
+    result, _ = _snapshot_load(spark, folder)
+    return _loads.file_summary(result.files)
+
+
+def load_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    result, _ = _snapshot_load(spark, folder)
+    return _loads.run_summary(result.files)
+
+
+def load_all_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    result, _ = _snapshot_load(spark, folder, latest_only=False)
+    return _loads.folder_table_summary(result.files)
+
+
+# ---- reports over a stored table -----------------------------------------------------
+
+from watchlake.plans import reports as _rep
+
+
+def table_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return _rep.table_stats(_target(spark, folder))
+
+
+def count_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    return _rep.count_by(_target(spark, folder), "country")
+
+
+def count_by_program(spark: SparkSession, folder: str) -> DataFrame:
+    return _rep.count_by(_target(spark, folder), "sanction_program")
+
+
+def name_search(spark: SparkSession, folder: str) -> DataFrame:
+    return _rep.name_search(_target(spark, folder), _rep.DEFAULT_NAME_PATTERN)
+
+
+def recent_additions(spark: SparkSession, folder: str) -> DataFrame:
+    return _rep.recent_additions(_target(spark, folder), _rep.DEFAULT_AS_OF)
+
+
+def lookup_layout(spark: SparkSession, folder: str) -> DataFrame:
+    path = fresh_dir(spark, "lookup-layout")
+    _rep.write_lookup_layout(_target(spark, folder), path)
+    return spark.read.parquet(path)
+
+
+# ---- relational sink -----------------------------------------------------------------
+
+import uuid as _uuid
+
+from watchlake.plans import sinks as _sinks
+
+# An embedded, in-memory database that only this process sees (no server).
+EMBEDDED_DB_URL = "jdbc:derby:memory:watchlake_{name};create=true"
+EMBEDDED_DB_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
+
+
+def jdbc_sink(spark: SparkSession, folder: str) -> DataFrame:
+    rows = table_sink(spark, folder).checkpoint(eager=True)
+    url = EMBEDDED_DB_URL.format(name=_uuid.uuid4().hex[:12])
+    props = {"driver": EMBEDDED_DB_DRIVER}
+    _sinks.write_jdbc(rows, url, "WATCHLIST_SANCTIONS_ENTITIES", properties=props)
+    back = _sinks.read_jdbc(spark, url, "WATCHLIST_SANCTIONS_ENTITIES", properties=props)
+    return back.toDF(*rows.columns)
