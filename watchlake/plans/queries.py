@@ -424,3 +424,68 @@ def jdbc_sink(spark: SparkSession, folder: str) -> DataFrame:
     _sinks.write_jdbc(rows, url, "WATCHLIST_SANCTIONS_ENTITIES", properties=props)
     back = _sinks.read_jdbc(spark, url, "WATCHLIST_SANCTIONS_ENTITIES", properties=props)
     return back.toDF(*rows.columns)
+
+
+# ---- extraction and publishing -------------------------------------------------------
+
+from watchlake.plans import extract as _ext
+
+# Run date of the named publishing jobs.
+RUN_DATE = "20250701"
+
+
+def _extraction_path(spark, label):
+    return fresh_dir(spark, label)
+
+
+def csv_sink(spark: SparkSession, folder: str) -> DataFrame:
+    stmts = read_table(spark, folder, "statements")
+    return _ext.extract_consolidated(spark, stmts, _extraction_path(spark, "consolidated-csv")).written
+
+
+def extract_consolidated(spark: SparkSession, folder: str) -> DataFrame:
+    stmts = read_table(spark, folder, "statements")
+    return _ext.extract_consolidated(spark, stmts, _extraction_path(spark, "extract-consolidated")).written
+
+
+def extract_all_sources(spark: SparkSession, folder: str) -> DataFrame:
+    return _ext.extract_all_sources(spark, _files(spark, folder), _lines(spark, folder),
+                                    _index(spark, folder),
+                                    _extraction_path(spark, "extract-all")).written
+
+
+def extract_named_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    cmap = read_table(spark, folder, "category_map")
+    return _ext.extract_named_datasets(spark, _files(spark, folder), _lines(spark, folder),
+                                       _index(spark, folder), _cat.default_names(cmap),
+                                       _extraction_path(spark, "extract-named")).written
+
+
+def _category_records(spark, folder):
+    return _ext.category_records(_files(spark, folder), _lines(spark, folder), _index(spark, folder),
+                                 read_table(spark, folder, "category_map"))
+
+
+def extraction_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return _ext.extraction_summary(_index(spark, folder), read_table(spark, folder, "category_map"),
+                                   _category_records(spark, folder))
+
+
+def snapshot_sink(spark: SparkSession, folder: str) -> DataFrame:
+    return _ext.snapshot_sink(spark, _category_records(spark, folder),
+                              _extraction_path(spark, "published"), RUN_DATE)
+
+
+def publish_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    return _ext.publish_snapshot(spark, _files(spark, folder), _lines(spark, folder),
+                                 _index(spark, folder), read_table(spark, folder, "category_map"),
+                                 _extraction_path(spark, "published"), RUN_DATE)
+
+
+def publish_snapshot_rerun(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish twice to the same root and date; the second run replaces the first."""
+    root = _extraction_path(spark, "published")
+    args = (spark, _files(spark, folder), _lines(spark, folder), _index(spark, folder),
+            read_table(spark, folder, "category_map"), root, RUN_DATE)
+    _ext.publish_snapshot(*args).collect()
+    return _ext.publish_snapshot(*args)
