@@ -97,7 +97,7 @@ def _read_log(spark: SparkSession, root: str) -> list:
         raise
 
 
-def _append_log(spark: SparkSession, root: str, entries: list[tuple]) -> None:
+def append_log(spark: SparkSession, root: str, entries: list[tuple]) -> None:
     spark.createDataFrame(entries, _LOG_SCHEMA).coalesce(1).write.mode("append").json(_log_path(root))
 
 
@@ -133,7 +133,7 @@ def committed_files(spark: SparkSession, root: str) -> set:
             late.append((e["run_id"], e["table_name"], e["file_ids"], e["key_lo"], e["key_hi"],
                          "committed", dt.datetime.now()))
     if late:
-        _append_log(spark, root, late)
+        append_log(spark, root, late)
     return out
 
 
@@ -220,11 +220,11 @@ def run_load(spark: SparkSession, files: DataFrame, manifest: DataFrame, root: s
         rows = rows.checkpoint(eager=True)
         file_ids = [c["file_id"] for c in counts if c["inserted"] > 0 and c["file_id"] not in over]
         key_hi = base_key + sum(c["rows_read"] for c in counts)
-        _append_log(spark, root, [(run_id, table, file_ids, base_key + 1, key_hi, "started",
+        append_log(spark, root, [(run_id, table, file_ids, base_key + 1, key_hi, "started",
                                    dt.datetime.now())])
         write_mode = "overwrite" if mode == "replace" else "append"
         rows.write.mode(write_mode).parquet(_table_path(root, table))
-        _append_log(spark, root, [(run_id, table, file_ids, base_key + 1, key_hi, "committed",
+        append_log(spark, root, [(run_id, table, file_ids, base_key + 1, key_hi, "committed",
                                    dt.datetime.now())])
         planned.unpersist()
 

@@ -489,3 +489,23 @@ def publish_snapshot_rerun(spark: SparkSession, folder: str) -> DataFrame:
             read_table(spark, folder, "category_map"), root, RUN_DATE)
     _ext.publish_snapshot(*args).collect()
     return _ext.publish_snapshot(*args)
+
+
+# ---- streaming -----------------------------------------------------------------------
+
+from watchlake.streaming import jobs as _stream
+
+
+def consolidate_statements_stream(spark: SparkSession, folder: str) -> DataFrame:
+    schema = read_table(spark, folder, "statements").schema
+    job = _stream.StatementConsolidation(spark, fresh_dir(spark, "consolidation-stream"))
+    return job.run(folder, schema, name_glob="statements.parquet")
+
+
+def load_snapshot_stream(spark: SparkSession, folder: str) -> DataFrame:
+    files = _snapshot_files(spark, folder)
+    root = fresh_dir(spark, "tables-stream")
+    _loads.stage_table(_target(spark, folder), root, TARGET_TABLE)
+    job = _stream.SnapshotLoader(spark, root, load_time=LOAD_TIME)
+    job.run(folder, files.schema, name_glob="snapshot_files.parquet")
+    return job.stored_keys(sorted(_snap.default_mapping().values()))
