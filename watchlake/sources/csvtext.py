@@ -95,17 +95,23 @@ def csv_records(texts: DataFrame, key: str = "file_id", text: str = "text",
                .select(key, "rec_idx", F.regexp_replace("record", r"\r\z", "").alias("record")))
     non_empty = F.col("record") != ""
     by_record = Window.partitionBy(key).orderBy("rec_idx")
-    delimiter = detect_delimiter(F.col("record"))
-    header = split_cells(F.col("record"), delimiter)
-    extras = header_extras or {}
-    info = F.when(non_empty, F.struct(delimiter.alias("delimiter"), header.alias("header"),
-                                      *[fn(header).alias(name) for name, fn in extras.items()]))
-    whole = by_record.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    numbered = records.select(
+    counted = records.select(
         key, "rec_idx", "record", non_empty.alias("non_empty"),
         (F.sum(F.when(non_empty, 1).otherwise(0)).over(
-            by_record.rowsBetween(Window.unboundedPreceding, 0)) - 1).cast("bigint").alias("record_no"),
-        F.first(info, ignorenulls=True).over(whole).alias("h"))
+            by_record.rowsBetween(Window.unboundedPreceding, 0)) - 1).cast("bigint").alias("record_no"))
+    # Header detection (delimiter, header cells, extras) runs on the header record
+    # only; the window then hands the result to every record of the file. Both
+    # windows share the file partitioning, so no further exchange is planned.
+    record = F.col("record")
+    delimiter = detect_delimiter(record)
+    header = split_cells(record, delimiter)
+    extras = header_extras or {}
+    is_head = F.col("non_empty") & (F.col("record_no") == 0)
+    info = F.when(is_head, F.struct(delimiter.alias("delimiter"), header.alias("header"),
+                                    *[fn(header).alias(name) for name, fn in extras.items()]))
+    whole = by_record.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbered = counted.select(key, "rec_idx", "record", "non_empty", "record_no",
+                              F.first(info, ignorenulls=True).over(whole).alias("h"))
     kept = numbered.where(F.col("non_empty") | (F.col("h").isNull() & (F.col("rec_idx") == 0)))
     return kept.select(
         key, F.when(F.col("non_empty"), F.col("record_no")).alias("record_no"),
