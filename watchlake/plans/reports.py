@@ -75,3 +75,32 @@ def write_lookup_layout(table: DataFrame, path: str, partitions: int | None = No
     for c in present:
         writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true")
     writer.parquet(path)
+
+
+# DuckDB statements of the same reports over a table registered as loaded_entities,
+# with the default parameters; tests compare the jobs with them.
+TABLE_STATS_SQL = """
+SELECT entity_type, count(*) AS rows, sum(count(*)) OVER () AS total
+FROM loaded_entities GROUP BY entity_type
+"""
+
+COUNT_BY_COUNTRY_SQL = """
+SELECT country, count(*) AS rows FROM loaded_entities
+WHERE country IS NOT NULL GROUP BY country
+"""
+
+COUNT_BY_PROGRAM_SQL = """
+SELECT sanction_program, count(*) AS rows FROM loaded_entities
+WHERE sanction_program IS NOT NULL GROUP BY sanction_program
+"""
+
+NAME_SEARCH_SQL = f"""
+SELECT object_key, name, entity_type, sanction_program FROM loaded_entities
+WHERE name IS NOT NULL AND contains(lower(name), lower('{DEFAULT_NAME_PATTERN}'))
+ORDER BY object_key LIMIT {DEFAULT_NAME_LIMIT}
+"""
+
+RECENT_ADDITIONS_SQL = f"""
+SELECT object_key, name, entity_type, created_at FROM loaded_entities
+WHERE created_at >= TIMESTAMP '{DEFAULT_AS_OF - dt.timedelta(days=RECENT_DAYS)} 00:00:00'
+"""

@@ -148,3 +148,12 @@ def snapshot_texts(files: DataFrame) -> DataFrame:
 def snapshot_records(files: DataFrame, header_extras: dict | None = None) -> DataFrame:
     """Parsed records of every '.csv' snapshot file (see csvtext.csv_records)."""
     return csvtext.csv_records(snapshot_texts(files), header_extras=header_extras)
+
+
+# DuckDB statement of latest_snapshot over a listing registered as snapshot_files.
+LATEST_SNAPSHOT_SQL = """
+SELECT split_part(path, '/', 1) AS folder, count(*) AS files
+FROM snapshot_files
+WHERE regexp_full_match(split_part(path, '/', 1), '[0-9]{8}') AND contains(path, '/')
+GROUP BY 1 ORDER BY 1 DESC LIMIT 1
+"""
