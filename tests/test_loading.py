@@ -53,9 +53,15 @@ def test_plan_outcomes_matches_sequential_loading(spark):
             "table_name string, load_rank bigint, file_id bigint, record_no bigint, "
             "key_value string, is_bad boolean")
         keys = spark.createDataFrame([("t", k) for k in stored], "table_name string, key_value string")
-        planned, _ = ld.plan_outcomes(df, keys, budget=budget)
+        planned, _, counts = ld.plan_outcomes(df, keys, budget=budget)
         got = {(r["file_id"], r["record_no"]): r["outcome"] for r in planned.collect()}
-        assert got == _sequential(records, stored, budget), f"trial {trial}"
+        want = _sequential(records, stored, budget)
+        assert got == want, f"trial {trial}"
+        for c in counts:
+            outcomes = [v for (f, _r), v in want.items() if f == c["file_id"]]
+            assert c["rows_read"] == len(outcomes)
+            assert (c["inserted"], c["skipped"], c["rejected"]) == tuple(
+                outcomes.count(o) for o in ("inserted", "skipped", "rejected"))
 
 
 def test_append_mode_never_skips(spark):
@@ -63,7 +69,7 @@ def test_append_mode_never_skips(spark):
                                "table_name string, load_rank bigint, file_id bigint, "
                                "record_no bigint, key_value string, is_bad boolean")
     keys = spark.createDataFrame([("t", "k1")], "table_name string, key_value string")
-    planned, _ = ld.plan_outcomes(df, keys, incremental=False)
+    planned, _, _ = ld.plan_outcomes(df, keys, incremental=False)
     assert sorted(r["outcome"] for r in planned.collect()) == ["inserted", "rejected"]
 
 

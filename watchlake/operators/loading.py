@@ -159,8 +159,10 @@ def plan_outcomes(records: DataFrame, stored_keys: DataFrame | None, incremental
 
     ``records``: table_name, load_rank (file order), file_id, record_no, key_value,
     is_bad. ``stored_keys``: (table_name, key_value) already stored, or None.
-    Returns the records with ``outcome`` and the set of file ids over budget (their
-    'inserted' records are not stored and count as rejected).
+    Returns the records with ``outcome``, the set of file ids over budget (their
+    'inserted' records are not stored and count as rejected) and the per-file counts
+    (file_id, rows_read, inserted, skipped, rejected, over_budget) of the final plan;
+    each planning pass is one aggregate whose per-file rows reach the driver.
     """
     recs = records
     if incremental and stored_keys is not None:
@@ -189,18 +191,22 @@ def plan_outcomes(records: DataFrame, stored_keys: DataFrame | None, incremental
         outcome = (F.when(skipped, F.lit("skipped")).when(F.col("is_bad"), F.lit("rejected"))
                    .otherwise(F.lit("inserted")))
         planned = planned.withColumn("outcome", outcome)
-        over = {r["file_id"] for r in planned.where(F.col("outcome") == "rejected")
-                .groupBy("file_id").count().where(F.col("count") > budget).collect()}
-        if over <= excluded:
+        counts = {r["file_id"]: r.asDict() for r in outcome_counts(planned).collect()}
+        over = {f for f, c in counts.items() if c["rejected"] > budget}
+        if over <= excluded or not incremental:
+            excluded |= over
             break
         excluded |= over
-        if not incremental:
-            break
     if excluded:
         planned = planned.withColumn("outcome", F.when(
             F.col("file_id").isin(*excluded) & (F.col("outcome") == "inserted"),
             F.lit("rejected")).otherwise(F.col("outcome")))
-    return planned.drop("first_rank"), excluded
+        for f in excluded:
+            counts[f]["rejected"] += counts[f]["inserted"]
+            counts[f]["inserted"] = 0
+    for f, c in counts.items():
+        c["over_budget"] = f in excluded
+    return planned.drop("first_rank"), excluded, list(counts.values())
 
 
 def outcome_counts(planned: DataFrame) -> DataFrame:
@@ -224,12 +230,15 @@ def key_offsets(file_rows: list[tuple[int, int]]) -> dict[int, int]:
 
 
 def audit(rows: DataFrame, base_key: int, offsets: dict[int, int], load_time) -> DataFrame:
-    """Add object_key (base + file offset + record_no), created_at and updated_at."""
-    if offsets:
-        m = F.create_map(*[F.lit(x) for kv in offsets.items() for x in kv])
-        offset = F.try_element_at(m, F.col("file_id")).cast("bigint")
-    else:
-        offset = F.lit(0).cast("bigint")
+    """Add object_key (base + file offset + record_no), created_at and updated_at.
+
+    The offsets (one per file) are joined as a small frame; the planner broadcasts
+    it when it is small and shuffles otherwise.
+    """
+    spark = rows.sparkSession
+    table = spark.createDataFrame(sorted(offsets.items()), "file_id bigint, _offset bigint")
     ts = F.lit(load_time).cast("timestamp_ntz")
-    return rows.select("*", (F.lit(base_key).cast("bigint") + offset + F.col("record_no")).alias("object_key"),
-                       ts.alias("created_at"), ts.alias("updated_at"))
+    joined = rows.join(table, "file_id", "left")
+    key = F.lit(base_key).cast("bigint") + F.coalesce(F.col("_offset"), F.lit(0)) + F.col("record_no")
+    return joined.select(*rows.columns, key.alias("object_key"), ts.alias("created_at"),
+                         ts.alias("updated_at"))

@@ -23,6 +23,7 @@ without duplicating rows, NULL-key rows included.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from dataclasses import dataclass
 
@@ -97,8 +98,27 @@ def _read_log(spark: SparkSession, root: str) -> list:
         raise
 
 
+_LOG_FIELDS = ("run_id", "table_name", "file_ids", "key_lo", "key_hi", "state", "at")
+
+
 def append_log(spark: SparkSession, root: str, entries: list[tuple]) -> None:
-    spark.createDataFrame(entries, _LOG_SCHEMA).coalesce(1).write.mode("append").json(_log_path(root))
+    """Add entries to the commit log: one small JSON file each, written under a hidden
+    name and then renamed, so a reader never sees a partial entry. No Spark job runs."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    folder = _log_path(root)
+    for entry in entries:
+        record = dict(zip(_LOG_FIELDS, entry))
+        record["at"] = record["at"].isoformat() if record["at"] else None
+        name = f"{uuid.uuid4().hex}.json"
+        tmp = jvm.org.apache.hadoop.fs.Path(f"{folder}/.{name}")
+        final = jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
+        fs = tmp.getFileSystem(conf)
+        out = fs.create(tmp, False)
+        out.write(bytearray((json.dumps(record) + "\n").encode("utf-8")))
+        out.close()
+        if not fs.rename(tmp, final):
+            raise OSError(f"could not commit log entry {final}")
 
 
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame | None:
@@ -200,14 +220,10 @@ def run_load(spark: SparkSession, files: DataFrame, manifest: DataFrame, root: s
         if mode == "incremental" and existing is not None and key is not None:
             stored = existing.select(F.lit(table).alias("table_name"),
                                      F.col(key).cast("string").alias("key_value"))
-        planned, over = ld.plan_outcomes(fitted, stored, incremental=(mode == "incremental"),
-                                         budget=budget)
-        planned = planned.persist()
-        counts = ld.outcome_counts(planned).withColumn(
-            "over_budget", F.col("file_id").isin(*over) if over else F.lit(False)).collect()
+        planned, over, counts = ld.plan_outcomes(fitted, stored, incremental=(mode == "incremental"),
+                                                 budget=budget)
         counts_frames.extend(counts)
         if dry_run:
-            planned.unpersist()
             continue
         base_key = 0
         if existing is not None and mode != "replace":
@@ -226,7 +242,6 @@ def run_load(spark: SparkSession, files: DataFrame, manifest: DataFrame, root: s
         rows.write.mode(write_mode).parquet(_table_path(root, table))
         append_log(spark, root, [(run_id, table, file_ids, base_key + 1, key_hi, "committed",
                                    dt.datetime.now())])
-        planned.unpersist()
 
     count_rows = spark.createDataFrame(
         [(c["file_id"], c["rows_read"], c["inserted"], c["skipped"], c["rejected"], c["over_budget"])
