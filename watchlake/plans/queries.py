@@ -6,11 +6,28 @@ defaults documented on each underlying operator.
 
 from __future__ import annotations
 
+import datetime as _dt
+import uuid as _uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as _F
 
+from watchlake.operators import catalog as _cat
 from watchlake.operators import consolidate
+from watchlake.operators import entities as _ent
+from watchlake.operators import inference as _inf
+from watchlake.operators import loading as _ld
+from watchlake.plans import extract as _ext
+from watchlake.plans import loads as _loads
+from watchlake.plans import reports as _rep
+from watchlake.plans import sinks as _sinks
+from watchlake.session import fresh_dir
+from watchlake.sources import feeds as _feeds
+from watchlake.sources import snapshots as _snap
+from watchlake.sources.catalog import catalog_scan as _catalog_scan
 from watchlake.sources.statements import statement_scan as _statement_scan
 from watchlake.sources.tables import read_table
+from watchlake.streaming import jobs as _stream
 
 
 def consolidate_statements(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,56 +47,59 @@ def statement_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- catalog -------------------------------------------------------------------------
 
-from watchlake.operators import catalog as _cat
-from watchlake.sources.catalog import catalog_scan as _catalog_scan
-
 
 def _index(spark, folder):
     return read_table(spark, folder, "datasets_index")
 
 
 def catalog_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog rows in index order; missing counts as 0."""
     return _catalog_scan(_index(spark, folder))
 
 
 def source_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    """Source datasets with targets and a manageable entity count."""
     return _cat.source_datasets(_index(spark, folder))
 
 
 def top_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 selected source datasets with the most targets, ties in index order."""
     return _cat.top_datasets(_index(spark, folder))
 
 
 def named_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog rows named by the category map's datasets, in index order."""
     cmap = read_table(spark, folder, "category_map")
     return _cat.named_datasets(_index(spark, folder), _cat.default_names(cmap))
 
 
 def category_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    """Publishing categories expanded to the catalog datasets they name."""
     return _cat.category_datasets(_index(spark, folder), read_table(spark, folder, "category_map"))
 
 
 def choose_resource(spark: SparkSession, folder: str) -> DataFrame:
+    """Each dataset's feed: the simple CSV if listed, else the nested JSON."""
     return _cat.choose_resource(_index(spark, folder))
 
 
 def classify_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    """Keyword class of each dataset from its name, title and tags."""
     return _cat.classify_datasets(_index(spark, folder))
 
 
 def smallest_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten smallest source datasets with targets, for trial runs."""
     return _cat.smallest_datasets(_index(spark, folder))
 
 
 def top_datasets_per_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Per keyword class: dataset count and its five largest datasets."""
     return _cat.top_datasets_per_class(_index(spark, folder))
 
 
 # ---- feeds and entity records --------------------------------------------------------
 
-from watchlake.operators import entities as _ent
-from watchlake.sources import feeds as _feeds
-
 
 def _files(spark, folder):
     return read_table(spark, folder, "flat_feed_files")
@@ -90,50 +110,62 @@ def _lines(spark, folder):
 
 
 def compressed_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed flat-feed files decompressed by extension."""
     return _feeds.compressed_scan(_files(spark, folder))
 
 
 def zip_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The largest CSV member of each zip feed archive."""
     return _feeds.zip_scan(_files(spark, folder))
 
 
 def nul_scrub(spark: SparkSession, folder: str) -> DataFrame:
+    """Decompressed feed bytes with NUL bytes removed."""
     return _feeds.nul_scrub(_files(spark, folder))
 
 
 def encoding_fallback_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Scrubbed feed files decoded as UTF-8, else ISO-8859-1."""
     return _feeds.encoding_fallback_scan(_files(spark, folder))
 
 
 def dialect_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Delimiter and header of each readable feed file."""
     return _ent.dialect_scan(_files(spark, folder))
 
 
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every feed file as header-named raw text cells."""
     return _ent.csv_scan(_files(spark, folder))
 
 
 def normalize_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Entity column name of each feed header cell."""
     return _ent.normalize_columns(_files(spark, folder))
 
 
 def csv_entities(spark: SparkSession, folder: str) -> DataFrame:
+    """Sparse entity records of the flat feeds, one row per field."""
     return _ent.csv_entities(_files(spark, folder), _index(spark, folder))
 
 
 def jsonl_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Nested-feed lines that hold one JSON object, parsed."""
     return _ent.jsonl_scan(_lines(spark, folder))
 
 
 def flatten_properties(spark: SparkSession, folder: str) -> DataFrame:
+    """Nested-feed objects as sparse entity records, one row per field."""
     return _ent.flatten_properties(_lines(spark, folder))
 
 
 def attach_provenance(spark: SparkSession, folder: str) -> DataFrame:
+    """Source and catalog provenance of every nested-feed entity."""
     return _ent.attach_provenance(_lines(spark, folder), _index(spark, folder))
 
 
 def require_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Flat and nested entity records that have a name."""
     recs = _ent.all_records(_files(spark, folder), _lines(spark, folder), _index(spark, folder))
     return _ent.require_name_report(recs)
 
@@ -143,30 +175,32 @@ def _union(spark, folder):
 
 
 def union_entities(spark: SparkSession, folder: str) -> DataFrame:
+    """Named records of every dataset's chosen feed, numbered in extraction order."""
     return _ent.union_entities(_union(spark, folder))
 
 
 def column_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per extracted column: entities having it and their share."""
     return _ent.column_coverage(_union(spark, folder))
 
 
 def column_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Column order of the extracted entity table."""
     return _ent.column_order(_union(spark, folder))
 
 
 def entity_type_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Extracted entities per type, most common first."""
     return _ent.entity_type_breakdown(_union(spark, folder))
 
 
 def preview_entities(spark: SparkSession, folder: str) -> DataFrame:
+    """First five entities of each dataset with name, type and country."""
     return _ent.preview_entities(_union(spark, folder))
 
 
 # ---- snapshots and type inference ----------------------------------------------------
 
-from watchlake.operators import inference as _inf
-from watchlake.sources import snapshots as _snap
-
 
 def _snapshot_files(spark, folder):
     return read_table(spark, folder, "snapshot_files")
@@ -177,55 +211,58 @@ def _snapshot_records(spark, folder):
 
 
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest dated snapshot folder and its file count."""
     return _snap.latest_snapshot(_snapshot_files(spark, folder))
 
 
 def snapshot_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Allowed category CSV files of the newest snapshot."""
     return _snap.snapshot_manifest(_snapshot_files(spark, folder)).select(
         "file_id", "path", "category", "length", "complete")
 
 
 def route_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Target table of each snapshot CSV file."""
     return _snap.route_files(_snapshot_files(spark, folder))
 
 
 def sanitize_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Safe, unique table column names of each snapshot CSV header."""
     return _inf.sanitize_columns(_snapshot_records(spark, folder))
 
 
 def normalize_nulls(spark: SparkSession, folder: str) -> DataFrame:
+    """Trimmed snapshot CSV cells with blanks and null tokens as NULL."""
     return _inf.normalize_nulls(_snapshot_records(spark, folder))
 
 
 def inference_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Head values of each snapshot CSV column used for type inference."""
     return _inf.inference_sample(_snapshot_records(spark, folder))
 
 
 def value_class_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Sampled values of each snapshot CSV column counted by value class."""
     return _inf.value_class_profile(_snapshot_records(spark, folder)).drop("col_no")
 
 
 def infer_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Voted column type of each snapshot CSV column (head sample)."""
     return _inf.infer_schema(_snapshot_records(spark, folder))
 
 
 def infer_schema_full(spark: SparkSession, folder: str) -> DataFrame:
+    """Voted column type of each snapshot CSV column over every value."""
     return _inf.infer_schema_full(_snapshot_records(spark, folder))
 
 
 def cast_to_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshot CSV cells converted to their inferred types, with bad flags."""
     return _inf.cast_to_schema(_snapshot_records(spark, folder))
 
 
 # ---- loading -------------------------------------------------------------------------
 
-import datetime as _dt
-
-from pyspark.sql import functions as _F
-
-from watchlake.operators import loading as _ld
-from watchlake.plans import loads as _loads
-from watchlake.session import fresh_dir
 
 # Load time used by the named loading jobs, so their audit columns are repeatable.
 LOAD_TIME = _dt.datetime(2025, 7, 1, 0, 0, 0)
@@ -255,10 +292,12 @@ def _target_schema(spark, folder):
 
 
 def target_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Data columns, folded types and key of the stored entity table."""
     return _ld.target_scan(spark, _target(spark, folder))
 
 
 def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Sanctions file columns compared with the stored table's columns."""
     files = _snapshot_files(spark, folder)
     manifest = _sanctions_manifest(files, latest_only=False)
     records = _loads.parse_files(files, manifest)
@@ -269,6 +308,7 @@ def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Sanctions file values fitted to the stored table by column name."""
     return _ld.reconcile_long(_sanctions_records(spark, folder, latest_only=False),
                               _target_schema(spark, folder))
 
@@ -283,16 +323,19 @@ def _new_records(spark, folder):
 
 
 def new_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest sanctions records whose key is not stored yet."""
     return _new_records(spark, folder).select("file_id", "record_no", "key_value")
 
 
 def quarantine_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Sanctions records holding values that do not fit their column."""
     schema = _target_schema(spark, folder)
     fitted = _ld.reconcile(_sanctions_records(spark, folder, latest_only=False), schema)
     return _ld.quarantine(fitted)
 
 
 def audit_columns(spark: SparkSession, folder: str, load_time=LOAD_TIME) -> DataFrame:
+    """Surrogate keys and load times for the records about to be stored."""
     accepted = _new_records(spark, folder).where(~_F.col("is_bad")).persist()
     base = _target(spark, folder).agg(_F.max("object_key")).first()[0] or 0
     sizes = [(r[0], r[1]) for r in accepted.groupBy("file_id").agg(_F.max("record_no")).collect()]
@@ -316,26 +359,31 @@ def _staged_load(spark, folder, mode, latest_only=True, dry_run=False):
 
 
 def load_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-file counts of an incremental load of the latest sanctions files."""
     result, _ = _staged_load(spark, folder, "incremental", dry_run=True)
     return result.files.select(*_METRIC_COLUMNS)
 
 
 def load_table_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Incremental load of the latest sanctions files into a copy of the stored table."""
     result, _ = _staged_load(spark, folder, "incremental")
     return result.files.select(*_METRIC_COLUMNS)
 
 
 def load_table_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Append load (no key check) of the latest sanctions files."""
     result, _ = _staged_load(spark, folder, "append")
     return result.files.select(*_METRIC_COLUMNS)
 
 
 def load_table_replace(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace load: a fresh table from the latest sanctions files."""
     result, _ = _staged_load(spark, folder, "replace")
     return result.files.select(*_METRIC_COLUMNS)
 
 
 def table_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored table after appending the latest sanctions records."""
     result, root = _staged_load(spark, folder, "append")
     return _loads.read_table(spark, root, TARGET_TABLE)
 
@@ -361,46 +409,53 @@ def _snapshot_load(spark, folder, latest_only=True, root=None, tables=None):
 
 
 def load_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-file report of loading the latest snapshot into its tables."""
     result, _ = _snapshot_load(spark, folder)
     return _loads.file_summary(result.files)
 
 
 def load_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Run report of loading the latest snapshot."""
     result, _ = _snapshot_load(spark, folder)
     return _loads.run_summary(result.files)
 
 
 def load_all_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill of every dated snapshot in date order, per folder and table."""
     result, _ = _snapshot_load(spark, folder, latest_only=False)
     return _loads.folder_table_summary(result.files)
 
 
 # ---- reports over a stored table -----------------------------------------------------
 
-from watchlake.plans import reports as _rep
-
 
 def table_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per entity type of the stored table, with the total."""
     return _rep.table_stats(_target(spark, folder))
 
 
 def count_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored rows per country value."""
     return _rep.count_by(_target(spark, folder), "country")
 
 
 def count_by_program(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored rows per sanction program value."""
     return _rep.count_by(_target(spark, folder), "sanction_program")
 
 
 def name_search(spark: SparkSession, folder: str) -> DataFrame:
+    """First ten stored entities whose name contains the default search text."""
     return _rep.name_search(_target(spark, folder), _rep.DEFAULT_NAME_PATTERN)
 
 
 def recent_additions(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored entities created in the week before the default date."""
     return _rep.recent_additions(_target(spark, folder), _rep.DEFAULT_AS_OF)
 
 
 def lookup_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored table rewritten clustered for lookups."""
     path = fresh_dir(spark, "lookup-layout")
     _rep.write_lookup_layout(_target(spark, folder), path)
     return spark.read.parquet(path)
@@ -408,9 +463,6 @@ def lookup_layout(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- relational sink -----------------------------------------------------------------
 
-import uuid as _uuid
-
-from watchlake.plans import sinks as _sinks
 
 # An embedded, in-memory database that only this process sees (no server).
 EMBEDDED_DB_URL = "jdbc:derby:memory:watchlake_{name};create=true"
@@ -418,6 +470,7 @@ EMBEDDED_DB_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
 
 
 def jdbc_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """The appended table written to and read back from an embedded database."""
     rows = table_sink(spark, folder).checkpoint(eager=True)
     url = EMBEDDED_DB_URL.format(name=_uuid.uuid4().hex[:12])
     props = {"driver": EMBEDDED_DB_DRIVER}
@@ -428,7 +481,6 @@ def jdbc_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- extraction and publishing -------------------------------------------------------
 
-from watchlake.plans import extract as _ext
 
 # Run date of the named publishing jobs.
 RUN_DATE = "20250701"
@@ -439,22 +491,26 @@ def _extraction_path(spark, label):
 
 
 def csv_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """The consolidated entity table written as CSV and read back."""
     stmts = read_table(spark, folder, "statements")
     return _ext.extract_consolidated(spark, stmts, _extraction_path(spark, "consolidated-csv")).written
 
 
 def extract_consolidated(spark: SparkSession, folder: str) -> DataFrame:
+    """Consolidated-mode extraction, read back from its CSV."""
     stmts = read_table(spark, folder, "statements")
     return _ext.extract_consolidated(spark, stmts, _extraction_path(spark, "extract-consolidated")).written
 
 
 def extract_all_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """All-mode extraction, read back from its CSV in long form."""
     return _ext.extract_all_sources(spark, _files(spark, folder), _lines(spark, folder),
                                     _index(spark, folder),
                                     _extraction_path(spark, "extract-all")).written
 
 
 def extract_named_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    """Specific-mode extraction of the category map's datasets, read back in long form."""
     cmap = read_table(spark, folder, "category_map")
     return _ext.extract_named_datasets(spark, _files(spark, folder), _lines(spark, folder),
                                        _index(spark, folder), _cat.default_names(cmap),
@@ -467,16 +523,19 @@ def _category_records(spark, folder):
 
 
 def extraction_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Datasets and entities per publishing category, with statuses."""
     return _ext.extraction_summary(_index(spark, folder), read_table(spark, folder, "category_map"),
                                    _category_records(spark, folder))
 
 
 def snapshot_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's records written as its own CSV under the run date."""
     return _ext.snapshot_sink(spark, _category_records(spark, folder),
                               _extraction_path(spark, "published"), RUN_DATE)
 
 
 def publish_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Every category published under the run date, with a run report."""
     return _ext.publish_snapshot(spark, _files(spark, folder), _lines(spark, folder),
                                  _index(spark, folder), read_table(spark, folder, "category_map"),
                                  _extraction_path(spark, "published"), RUN_DATE)
@@ -493,16 +552,16 @@ def publish_snapshot_rerun(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- streaming -----------------------------------------------------------------------
 
-from watchlake.streaming import jobs as _stream
-
 
 def consolidate_statements_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Consolidation of the statement feed read as a stream."""
     schema = read_table(spark, folder, "statements").schema
     job = _stream.StatementConsolidation(spark, fresh_dir(spark, "consolidation-stream"))
     return job.run(folder, schema, name_glob="statements.parquet")
 
 
 def load_snapshot_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshot files loaded as they land; the distinct keys stored."""
     files = _snapshot_files(spark, folder)
     root = fresh_dir(spark, "tables-stream")
     _loads.stage_table(_target(spark, folder), root, TARGET_TABLE)
