@@ -144,3 +144,22 @@ def test_resume_skips_committed_files(spark, sf0001):
     after = loads.table_key_stats(spark, root, sorted(snap.default_mapping().values())).collect()
     assert sorted(map(tuple, before)) == sorted(map(tuple, after))
     assert again.files.agg(F.sum("inserted")).first()[0] in (0, None)
+
+
+def test_rejected_records_are_written_with_reasons(spark):
+    # Made-up file: one record has a value that does not fit the INTEGER column.
+    from watchlake.sources import snapshots as snap_src
+    content = "entity_id,count\r\ne1,5\r\ne2,12x\r\n".encode()
+    files = spark.createDataFrame([(1, "20250101/sanctions_entities.csv", 30, content)],
+                                  "file_id bigint, path string, length bigint, content binary")
+    manifest = loads.with_load_order(snap_src.manifest_all(files), files=files)
+    root = fresh_dir(spark, "test-quarantine")
+    result = loads.run_load(spark, files, manifest, root, load_time=q.LOAD_TIME,
+                            schemas={"watchlist_sanctions_entities": [("entity_id", "TEXT"),
+                                                                      ("count", "INTEGER")]})
+    row = result.files.first()
+    assert (row["rows_read"], row["inserted"], row["rejected"]) == (2, 1, 1)
+    bad = spark.read.parquet(loads.quarantine_path(root)).collect()
+    assert [(r["record_no"], r["columns"], r["values"]) for r in bad] == [(2, ["count"], ["12x"])]
+    stored = loads.read_table(spark, root, "watchlist_sanctions_entities").collect()
+    assert [(r["entity_id"], r["count"]) for r in stored] == [("e1", 5)]

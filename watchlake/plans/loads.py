@@ -10,7 +10,9 @@ table and load order) and the current tables, and runs per target table:
 3. decide each record's outcome (loading.plan_outcomes), count per file, and
    only then write: the rows to insert are checkpointed first, so appending to the
    table that supplied the stored keys cannot change the decision;
-4. append (or overwrite) the table's Parquet folder with audit columns.
+4. append the set-aside records (file, record, bad columns and values, reason) to
+   the quarantine table, then append (or overwrite) the table's Parquet folder with
+   audit columns.
 
 Every write is recorded in a commit log beside the tables (``_load_log``): a
 'started' entry with the surrogate-key range before the write and a 'committed'
@@ -35,6 +37,7 @@ from watchlake.operators import loading as ld
 from watchlake.sources import snapshots as snap
 
 LOG_FOLDER = "_load_log"
+QUARANTINE_FOLDER = "_quarantine"
 MODES = ("append", "replace", "incremental")
 
 _LOG_SCHEMA = ("run_id string, table_name string, file_ids array<bigint>, key_lo bigint, "
@@ -84,6 +87,11 @@ def _log_path(root: str) -> str:
     return f"{root.rstrip('/')}/{LOG_FOLDER}"
 
 
+def quarantine_path(root: str) -> str:
+    """Where a load appends the records it set aside, with their file and reasons."""
+    return f"{root.rstrip('/')}/{QUARANTINE_FOLDER}"
+
+
 def _table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}"
 
@@ -229,6 +237,13 @@ def run_load(spark: SparkSession, files: DataFrame, manifest: DataFrame, root: s
         if existing is not None and mode != "replace":
             base_key = existing.agg(F.max("object_key")).first()[0] or 0
         offsets = ld.key_offsets([(c["file_id"], c["rows_read"]) for c in counts])
+        quarantined = planned.where(F.col("outcome") == "rejected").select(
+            F.lit(table).alias("table_name"), "file_id", "record_no",
+            F.col("bad_columns").alias("columns"), F.col("bad_values").alias("values"),
+            F.when(F.size("bad_columns") > 0, F.lit("values do not fit their column types"))
+            .otherwise(F.lit(f"file has more than {budget} rejected records")).alias("reason"),
+            F.lit(run_id).alias("run_id"))
+        quarantined.write.mode("append").parquet(quarantine_path(root))
         inserted = planned.where(F.col("outcome") == "inserted")
         data_cols = [c for c, _ in schema]
         rows = ld.audit(inserted, base_key, offsets, load_time).select(
