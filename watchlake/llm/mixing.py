@@ -23,8 +23,9 @@ WEIGHTS = 3
 SEED = 17
 #: Ranks are first summed in so many classes, so that only one class needs an exact order.
 RANK_CLASSES = 4096
-#: Where the next document in order would exceed a target, smaller ones fill the rest.
-FITTING_ROUNDS = 3
+#: Where the next document in order would exceed a target, others fill the rest: first two that
+#: do not exceed it, then one that may, but by less than is missing.
+FITTING = (1, 1, 2)
 
 
 def word_count(text: Column) -> Column:
@@ -56,12 +57,14 @@ def _random(*columns: str) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*columns, F.lit(SEED)), 12) + 0.5) / 2.0 ** 52
 
 
-def _take_fitting(chosen: DataFrame) -> DataFrame:
-    """Take one more document of each source: the largest that what is missing still holds."""
+def _take_fitting(chosen: DataFrame, most: int) -> DataFrame:
+    """Take one more document of each source: the one whose size is nearest to what is missing,
+    if it is below ``most`` times that."""
     gaps = chosen.groupBy("of").agg((F.max("room") - F.sum(F.col("size") * F.col("extra"))).alias("gap")).toDF("g", "gap")
     size_first = F.struct("size", "place", "id")
-    fits = (chosen.where("extra = 0 AND size > 0").join(gaps, F.col("of").eqNullSafe(F.col("g"))).where("size <= gap")
-            .groupBy("of").agg(F.max(size_first).alias("fit")).toDF("f", "fit"))
+    miss = F.abs(F.col("size") - F.col("gap"))
+    fits = (chosen.where("extra = 0 AND size > 0").join(gaps, F.col("of").eqNullSafe(F.col("g"))).where(F.col("size") < most * F.col("gap"))
+            .groupBy("of").agg(F.min_by(size_first, F.struct(miss, "place", "id")).alias("fit")).toDF("f", "fit"))
     taken = (F.col("extra") == 1) | F.coalesce(size_first.eqNullSafe(F.col("fit")), F.lit(False))
     return chosen.join(fits, F.col("of").eqNullSafe(F.col("f")), "left").withColumn("extra", taken.cast("int")).drop("f", "fit")
 
@@ -111,8 +114,8 @@ def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str =
         "extra", (F.col("words") + F.sum("size").over(order) <= F.col("room")).cast("int"))
     late = open_.where("class > last").withColumn("extra", F.lit(0))
     chosen = stage(early.unionByName(edge).unionByName(late).drop("o", "last", "words", "class"), "chosen")
-    for _ in range(FITTING_ROUNDS):
-        chosen = stage(_take_fitting(chosen), "chosen")
+    for most in FITTING:
+        chosen = stage(_take_fitting(chosen, most), "chosen")
     added = chosen.select("id", "source", "size", "source_size", "target", (F.col("whole") + F.col("extra")).alias("copies"))
     full = ranked.where(F.col("whole") >= max_copies).select("id", "source", "size", "source_size", "target",
                                                              F.col("whole").alias("copies"))
