@@ -51,6 +51,9 @@ def append_columns(df: DataFrame, text: str, schema: str,
 
 
 def drop_ids(docs: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
-    """``docs`` without the rows whose ``key`` is in ``dropped``; rows without a key stay."""
-    gone = dropped.select(F.col(key).alias("_gone")).distinct()
+    """``docs`` without the rows whose ``key`` is in ``dropped``; rows without a key stay.
+
+    The list grows with the documents, so it is never broadcast.
+    """
+    gone = dropped.select(F.col(key).alias("_gone")).distinct().hint("merge")
     return docs.join(gone, docs[key] == gone["_gone"], "left_anti")

@@ -88,7 +88,7 @@ def learn_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", la
 
     usable = docs.where(F.col(key).isNotNull() & F.col(text).isNotNull() & F.col(lang).isNotNull())
     picked = bounded_sample(usable.select(key, lang), key, lang, sample).withColumnsRenamed({key: "_key", lang: "_lang"})
-    texts = usable.select(key, text).join(picked, F.col(key) == F.col("_key")).select("_lang", text)
+    texts = usable.select(key, text).join(F.broadcast(picked), F.col(key) == F.col("_key")).select("_lang", text)
     rows = texts.mapInArrow(run, "lang string, grams binary").collect()
     rows.sort(key=lambda row: (row["lang"], bytes(row["grams"])))
     weights = np.stack([np.frombuffer(r["grams"], np.float32) for r in rows]) if rows else np.zeros((0, 1 << BITS))

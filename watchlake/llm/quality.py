@@ -127,7 +127,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     usable = labels.where(F.col(key).isNotNull() & F.col(label).isin(0, 1)).select(key, label)
     counts = {row[label]: row["count"] for row in usable.groupBy(label).count().collect()}
     picked = bounded_sample(usable, key, label, sample).select(F.col(key).alias("_key"), F.col(label).alias("_good"))
-    texts = docs.select(key, text).join(picked, F.col(key) == F.col("_key")).select("_good", text)
+    texts = docs.select(key, text).join(F.broadcast(picked), F.col(key) == F.col("_key")).select("_good", text)
     rows = texts.mapInArrow(run, "good int, grams binary").collect()
     rows.sort(key=lambda row: (bytes(row["grams"]), row["good"]))
     sets = [np.frombuffer(r["grams"], np.uint16).astype(np.int64) for r in rows]

@@ -109,7 +109,7 @@ def mark_revisits(pages: DataFrame, key: str = "page_id", html: str = "html",
     digest = F.when(F.octet_length("payload") >= least, F.sha1("payload"))
     repeated = (marked.select(key, digest.alias("digest")).where(f"digest IS NOT NULL AND `{key}` IS NOT NULL")
                 .groupBy("digest").agg(F.max(key).alias("first"), F.count("*").alias("n")).where("n > 1"))
-    return marked.withColumn("digest", digest).join(stage(repeated.drop("n"), "payloads"), "digest", "left").select(
+    return marked.withColumn("digest", digest).join(repeated.drop("n").hint("merge"), "digest", "left").select(
         key, "url", "payload", F.when(F.col("first") != F.col(key), F.col("first")).alias("refers_to"))
 
 
