@@ -44,6 +44,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the mix takes, with ``copies``, how often it takes them."""
     taken = mix(docs).where("copies > 0").groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("copies"))
+    taken = taken.hint("merge")
     return docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id")
 
 
