@@ -96,7 +96,7 @@ def same_bytes(docs: DataFrame, groups: DataFrame, key: str, text: str) -> DataF
     aggregated before the shuffle, so a text that a third of all rows have needs no special care.
     """
     repeated = stage(groups.where("copies > 1").select("digest"), "repeated")
-    texts = digests(docs, key, text, with_text=True).join(repeated, "digest", "left_semi")
+    texts = digests(docs, key, text, with_text=True).join(repeated.hint("merge"), "digest", "left_semi")
     checked = texts.groupBy("digest").agg((F.min("normal") == F.max("normal")).alias("same"))
     different = checked.where("NOT same").limit(1).collect()
     if different:
