@@ -6,7 +6,7 @@ suffix leaves the sort as soon as no other shares its digits. What is left after
 are groups of equal windows.
 
 * Documents are packed into blocks, so that a pass moves a few large rows instead of many small ones.
-* The first digit is a short piece of the window, taken where its hash is smallest. Equal windows
+* The first digit is a short piece of the window, taken where a second hash of it is smallest. Equal windows
   have it at the same place and neighbouring windows share it, so few pieces stand for all suffixes.
 * The last digit is the whole window, looked at only where the piece occurs more than once.
 
@@ -95,7 +95,7 @@ class Block:
         for start in range(0, len(data) - window + 1, STEP):
             part = self.data[start:start + STEP + window - 1]
             hashes = rolling_hashes(part, piece)
-            ranked = hashes & ~np.uint64(2 * STEP - 1) | np.arange(len(hashes), dtype=np.uint64)
+            ranked = hashes * np.uint64(BASE) & ~np.uint64(2 * STEP - 1) | np.arange(len(hashes), dtype=np.uint64)
             at = (sliding_min(ranked, window - piece + 1) & np.uint64(2 * STEP - 1)).astype(np.int64)
             open_ = np.flatnonzero(self.inside[start:start + len(at)])
             at = at[open_]
