@@ -26,8 +26,8 @@ DEFAULT_SOURCE_LABEL = "lists"
 
 ENTRY = "struct<field:string,value:string>"
 
-_JSONL_SCHEMA = ("struct<id:string,schema:string,properties:map<string,string>,"
-                 "_corrupt_record:string>")
+_JSONL_SCHEMA = "array<struct<id:string,schema:string,properties:string>>"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _entry(field: Column, value: Column) -> Column:
@@ -151,12 +151,19 @@ def csv_entities(files: DataFrame, index: DataFrame,
 # ---- nested feeds --------------------------------------------------------------------
 
 def _parsed_lines(lines: DataFrame) -> DataFrame:
-    parsed = F.from_json(F.col("line"), _JSONL_SCHEMA,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
-    out = lines.select("line_id", "dataset", "url", "line", parsed.alias("j"))
-    is_object = (ustrip(F.col("line")).startswith("{") & F.col("j").isNotNull()
-                 & F.col("j._corrupt_record").isNull())
-    return out.where(is_object)
+    """Lines that are one JSON object each, parsed as ``j`` (id, schema, properties).
+
+    Read as the only item of a list, a line with anything after its object is invalid.
+    Properties that are not an object count as none.
+    """
+    items = F.from_json(F.concat(F.lit("["), F.col("line"), F.lit("]")), _JSONL_SCHEMA, _STRICT_JSON)
+    out = lines.select("line_id", "dataset", "url", "line", items.alias("items"))
+    out = out.where(ustrip(F.col("line")).startswith("{") & (F.size("items") == 1) & F.get("items", F.lit(0)).isNotNull())
+    item = F.get("items", F.lit(0))
+    properties = F.from_json(item["properties"], "map<string,string>", _STRICT_JSON)
+    return out.select("line_id", "dataset", "url", "line",
+                      F.struct(item["id"].alias("id"), item["schema"].alias("schema"),
+                               properties.alias("properties")).alias("j"))
 
 
 def jsonl_scan(lines: DataFrame) -> DataFrame:

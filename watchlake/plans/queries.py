@@ -336,7 +336,10 @@ def quarantine_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_columns(spark: SparkSession, folder: str, load_time=LOAD_TIME) -> DataFrame:
     """Surrogate keys and load times for the records about to be stored."""
-    accepted = _new_records(spark, folder).where(~_F.col("is_bad")).persist()
+    # Written first: planning a filter on is_bad over the wide typed projection takes minutes.
+    path = fresh_dir(spark, "accepted")
+    _new_records(spark, folder).select("file_id", "record_no", "is_bad").write.parquet(path)
+    accepted = spark.read.parquet(path).where("NOT is_bad")
     base = _target(spark, folder).agg(_F.max("object_key")).first()[0] or 0
     sizes = [(r[0], r[1]) for r in accepted.groupBy("file_id").agg(_F.max("record_no")).collect()]
     audited = _ld.audit(accepted, base, _ld.key_offsets(sizes), load_time)

@@ -4,15 +4,16 @@ Why not ``spark.read.csv``: feed files arrive as rows of a binary listing, each
 its own delimiter, encoding and header, and a multi-line read of one path group
 assigns cells by position across files. Here every file is parsed on its own:
 
-1. Split the text into lines (``posexplode(split(text, '\\n'))``).
-2. A running count of double quotes per file (a window partitioned by file and
-   ordered by line) tells whether a line break lies inside a quoted cell; lines
-   are regrouped into records without a further shuffle, because the window's
-   hash partitioning on the file key already clusters ``(file, record)``.
+1. The delimiter is found in the first non-empty record.
+2. A possessive regular expression cuts the text into records. A double quote opens a
+   quoted cell only at the start of a cell, so a stray one elsewhere is plain text and
+   a line break inside a quoted cell does not end the record.
 3. Each record is cut into cells: ``split`` when the record has no quote (the
    common case), otherwise a possessive regular expression that keeps quoted
    delimiters, doubled quotes and line breaks, followed by unquoting.
 
+A file is parsed within its own row, so no step needs a shuffle.
+
 The first non-empty record is the header; its delimiter is the most frequent of
 ``, ; | TAB`` outside quotes (ties in that order, ``,`` when none occurs). Empty
 records are skipped. Record numbers follow file order.
@@ -22,7 +23,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Candidate delimiters, in tie-breaking order.
@@ -58,6 +59,23 @@ def split_cells(record: Column, delimiter: Column) -> Column:
     return F.when(F.instr(record, '"') == 0, plain).otherwise(quoted)
 
 
+def _record_pattern(delimiters: str) -> str:
+    """One record and its line end; ``delimiters`` are the characters that may separate cells."""
+    d = re.escape(delimiters)
+    cell = rf"(?:{_QUOTED}[^{d}\n]*+|[^{d}\n]*+)"
+    return rf"({cell}(?:[{d}]{cell})*+)(?:\n|\z)"
+
+
+def split_records(text: Column, delimiter: Column) -> Column:
+    """Non-empty records of a CSV text as array<string>, without their line ends."""
+    quoted = None
+    for d in DELIMITERS:
+        found = F.regexp_extract_all(text, F.lit(_record_pattern(d)), 1)
+        quoted = F.when(delimiter == d, found) if quoted is None else quoted.when(delimiter == d, found)
+    records = F.when(F.instr(text, '"') == 0, F.split(text, "\n", -1)).otherwise(quoted)
+    return F.filter(F.transform(records, lambda r: F.regexp_replace(r, r"\r\z", "")), lambda r: r != "")
+
+
 def detect_delimiter(header_line: Column) -> Column:
     """Most frequent delimiter outside quotes in the header line; ties in DELIMITERS order."""
     bare = F.regexp_replace(header_line, _QUOTED, "")
@@ -70,6 +88,13 @@ def detect_delimiter(header_line: Column) -> Column:
     return expr.otherwise(F.lit(","))
 
 
+def _computed(df: DataFrame, kept: list[str], **columns: Column) -> DataFrame:
+    """``kept`` and new columns, each computed once: the optimizer would otherwise copy an
+    expression into every place that uses its column, which multiplies from step to step."""
+    row = F.struct(*[column.alias(name) for name, column in columns.items()])
+    return df.select(*kept, F.inline(F.array(row)))
+
+
 def csv_records(texts: DataFrame, key: str = "file_id", text: str = "text",
                 header_extras: dict | None = None) -> DataFrame:
     """Parse CSV texts in one pass.
@@ -78,46 +103,22 @@ def csv_records(texts: DataFrame, key: str = "file_id", text: str = "text",
     text without any record: ``key``, ``record_no`` (0 for the header, data from 1),
     ``delimiter``, ``header`` (array of header cells), ``cells`` and any
     ``header_extras`` (name -> function of the header cells), which are computed once
-    per file, like the header itself, with ``first`` over the file's window.
+    per file, like the header itself.
     """
-    lines = texts.select(key, F.posexplode(F.split(F.col(text), "\n", -1)).alias("line_no", "line"))
-    by_file = Window.partitionBy(key).orderBy("line_no")
-    quotes = F.length("line") - F.length(F.regexp_replace("line", '"', ""))
-    lines = lines.withColumn(
-        "open_quotes", F.sum(quotes).over(by_file.rowsBetween(Window.unboundedPreceding, 0)) % 2)
-    ended = F.when(F.col("open_quotes") == 0, 1).otherwise(0)
-    lines = lines.withColumn(
-        "rec_idx", F.coalesce(F.sum(ended).over(by_file.rowsBetween(Window.unboundedPreceding, -1)),
-                              F.lit(0)))
-    joined = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))),
-                                      lambda x: x["line"]), "\n")
-    records = (lines.groupBy(key, "rec_idx").agg(joined.alias("record"))
-               .select(key, "rec_idx", F.regexp_replace("record", r"\r\z", "").alias("record")))
-    non_empty = F.col("record") != ""
-    by_record = Window.partitionBy(key).orderBy("rec_idx")
-    counted = records.select(
-        key, "rec_idx", "record", non_empty.alias("non_empty"),
-        (F.sum(F.when(non_empty, 1).otherwise(0)).over(
-            by_record.rowsBetween(Window.unboundedPreceding, 0)) - 1).cast("bigint").alias("record_no"))
-    # Header detection (delimiter, header cells, extras) runs on the header record
-    # only; the window then hands the result to every record of the file. Both
-    # windows share the file partitioning, so no further exchange is planned.
-    record = F.col("record")
-    delimiter = detect_delimiter(record)
-    header = split_cells(record, delimiter)
     extras = header_extras or {}
-    is_head = F.col("non_empty") & (F.col("record_no") == 0)
-    info = F.when(is_head, F.struct(delimiter.alias("delimiter"), header.alias("header"),
-                                    *[fn(header).alias(name) for name, fn in extras.items()]))
-    whole = by_record.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    numbered = counted.select(key, "rec_idx", "record", "non_empty", "record_no",
-                              F.first(info, ignorenulls=True).over(whole).alias("h"))
-    kept = numbered.where(F.col("non_empty") | (F.col("h").isNull() & (F.col("rec_idx") == 0)))
-    return kept.select(
-        key, F.when(F.col("non_empty"), F.col("record_no")).alias("record_no"),
-        F.coalesce(F.col("h.delimiter"), F.lit(",")).alias("delimiter"), F.col("h.header").alias("header"),
-        *[F.col("h")[name].alias(name) for name in extras],
-        F.when(F.col("non_empty"), split_cells(F.col("record"), F.col("h.delimiter"))).alias("cells"))
+    body = F.regexp_replace(F.coalesce(F.col(text), F.lit("")), r"^[\r\n]+", "")
+    head = F.regexp_extract("body", _record_pattern("".join(DELIMITERS)), 1)
+    files = _computed(texts.select(key, text), [key], body=body)
+    files = _computed(files, [key, "body"], delimiter=detect_delimiter(F.regexp_replace(head, r"\r\z", "")))
+    files = _computed(files, [key, "delimiter"], records=split_records(F.col("body"), F.col("delimiter")))
+    first = F.when(F.size("records") > 0, split_cells(F.get("records", F.lit(0)), F.col("delimiter")))
+    files = _computed(files, [key, "delimiter", "records"], header=first)
+    if extras:
+        files = _computed(files, files.columns, **{name: fn(F.col("header")) for name, fn in extras.items()})
+    rows = files.select(key, "delimiter", "header", *extras,
+                        F.posexplode_outer("records").alias("record_no", "record"))
+    return rows.select(key, F.col("record_no").cast("bigint").alias("record_no"), "delimiter", "header", *extras,
+                       F.when(F.col("record").isNotNull(), split_cells(F.col("record"), F.col("delimiter"))).alias("cells"))
 
 
 def dialect_of(records: DataFrame, key: str = "file_id") -> DataFrame:

@@ -44,6 +44,7 @@ def compressed_scan(files: DataFrame) -> DataFrame:
     # Defined here so that it is shipped to Python workers by value.
     import bz2
     import gzip
+    import zlib
 
     import pyarrow as pa
 
@@ -61,7 +62,7 @@ def compressed_scan(files: DataFrame) -> DataFrame:
                         out.append(gzip.decompress(blob))
                     else:
                         out.append(bz2.decompress(blob))
-                except (OSError, EOFError, ValueError):
+                except (OSError, EOFError, ValueError, zlib.error):
                     out.append(None)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array(codecs, pa.string()),
