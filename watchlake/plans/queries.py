@@ -313,13 +313,13 @@ def reconcile_schema(spark: SparkSession, folder: str) -> DataFrame:
                               _target_schema(spark, folder))
 
 
-def _new_records(spark, folder):
+def _new_records(spark, folder, stage=lambda fitted: fitted):
     schema = _target_schema(spark, folder)
     key = _ld.key_column([c for c, _ in schema])
     fitted = _ld.reconcile(_sanctions_records(spark, folder, latest_only=True), schema, key)
     stored = _target(spark, folder).select(_F.col(key).cast("string").alias("key_value")).where(
         _F.col("key_value").isNotNull()).distinct()
-    return fitted.join(stored, "key_value", "left_anti")
+    return stage(fitted).join(stored, "key_value", "left_anti")
 
 
 def new_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -336,10 +336,13 @@ def quarantine_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_columns(spark: SparkSession, folder: str, load_time=LOAD_TIME) -> DataFrame:
     """Surrogate keys and load times for the records about to be stored."""
-    # Written first: planning a filter on is_bad over the wide typed projection takes minutes.
-    path = fresh_dir(spark, "accepted")
-    _new_records(spark, folder).select("file_id", "record_no", "is_bad").write.parquet(path)
-    accepted = spark.read.parquet(path).where("NOT is_bad")
+    def stage(fitted):
+        # Written first: planning a join or filter over the wide typed projection takes minutes.
+        path = fresh_dir(spark, "fitted")
+        fitted.select("file_id", "record_no", "key_value", "is_bad").write.parquet(path)
+        return spark.read.parquet(path)
+
+    accepted = _new_records(spark, folder, stage).where("NOT is_bad")
     base = _target(spark, folder).agg(_F.max("object_key")).first()[0] or 0
     sizes = [(r[0], r[1]) for r in accepted.groupBy("file_id").agg(_F.max("record_no")).collect()]
     audited = _ld.audit(accepted, base, _ld.key_offsets(sizes), load_time)
