@@ -159,7 +159,28 @@ def test_rejected_records_are_written_with_reasons(spark):
                                                                       ("count", "INTEGER")]})
     row = result.files.first()
     assert (row["rows_read"], row["inserted"], row["rejected"]) == (2, 1, 1)
-    bad = spark.read.parquet(loads.quarantine_path(root)).collect()
+    bad = loads.read_quarantine(spark, root).collect()
     assert [(r["record_no"], r["columns"], r["values"]) for r in bad] == [(2, ["count"], ["12x"])]
     stored = loads.read_table(spark, root, "watchlist_sanctions_entities").collect()
     assert [(r["entity_id"], r["count"]) for r in stored] == [("e1", 5)]
+
+
+def test_partial_write_of_a_stopped_load_stays_invisible(spark):
+    # Made-up file, of which a stopped load has stored two of four records.
+    table, content = "watchlist_sanctions_entities", b"entity_id,count\r\ne1,5\r\n,6\r\n,7\r\ne2,x\r\n"
+    files = spark.createDataFrame([(1, "20250101/sanctions_entities.csv", 40, content)],
+                                  "file_id bigint, path string, length bigint, content binary")
+    manifest = loads.with_load_order(snap.manifest_all(files), files=files)
+    load = lambda root: loads.run_load(spark, files, manifest, root, load_time=q.LOAD_TIME,
+                                       schemas={table: [("entity_id", "TEXT"), ("count", "INTEGER")]})
+    once, stopped = fresh_dir(spark, "test-once"), fresh_dir(spark, "test-stopped")
+    load(once)
+    whole = loads.read_table(spark, once, table)
+    loads.stage_table(whole.where("object_key < 3"), stopped, table)
+    loads.append_log(spark, stopped, [("stopped-run", table, [1], 1, 4, "started", q.LOAD_TIME)])
+    assert loads.read_table(spark, stopped, table).count() == 0
+    for _ in range(2):
+        load(stopped)
+        got = loads.read_table(spark, stopped, table).select("entity_id", "count").collect()
+        assert sorted(got, key=str) == sorted(whole.select("entity_id", "count").collect(), key=str) and len(got) == 3
+        assert loads.read_quarantine(spark, stopped).count() == 1

@@ -16,10 +16,10 @@ table and load order) and the current tables, and runs per target table:
 
 Every write is recorded in a commit log beside the tables (``_load_log``): a
 'started' entry with the surrogate-key range before the write and a 'committed'
-entry after. A rerun skips files whose write committed; a 'started' entry without
-its commit is resolved by looking for its key range in the table, since Spark's
-job commit makes a table append all-or-nothing. So a stopped load can be rerun
-without duplicating rows, NULL-key rows included.
+entry after. Readers leave out the key ranges of writes that never committed, and
+later loads never use them again. So whatever a stopped load has left behind stays
+invisible, its files load again, and NULL-key rows are not stored twice. Read tables
+and set-aside records with ``read_table`` and ``read_quarantine``.
 """
 
 from __future__ import annotations
@@ -27,8 +27,10 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+import warnings
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -96,14 +98,13 @@ def _table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}"
 
 
-def _read_log(spark: SparkSession, root: str) -> list:
-    path = _log_path(root)
+def _read_log(spark: SparkSession, root: str) -> DataFrame:
     try:
-        return spark.read.schema(_LOG_SCHEMA).json(path).collect()
-    except Exception as exc:  # no log yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return []
-        raise
+        return spark.read.schema(_LOG_SCHEMA).json(_log_path(root))
+    except AnalysisException as exc:  # no log yet
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], _LOG_SCHEMA)
 
 
 _LOG_FIELDS = ("run_id", "table_name", "file_ids", "key_lo", "key_hi", "state", "at")
@@ -129,40 +130,47 @@ def append_log(spark: SparkSession, root: str, entries: list[tuple]) -> None:
             raise OSError(f"could not commit log entry {final}")
 
 
-def read_table(spark: SparkSession, root: str, table: str) -> DataFrame | None:
-    """A stored table, or None when it does not exist yet."""
+def interrupted_writes(spark: SparkSession, root: str) -> dict[str, list[tuple[int, int]]]:
+    """Per table, the surrogate-key ranges of writes that have not committed."""
+    writes = _read_log(spark, root).groupBy("run_id", "table_name").agg(
+        F.min("key_lo").alias("low"), F.max("key_hi").alias("high"),
+        F.count_if(F.col("state") == "committed").alias("committed"))
+    ranges: dict[str, list[tuple[int, int]]] = {}
+    for row in writes.where("committed = 0 AND low <= high").collect():
+        ranges.setdefault(row["table_name"], []).append((row["low"], row["high"]))
+    return ranges
+
+
+def read_table(spark: SparkSession, root: str, table: str,
+               interrupted: dict[str, list[tuple[int, int]]] | None = None) -> DataFrame | None:
+    """The committed rows of a stored table, or None when it does not exist yet.
+
+    ``interrupted`` is the result of ``interrupted_writes``, for callers that read many tables.
+    """
     try:
-        return spark.read.parquet(_table_path(root, table))
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+        rows = spark.read.parquet(_table_path(root, table))
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
+    interrupted = interrupted_writes(spark, root) if interrupted is None else interrupted
+    for low, high in interrupted.get(table, []):
+        rows = rows.where(~F.coalesce(F.col("object_key").between(low, high), F.lit(False)))
+    return rows
 
 
-def committed_files(spark: SparkSession, root: str) -> set:
-    """File ids whose rows a committed write already stored (resolving interrupted
-    writes by their key range)."""
-    entries = _read_log(spark, root)
-    done = {(e["run_id"], e["table_name"]) for e in entries if e["state"] == "committed"}
-    out: set = set()
-    late = []
-    for e in entries:
-        if e["state"] != "started":
-            continue
-        if (e["run_id"], e["table_name"]) in done:
-            out.update(e["file_ids"])
-            continue
-        table = read_table(spark, root, e["table_name"])
-        if table is None or e["key_lo"] is None:
-            continue
-        hit = table.where(F.col("object_key").between(e["key_lo"], e["key_hi"])).limit(1).count()
-        if hit:
-            out.update(e["file_ids"])
-            late.append((e["run_id"], e["table_name"], e["file_ids"], e["key_lo"], e["key_hi"],
-                         "committed", dt.datetime.now()))
-    if late:
-        append_log(spark, root, late)
-    return out
+def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Set-aside records of committed loads; of a file that was tried again, those of its last load."""
+    commits = _read_log(spark, root).where("state = 'committed'").select("run_id", "table_name", "at")
+    rows = spark.read.parquet(quarantine_path(root)).join(commits, ["run_id", "table_name"])
+    last = rows.groupBy("table_name", "file_id").agg(F.max_by("run_id", "at").alias("run_id"))
+    return rows.drop("at").join(last, ["table_name", "file_id", "run_id"], "left_semi")
+
+
+def committed_files(spark: SparkSession, root: str) -> DataFrame:
+    """The file_id of every file that a committed load has dealt with."""
+    committed = _read_log(spark, root).where("state = 'committed'")
+    return committed.select(F.explode("file_ids").alias("file_id")).distinct()
 
 
 def _file_status(manifest: DataFrame, heads: DataFrame) -> DataFrame:
@@ -178,11 +186,14 @@ def _file_status(manifest: DataFrame, heads: DataFrame) -> DataFrame:
 def run_load(spark: SparkSession, files: DataFrame, manifest: DataFrame, root: str,
              mode: str = "incremental", budget: int = ld.DEFAULT_ERROR_BUDGET,
              load_time: dt.datetime | None = None, resume: bool = True,
-             schemas: dict | None = None, dry_run: bool = False) -> LoadResult:
+             schemas: dict | None = None, dry_run: bool = False, key: str | None = None) -> LoadResult:
     """Load the manifest's files into the Parquet tables under ``root``.
 
     ``manifest``: file_id, path, folder, length, complete, table_name, load_rank.
-    ``schemas`` optionally fixes a table's (column, type) list. Returns one row per
+    ``schemas`` optionally fixes a table's (column, type) list, ``key`` names the key
+    column of all tables; without it, a table that has no id column is keyed by its first
+    column, with a warning. Files of earlier committed loads are left out of an incremental
+    load, unless over ``budget`` then or ``resume`` is off. Returns one row per
     manifest file: file_id, path, folder, table_name, rows_read, inserted, skipped,
     rejected, schema_columns, status, error. Counts are computed before any write;
     ``dry_run`` computes them and writes nothing.
@@ -191,10 +202,11 @@ def run_load(spark: SparkSession, files: DataFrame, manifest: DataFrame, root: s
         raise ValueError(f"mode must be one of {MODES}")
     load_time = load_time or dt.datetime.now().replace(microsecond=0)
     run_id = uuid.uuid4().hex
-    done = committed_files(spark, root) if resume and mode == "incremental" and not dry_run else set()
-    if done:
-        manifest = manifest.where(~F.col("file_id").isin(*done))
-    manifest = manifest.persist()
+    if resume and mode == "incremental" and not dry_run:
+        manifest = manifest.join(committed_files(spark, root), "file_id", "left_anti")
+    interrupted = interrupted_writes(spark, root)
+    # Not cached: Spark would take the cached result of an earlier load, whose log had fewer entries.
+    manifest = manifest.checkpoint(eager=True)
     records = parsed_wide(files, manifest)
     heads = records.where(F.col("record_no") == 0).select("file_id", "columns")
     status = _file_status(manifest, heads).persist()
@@ -211,7 +223,7 @@ def run_load(spark: SparkSession, files: DataFrame, manifest: DataFrame, root: s
 
     counts_frames = []
     for table in tables:
-        existing = None if mode == "replace" else read_table(spark, root, table)
+        existing = None if mode == "replace" else read_table(spark, root, table, interrupted)
         if schemas and table in schemas:
             schema = schemas[table]
         elif existing is not None:
@@ -222,20 +234,22 @@ def run_load(spark: SparkSession, files: DataFrame, manifest: DataFrame, root: s
                       sorted(inferred.collect(), key=lambda r: r["ordinal"])]
         else:
             continue
-        key = ld.key_column([c for c, _ in schema])
-        fitted = ld.reconcile(wide.where(F.col("table_name") == table), schema, key)
+        table_key = key or ld.key_column([c for c, _ in schema])
+        if mode == "incremental" and key is None and table_key not in ld.KEY_PREFERENCE:
+            warnings.warn(f"{table} has no id column; its rows are told apart by {table_key}", stacklevel=2)
+        fitted = ld.reconcile(wide.where(F.col("table_name") == table), schema, table_key)
         stored = None
-        if mode == "incremental" and existing is not None and key is not None:
+        if mode == "incremental" and existing is not None and table_key is not None:
             stored = existing.select(F.lit(table).alias("table_name"),
-                                     F.col(key).cast("string").alias("key_value"))
+                                     F.col(table_key).cast("string").alias("key_value"))
         planned, over, counts = ld.plan_outcomes(fitted, stored, incremental=(mode == "incremental"),
                                                  budget=budget)
         counts_frames.extend(counts)
         if dry_run:
             continue
-        base_key = 0
-        if existing is not None and mode != "replace":
-            base_key = existing.agg(F.max("object_key")).first()[0] or 0
+        base_key = max((high for _, high in interrupted.get(table, [])), default=0)
+        if existing is not None:
+            base_key = max(base_key, existing.agg(F.max("object_key")).first()[0] or 0)
         offsets = ld.key_offsets([(c["file_id"], c["rows_read"]) for c in counts])
         quarantined = planned.where(F.col("outcome") == "rejected").select(
             F.lit(table).alias("table_name"), "file_id", "record_no",
@@ -243,16 +257,17 @@ def run_load(spark: SparkSession, files: DataFrame, manifest: DataFrame, root: s
             F.when(F.size("bad_columns") > 0, F.lit("values do not fit their column types"))
             .otherwise(F.lit(f"file has more than {budget} rejected records")).alias("reason"),
             F.lit(run_id).alias("run_id"))
-        quarantined.write.mode("append").parquet(quarantine_path(root))
         inserted = planned.where(F.col("outcome") == "inserted")
-        data_cols = [c for c, _ in schema]
+        stored_types = dict(existing.dtypes) if existing is not None else {}
+        data_cols = [F.col(c).cast(stored_types[c]).alias(c) if c in stored_types else F.col(c) for c, _ in schema]
         rows = ld.audit(inserted, base_key, offsets, load_time).select(
             "object_key", *data_cols, "created_at", "updated_at")
         rows = rows.checkpoint(eager=True)
-        file_ids = [c["file_id"] for c in counts if c["inserted"] > 0 and c["file_id"] not in over]
+        file_ids = [c["file_id"] for c in counts if c["file_id"] not in over]
         key_hi = base_key + sum(c["rows_read"] for c in counts)
         append_log(spark, root, [(run_id, table, file_ids, base_key + 1, key_hi, "started",
                                    dt.datetime.now())])
+        quarantined.write.mode("append").parquet(quarantine_path(root))
         write_mode = "overwrite" if mode == "replace" else "append"
         rows.write.mode(write_mode).parquet(_table_path(root, table))
         append_log(spark, root, [(run_id, table, file_ids, base_key + 1, key_hi, "committed",
@@ -278,6 +293,7 @@ def run_load(spark: SparkSession, files: DataFrame, manifest: DataFrame, root: s
         F.when(failed, F.lit("failed")).otherwise(F.lit("success")).alias("status"),
         error.alias("error"))
     out = out.checkpoint(eager=True)
+    status.unpersist()
     return LoadResult(files=out, tables={t: _table_path(root, t) for t in tables})
 
 
@@ -322,9 +338,9 @@ def folder_table_summary(per_file: DataFrame) -> DataFrame:
 
 def table_key_stats(spark: SparkSession, root: str, tables: list[str]) -> DataFrame:
     """Per stored table: rows, rows with a NULL key and distinct non-NULL keys."""
-    frames = []
+    frames, interrupted = [], interrupted_writes(spark, root)
     for table in tables:
-        df = read_table(spark, root, table)
+        df = read_table(spark, root, table, interrupted)
         if df is None:
             continue
         key = ld.key_column([c for c, _ in ld.table_schema(df)])

@@ -15,6 +15,7 @@ from pyspark.sql import functions as _F
 from watchlake.operators import catalog as _cat
 from watchlake.operators import consolidate
 from watchlake.operators import entities as _ent
+from watchlake.operators import history as _hist
 from watchlake.operators import inference as _inf
 from watchlake.operators import loading as _ld
 from watchlake.plans import extract as _ext
@@ -45,6 +46,11 @@ def statement_scan(spark: SparkSession, folder: str) -> DataFrame:
     return _statement_scan(read_table(spark, folder, "statements"))
 
 
+def statement_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed time ranges of every entity, with its late and reversed statements."""
+    return _hist.statement_history(read_table(spark, folder, "statements"))
+
+
 # ---- catalog -------------------------------------------------------------------------
 
 
@@ -432,6 +438,17 @@ def load_all_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return _loads.folder_table_summary(result.files)
 
 
+def entity_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What changed for each entity between successive dated snapshots of each category."""
+    files = _snapshot_files(spark, folder)
+    manifest = _snap.manifest_all(files).where("complete")
+    # Copies deeper in a dated folder, such as an archive, are not that date's snapshot.
+    output = _F.concat_ws("/", "folder", _F.concat("category", _F.lit(_snap.OUTPUT_SUFFIX)))
+    manifest = manifest.where((_F.col("path") == output) | (_snap.parent_dir(_F.col("path")) == output))
+    records = _loads.parsed_wide(files, manifest).join(manifest.select("file_id", "category", "folder"), "file_id")
+    return _hist.entity_changes(records.where("record_no > 0"), _hist.snapshot_pairs(records.where("record_no = 0")))
+
+
 # ---- reports over a stored table -----------------------------------------------------
 
 
