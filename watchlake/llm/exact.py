@@ -14,10 +14,10 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchlake.llm.common import stage, utf8
+from watchlake.llm.common import append_columns, stage, utf8
 from watchlake.llm.fuse import FuseFilter
 from watchlake.sources.tables import read_table
 
@@ -127,6 +127,24 @@ def find_copies(docs: DataFrame, stored: str, key: str = "doc_id", text: str = "
         (F.col("row") == F.col("keep.row")).alias("kept"), F.col("digest").alias("text_sha256"))
 
 
+def without_copies(docs: DataFrame, stored: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with one row of each group of equal texts, the one with the largest key.
+
+    All columns stay as they are. Rows are told apart by key and text, so different texts that
+    share a key are all kept. Rows that share both are merged before they are shuffled, however
+    many they are, and one of them stays. Rows without a key stay only if no equal text has one.
+    """
+    def name(digest: str, own: str) -> Column:
+        return F.concat_ws("=", digest, F.col(own).cast("string"))
+
+    def sums(texts: pa.Array) -> list:
+        return [[sha256((t or b"").lower()).hexdigest() for t in utf8(texts)]]
+
+    kept = find_copies(docs, stored, key, text).where("kept").select(name("text_sha256", key).alias("_row"))
+    rows = append_columns(docs, text, "_digest string", sums).withColumn("_row", name("_digest", key))
+    return rows.dropDuplicates(["_row"]).join(kept.hint("merge"), "_row", "left_semi").select(*docs.columns)
+
+
 def newer_half(docs: DataFrame, key: str = "doc_id") -> str:
     """The condition that a row's key is in the upper half of all keys."""
     middle = docs.select(F.percentile_approx(key, 0.5, 1000)).first()[0]

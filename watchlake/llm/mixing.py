@@ -94,7 +94,7 @@ def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str =
     ranked = (sized.join(targets, F.col("source").eqNullSafe(F.col("of")))
               .withColumn("expected", F.when(F.col("liked") > 0, expected).otherwise(0.0))
               .withColumn("whole", F.floor("expected"))
-              .withColumn("place", F.when(left > 0, odds / (1 + odds)).otherwise(1.0))
+              .withColumn("place", F.when(left > 0, odds / (1 + odds)).otherwise(1 + random))
               .withColumn("class", F.floor(F.col("place") * RANK_CLASSES)))
     ranked = stage(ranked.drop("expected", "liking", "liked"), "ranked")
 

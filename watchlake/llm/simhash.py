@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from watchlake.llm.common import stage, utf8
+from watchlake.llm.common import drop_ids, stage, utf8
 from watchlake.llm.graph import connected_components
 from watchlake.sources.tables import read_table
 
@@ -196,6 +196,18 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
         key, F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
+                            width: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates, the one with the smallest key.
+
+    Rows that share a key stay or go together: they go only if none of them stands for its
+    group, so that no group is lost. Rows without a key stay.
+    """
+    found = near_duplicates(docs, key, text, width, distance)
+    gone = found.groupBy(key).agg(F.bool_and(F.col(key) != F.col("component_id")).alias("gone")).where("gone")
+    return drop_ids(docs, gone, key)
+
+
 def simhash_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate groups of the whole ``documents`` table."""
     return near_duplicates(read_table(spark, sf_dir, "documents"))
