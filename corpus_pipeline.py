@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchlake.llm.common import drop_ids, stage
-from watchlake.llm.exact import find_copies, newer_half
+from watchlake.llm.common import stage
+from watchlake.llm.exact import newer_half, without_copies
 from watchlake.llm.leaks import drop_leaks
 from watchlake.llm.mixing import mix
 from watchlake.llm.quality import THRESHOLD, learn_quality, with_scores
-from watchlake.llm.simhash import near_duplicates
+from watchlake.llm.simhash import without_near_duplicates
 from watchlake.sources.tables import read_table
 
 
@@ -27,13 +27,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts, the newest."""
-    copies = find_copies(docs, newer_half(docs))
-    return drop_ids(docs, copies.where("NOT kept AND doc_id <> keep_id"), "doc_id")
+    return without_copies(docs, newer_half(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates, the oldest."""
-    return drop_ids(docs, near_duplicates(docs).where("doc_id <> component_id"), "doc_id")
+    return without_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,10 +41,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the mix takes, with ``copies``, how often it takes them."""
+    """The documents that the mix takes, with ``copies``, how often it takes them.
+
+    A column of that name in ``docs`` is replaced.
+    """
     taken = mix(docs).where("copies > 0").groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("copies"))
     taken = taken.hint("merge")
-    return docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id")
+    return docs.drop("copies").join(taken, F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id")
 
 
 STAGES = [
