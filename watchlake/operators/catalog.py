@@ -33,12 +33,12 @@ EXTRA_DEFAULT_CATEGORY = "maritime"
 
 
 def source_datasets(index: DataFrame, min_entities: int = 0,
-                    max_entities: int = 100000) -> DataFrame:
-    """Source datasets of manageable size that have targets."""
+                    max_entities: int | None = 100000) -> DataFrame:
+    """Source datasets of manageable size (any size without ``max_entities``) that have targets."""
     cat = catalog_scan(index)
+    small = F.lit(True) if max_entities is None else F.col("entity_count") < max_entities
     return (cat.where((F.col("type") == "source")
-                      & (F.col("entity_count") > min_entities)
-                      & (F.col("entity_count") < max_entities)
+                      & (F.col("entity_count") > min_entities) & small
                       & (F.col("target_count") > 0))
             .select("pos", "name", "entity_count", "target_count"))
 
@@ -51,15 +51,21 @@ def _ranked(df: DataFrame, order: list[Column], k: int | None) -> DataFrame:
     return kept.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
-def top_datasets(index: DataFrame, k: int = 50, max_datasets: int = 0,
-                 min_entities: int = 0, max_entities: int = 100000) -> DataFrame:
-    """The k largest selected source datasets by target count, ties in index order."""
-    cut = min(k, max_datasets) if max_datasets and max_datasets > 0 else k
+def top_datasets(index: DataFrame, k: int | None = 50, max_datasets: int = 0,
+                 min_entities: int = 0, max_entities: int | None = 100000) -> DataFrame:
+    """The k largest selected source datasets by target count (all without ``k``), ties in index order."""
+    cut = min(k or max_datasets, max_datasets) if max_datasets and max_datasets > 0 else k
     ranked = _ranked(source_datasets(index, min_entities, max_entities),
                      [F.desc("target_count"), F.asc("pos")], cut)
     return ranked.select(F.col("rank").cast("int"), "pos", "name", "target_count")
 
 
+def skipped_datasets(index: DataFrame, selection: DataFrame) -> DataFrame:
+    """Source datasets with targets that the limits of ``selection`` leave out."""
+    return source_datasets(index, 0, None).join(selection.select("name"), "name", "left_anti").select(
+        "pos", "name", "entity_count", "target_count")
+
+
 def _names_frame(spark: SparkSession, names) -> DataFrame:
     if isinstance(names, DataFrame):
         return names.select(F.col(names.columns[0]).alias("name"))

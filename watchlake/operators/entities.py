@@ -275,10 +275,20 @@ def order_key(pos: str = "pos") -> Column:
                     F.col("record_id").alias("k5"))
 
 
+def chosen_feeds(landed: DataFrame, index: DataFrame, feed_format: str) -> DataFrame:
+    """Landed files or lines of one format that are their dataset's chosen feed."""
+    chosen = choose_resource(index).where(F.col("format") == feed_format)
+    return landed.join(chosen.select(F.col("name").alias("dataset"), "url"), ["dataset", "url"], "left_semi")
+
+
 def union_records(files: DataFrame, lines: DataFrame, index: DataFrame,
                   source_label: str = DEFAULT_SOURCE_LABEL) -> DataFrame:
-    """Named records of every dataset's chosen feed, with their catalog position."""
-    return chosen_records(all_records(files, lines, index, source_label), index)
+    """Named records of every dataset's chosen feed, with their catalog position.
+
+    Other feeds are left out before they are decompressed and parsed.
+    """
+    records = all_records(chosen_feeds(files, index, "csv"), chosen_feeds(lines, index, "json"), index, source_label)
+    return chosen_records(records, index)
 
 
 def union_entities(records: DataFrame) -> DataFrame:

@@ -4,9 +4,8 @@ Input is a binary file listing (one row per file: ``file_id``, ``path``,
 ``content`` ...), as ``spark.read.format("binaryFile")`` gives it. Each step is
 per file and needs no shuffle:
 
-* gzip / bzip2 / zip decompression runs in Python (``mapInArrow``), because Spark
-  has no built-in decompression of binary columns; only compressed files pass
-  through Python, plain files stay in the JVM.
+* Unpacking runs in Python (``mapInArrow``), because Spark has no built-in
+  decompression of binary columns. Contents are read once and handled file by file.
 * NUL removal and UTF-8 validation / ISO-8859-1 fallback are JVM expressions.
 """
 
@@ -16,111 +15,81 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Codec by file extension (compared case-insensitively).
-CODEC_BY_EXTENSION = ((".gz", "gzip"), (".bz2", "bzip2"))
+CODEC_BY_EXTENSION = ((".gz", "gzip"), (".bz2", "bzip2"), (".zip", "zip"))
 
-_DECOMPRESSED_SCHEMA = "file_id bigint, codec string, length bigint, content binary"
-_ZIP_SCHEMA = "file_id bigint, member string, length bigint, content binary"
+_UNPACKED_SCHEMA = "file_id bigint, codec string, member string, length bigint, content binary"
 
 
-def _codec(path: Column) -> Column:
-    p = F.lower(path)
-    expr = None
-    for ext, codec in CODEC_BY_EXTENSION:
-        expr = F.when(p.endswith(ext), F.lit(codec)) if expr is None else expr.when(
-            p.endswith(ext), F.lit(codec))
-    return expr.otherwise(F.lit("none"))
+def with_codec(files: DataFrame) -> DataFrame:
+    """(file_id, codec, content) of every feed file."""
+    codec = F.lit("none")
+    for extension, name in CODEC_BY_EXTENSION:
+        codec = F.when(F.lower("path").endswith(extension), F.lit(name)).otherwise(codec)
+    return files.select("file_id", codec.alias("codec"), "content")
 
 
-def _is_zip(path: Column) -> Column:
-    return F.lower(path).endswith(".zip")
+def unpack(files: DataFrame) -> DataFrame:
+    """(file_id, codec, member, length, content) of files that ``with_codec`` has marked.
 
-
-def compressed_scan(files: DataFrame) -> DataFrame:
-    """Non-zip feed files, decompressed by extension (gzip, bzip2, or unchanged).
-
-    A file that cannot be decompressed keeps its row with NULL content, so later
-    steps treat it as unreadable without stopping the other files.
+    Of a zip archive, ``member`` is the CSV file with the largest uncompressed size (the first
+    on a tie). A file that cannot be unpacked keeps its row with NULL content, so later steps
+    treat it as unreadable without stopping the other files.
     """
     # Defined here so that it is shipped to Python workers by value.
     import bz2
     import gzip
+    import io
+    import zipfile
     import zlib
 
     import pyarrow as pa
 
-    def decompress_batches(batches):
+    def largest_csv(blob):
+        with zipfile.ZipFile(io.BytesIO(blob)) as archive:
+            members = [m for m in archive.infolist() if m.filename.lower().endswith(".csv")]
+            if not members:
+                return None, None
+            best = max(members, key=lambda m: m.file_size)
+            return best.filename, archive.read(best)
+
+    def content_of(codec, blob):
+        if codec == "none":
+            return None, blob
+        try:
+            if codec == "zip":
+                return largest_csv(blob or b"")
+            return None, (gzip if codec == "gzip" else bz2).decompress(blob or b"")
+        except (OSError, EOFError, ValueError, RuntimeError, zlib.error, zipfile.BadZipFile):
+            return None, None
+
+    def unpack_batches(batches):
         for batch in batches:
-            ids = batch.column("file_id").to_pylist()
-            codecs = batch.column("codec").to_pylist()
-            blobs = batch.column("content").to_pylist()
-            out = []
-            for codec, blob in zip(codecs, blobs):
-                try:
-                    if blob is None or len(blob) == 0:
-                        out.append(b"")
-                    elif codec == "gzip":
-                        out.append(gzip.decompress(blob))
-                    else:
-                        out.append(bz2.decompress(blob))
-                except (OSError, EOFError, ValueError, zlib.error):
-                    out.append(None)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(codecs, pa.string()),
-                 pa.array([None if b is None else len(b) for b in out], pa.int64()),
-                 pa.array(out, pa.binary())],
-                names=["file_id", "codec", "length", "content"])
-
-    nonzip = files.where(~_is_zip(F.col("path"))).select("file_id", _codec(F.col("path")).alias("codec"),
-                                                         "content")
-    plain = (nonzip.where(F.col("codec") == "none")
-             .select("file_id", "codec", F.length("content").cast("bigint").alias("length"),
-                     "content"))
-    packed = (nonzip.where(F.col("codec") != "none")
-              .mapInArrow(decompress_batches, _DECOMPRESSED_SCHEMA))
-    return plain.unionByName(packed)
+            for file_id, codec, blob in zip(*batch.columns):
+                member, content = content_of(codec.as_py(), blob.as_py())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([file_id.as_py()], pa.int64()), pa.array([codec.as_py()], pa.string()),
+                     pa.array([member], pa.string()),
+                     pa.array([None if content is None else len(content)], pa.int64()),
+                     pa.array([content], pa.binary())],
+                    names=["file_id", "codec", "member", "length", "content"])
 
+    return files.mapInArrow(unpack_batches, _UNPACKED_SCHEMA)
 
-def zip_scan(files: DataFrame) -> DataFrame:
-    """Per zip archive, the CSV member with the largest uncompressed size (first on a tie)."""
-    import io
-    import zipfile
 
-    import pyarrow as pa
+def compressed_scan(files: DataFrame) -> DataFrame:
+    """Non-zip feed files, decompressed by extension (gzip, bzip2, or unchanged)."""
+    return unpack(with_codec(files).where(F.col("codec") != "zip")).drop("member")
 
-    def zip_members(batches):
-        for batch in batches:
-            ids, members, lengths, contents = [], [], [], []
-            for fid, blob in zip(batch.column("file_id").to_pylist(),
-                                 batch.column("content").to_pylist()):
-                try:
-                    with zipfile.ZipFile(io.BytesIO(blob or b"")) as zf:
-                        best = None
-                        for info in zf.infolist():
-                            if info.filename.lower().endswith(".csv") and (
-                                    best is None or info.file_size > best.file_size):
-                                best = info
-                        if best is None:
-                            continue
-                        data = zf.read(best)
-                except (zipfile.BadZipFile, OSError, EOFError, ValueError):
-                    continue
-                ids.append(fid)
-                members.append(best.filename)
-                lengths.append(len(data))
-                contents.append(data)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(members, pa.string()),
-                 pa.array(lengths, pa.int64()), pa.array(contents, pa.binary())],
-                names=["file_id", "member", "length", "content"])
-
-    return (files.where(_is_zip(F.col("path"))).select("file_id", "content")
-            .mapInArrow(zip_members, _ZIP_SCHEMA))
+
+def zip_scan(files: DataFrame) -> DataFrame:
+    """The largest CSV member of each zip archive that has one."""
+    return unpack(with_codec(files).where(F.col("codec") == "zip")).where(
+        F.col("content").isNotNull()).drop("codec")
 
 
 def unpacked_contents(files: DataFrame) -> DataFrame:
     """(file_id, content) of every readable feed file after decompression."""
-    plain = compressed_scan(files).where(F.col("content").isNotNull()).select("file_id", "content")
-    return plain.unionByName(zip_scan(files).select("file_id", "content"))
+    return unpack(with_codec(files)).where(F.col("content").isNotNull()).select("file_id", "content")
 
 
 def scrub_nul(content: Column) -> Column:
