@@ -18,6 +18,7 @@ from watchlake.operators import entities as _ent
 from watchlake.operators import history as _hist
 from watchlake.operators import inference as _inf
 from watchlake.operators import loading as _ld
+from watchlake.operators import resolution as _res
 from watchlake.plans import extract as _ext
 from watchlake.plans import loads as _loads
 from watchlake.plans import reports as _rep
@@ -51,6 +52,11 @@ def statement_history(spark: SparkSession, folder: str) -> DataFrame:
     return _hist.statement_history(read_table(spark, folder, "statements"))
 
 
+def resolve_entities(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of entities that denote the same person or organisation across lists."""
+    return _res.resolve_entities(read_table(spark, folder, "statements"))
+
+
 # ---- catalog -------------------------------------------------------------------------
 
 
