@@ -10,19 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from watchlake.session import fresh_dir
-
-
-def stage(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` below the session's shared checkpoint folder and read it back.
-
-    Later steps then start from files that every executor can reach, so a lost
-    executor costs a reread and never the whole lineage.
-    """
-    path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def utf8(column: pa.Array) -> list[bytes | None]:
     """The values of a text column as UTF-8 bytes, without decoding them."""

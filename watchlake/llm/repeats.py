@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from xxhash import xxh64_intdigest
 
-from watchlake.llm.common import stage, utf8
+from watchlake.llm.common import utf8
+from watchlake.session import stage
 from watchlake.sources.tables import read_table
 
 WINDOW = 200

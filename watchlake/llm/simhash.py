@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from watchlake.llm.common import drop_ids, stage, utf8
-from watchlake.llm.graph import connected_components
+from watchlake.functions.components import connected_components
+from watchlake.llm.common import drop_ids, utf8
+from watchlake.session import stage
 from watchlake.sources.tables import read_table
 
 BITS = 64

@@ -23,8 +23,8 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchlake.llm.common import stage, utf8
-from watchlake.session import fresh_dir
+from watchlake.llm.common import utf8
+from watchlake.session import fresh_dir, stage
 from watchlake.sources.tables import read_table
 
 CHUNK = 1 << 16
