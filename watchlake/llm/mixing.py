@@ -2,12 +2,14 @@
 
 Every source has a target in words. A document first gets the whole copies that its
 expected number of copies holds; what is left of that number is its inclusion probability
-for one more. Documents are then ranked by random odds divided by inclusion odds, and the
-first ones are taken until the source's target is met.
+for one more. Documents are then ranked by random odds divided by inclusion odds, and taken
+in that order; those that exceed what is still missing of the source's target are passed over.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -23,9 +25,8 @@ WEIGHTS = 3
 SEED = 17
 #: Ranks are first summed in so many classes, so that only one class needs an exact order.
 RANK_CLASSES = 4096
-#: Where the next document in order would exceed a target, others fill the rest: first two that
-#: do not exceed it, then one that may, but by less than is missing.
-FITTING = (1, 1, 2)
+#: Documents that are tried one by one at a time, on average, where only some still fit.
+TRIED = 64
 
 
 def word_count(text: Column) -> Column:
@@ -57,16 +58,63 @@ def _random(*columns: str) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*columns, F.lit(SEED)), 12) + 0.5) / 2.0 ** 52
 
 
-def _take_fitting(chosen: DataFrame, most: int) -> DataFrame:
-    """Take one more document of each source: the one whose size is nearest to what is missing,
-    if it is below ``most`` times that."""
-    gaps = chosen.groupBy("of").agg((F.max("room") - F.sum(F.col("size") * F.col("extra"))).alias("gap")).toDF("g", "gap")
-    size_first = F.struct("size", "place", "id")
+def _gaps(chosen: DataFrame) -> DataFrame:
+    """(g, gap): the words that each source still misses."""
+    missing = F.max("room") - F.sum(F.col("size") * F.col("extra"))
+    return stage(chosen.groupBy("of").agg(missing).toDF("g", "gap"), "gaps")
+
+
+def _take(chosen: DataFrame, rows: DataFrame) -> DataFrame:
+    """``chosen`` with one more copy of the documents whose ``row`` is in ``rows``."""
+    extra = F.greatest("extra", F.col("r").isNotNull().cast("int"))
+    return stage(chosen.join(rows.toDF("r"), F.col("row") == F.col("r"), "left").withColumn("extra", extra).drop("r"), "chosen")
+
+
+def _take_fitting(chosen: DataFrame) -> DataFrame:
+    """Go on in order after the first document that exceeds what is missing: take each one that
+    fits, pass over the others, until none fits.
+
+    Sums over classes of ranks show how far all documents fit. Only in the class where that ends
+    are they tried one by one; then the next pass begins with what still fits after it. What is
+    known of each source is staged, so that its small size shows and no join moves a source's
+    documents into one task.
+    """
+    rest = (chosen.where("extra = 0 AND size > 0").join(_gaps(chosen), F.col("of").eqNullSafe(F.col("g")))
+            .where("size <= gap").select("of", "place", "id", "size", "row", "gap"))
+    taken = []
+    while True:
+        spans = stage(rest.groupBy("of").agg(F.min("place"), F.max("place"), F.count("*")).toDF("s", "low", "high", "docs"), "spans")
+        if spans.isEmpty():
+            break
+        classes = F.least(F.ceil(F.col("docs") / TRIED), F.lit(RANK_CLASSES))
+        part = F.try_divide(F.col("place") - F.col("low"), F.col("high") - F.col("low")) * classes
+        rest = stage(rest.join(spans, F.col("of").eqNullSafe(F.col("s")))
+                     .withColumn("class", F.coalesce(F.floor(F.least(part, classes - 1)), F.lit(0)))
+                     .drop("s", "low", "high", "docs"), "rest")
+        upto = F.sum("words").over(W.partitionBy("of").orderBy("class"))
+        edges = (rest.groupBy("of", "gap", "class").agg(F.sum("size").alias("words")).withColumn("upto", upto).where("upto > gap")
+                 .groupBy("of").agg(F.min(F.struct("class", (F.col("gap") - F.col("upto") + F.col("words")).alias("left"))).alias("edge"))
+                 .select(F.col("of").alias("e"), F.col("edge.class").alias("last"), "edge.left"))
+        edges = stage(edges, "edges")
+        tried = F.aggregate(
+            F.sort_array(F.collect_list(F.struct("place", "id", "row", "size"))),
+            F.struct(F.max("left").alias("left"), F.array().cast("array<bigint>").alias("rows")),
+            lambda so_far, doc: F.when(doc["size"] <= so_far["left"], F.struct(
+                (so_far["left"] - doc["size"]).alias("left"), F.array_append(so_far["rows"], doc["row"]).alias("rows"))).otherwise(so_far))
+        ends = stage(rest.join(edges, F.col("of").eqNullSafe(F.col("e")) & (F.col("class") == F.col("last")))
+                     .groupBy("of", "last").agg(tried.alias("tried")).select(F.col("of").alias("e"), "last", "tried.*"), "ends")
+        rest = rest.join(ends, F.col("of").eqNullSafe(F.col("e")), "left")
+        taken += [rest.where("last IS NULL OR class < last").select("row"), ends.select(F.explode("rows"))]
+        rest = rest.where("class > last AND size <= left").select("of", "place", "id", "size", "row", F.col("left").alias("gap"))
+    return _take(chosen, reduce(DataFrame.union, taken)) if taken else chosen
+
+
+def _take_nearest(chosen: DataFrame) -> DataFrame:
+    """Take one more document of each source if that leaves it nearer to its target: the one whose
+    size is nearest to what is missing."""
     miss = F.abs(F.col("size") - F.col("gap"))
-    fits = (chosen.where("extra = 0 AND size > 0").join(gaps, F.col("of").eqNullSafe(F.col("g"))).where(F.col("size") < most * F.col("gap"))
-            .groupBy("of").agg(F.min_by(size_first, F.struct(miss, "place", "id")).alias("fit")).toDF("f", "fit"))
-    taken = (F.col("extra") == 1) | F.coalesce(size_first.eqNullSafe(F.col("fit")), F.lit(False))
-    return chosen.join(fits, F.col("of").eqNullSafe(F.col("f")), "left").withColumn("extra", taken.cast("int")).drop("f", "fit")
+    return _take(chosen, chosen.where("extra = 0 AND size > 0").join(_gaps(chosen), F.col("of").eqNullSafe(F.col("g")))
+                 .where("size < 2 * gap").groupBy("of").agg(F.min_by("row", F.struct(miss, "place", "id", "row")).alias("r")).select("r"))
 
 
 def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
@@ -75,9 +123,10 @@ def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str =
 
     ``size`` counts words, ``copies`` says how often the mix takes the document, 0 to
     ``max_copies`` times. ``preference`` may name a positive column by which documents of a
-    source are to be taken more or less often; without it, all are alike. A source's copies
-    come as near to its target as one document allows. NULL texts have size 0, a NULL source
-    is a source of its own, and the same input gives the same mix. Empty tables stay empty.
+    source are to be taken more or less often; without it, all are alike. Copies differ from
+    their expected number by less than one; within that, no further document would bring a
+    source nearer to its target. NULL texts have size 0, a NULL source is a source of its own,
+    and the same input gives the same mix. Empty tables stay empty.
     """
     liking = F.col(preference).cast("double") if preference else F.lit(1.0)
     sized = stage(docs.select(F.col(key).alias("id"), F.col(source).alias("source"),
@@ -96,7 +145,8 @@ def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str =
               .withColumn("whole", F.floor("expected"))
               .withColumn("place", F.when(left > 0, odds / (1 + odds)).otherwise(1 + random))
               .withColumn("class", F.floor(F.col("place") * RANK_CLASSES)))
-    ranked = stage(ranked.drop("expected", "liking", "liked"), "ranked")
+    # numbers tell repeated rows apart
+    ranked = stage(ranked.drop("expected", "liking", "liked").withColumn("row", F.monotonically_increasing_id()), "ranked")
 
     # what whole copies leave of the target, and the class of ranks in which it is used up
     whole = ranked.groupBy("of").agg(F.sum(F.col("size") * F.col("whole")).alias("given"))
@@ -109,13 +159,12 @@ def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str =
     open_ = (ranked.where(F.col("whole") < max_copies)
              .join(cuts, F.col("of").eqNullSafe(F.col("o")), "left"))
     early = open_.where("last IS NULL OR class < last").withColumn("extra", F.lit(1))
-    order = W.partitionBy("of").orderBy("place", "id", "size")
+    order = W.partitionBy("of").orderBy("place", "id", "row")
     edge = open_.where("class = last").withColumn(
         "extra", (F.col("words") + F.sum("size").over(order) <= F.col("room")).cast("int"))
     late = open_.where("class > last").withColumn("extra", F.lit(0))
     chosen = stage(early.unionByName(edge).unionByName(late).drop("o", "last", "words", "class"), "chosen")
-    for most in FITTING:
-        chosen = stage(_take_fitting(chosen, most), "chosen")
+    chosen = _take_nearest(_take_fitting(chosen))
     added = chosen.select("id", "source", "size", "source_size", "target", (F.col("whole") + F.col("extra")).alias("copies"))
     full = ranked.where(F.col("whole") >= max_copies).select("id", "source", "size", "source_size", "target",
                                                              F.col("whole").alias("copies"))
