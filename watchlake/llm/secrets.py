@@ -2,17 +2,19 @@
 
 Known forms are assignments to password-like names, access key ids and long hex strings.
 Other long strings count as secrets if they look drawn at random from the alphabet of their
-encoding: a chi-squared statistic of their symbols is compared with what ordinary words of
-that length give, a false-discovery rate is held over all strings of a text, and neither the
-number of runs nor the correlation of neighbouring symbols may speak against randomness.
+encoding: a chi-squared statistic of their symbols and the rarity of their letters are compared
+with what ordinary words of that length give, a false-discovery rate is held over a text's strings
+of like encoding and length, and neither the number of runs nor the correlation of neighbouring
+symbols may speak against randomness.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import cache
 from hashlib import sha256
 
 import pyarrow as pa
@@ -38,6 +40,12 @@ ENCODINGS = {
     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/": 0.066,
     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_": 0.066,
 }
+#: Bits of surprise at each letter of ordinary text, from its frequency in per cent. Letters that are
+#: rare in English only count as in languages that use them more.
+SURPRISE = {letter: -math.log2(share / 100) for letter, share in zip("etaoinshrdlcumwfgypbvkzqjx", (
+    12.4, 8.6, 8.1, 7.3, 7.0, 6.8, 6.4, 4.9, 6.2, 4.3, 4.3, 3.1, 3.0, 2.6, 1.7, 2.0, 2.0, 1.6, 2.2, 1.6, 1.1, 1.0, 0.6, 0.5, 0.4, 0.3))}
+USUAL = sum(2 ** -bits * bits for bits in SURPRISE.values())
+SPREAD = math.sqrt(sum(2 ** -bits * (bits - USUAL) ** 2 for bits in SURPRISE.values()))
 #: Every match of "assign" has one of these, in lower case.
 NAMES = ("passw", "secret", "token", "api")
 
@@ -66,12 +74,26 @@ def alphabet_of(token: str) -> str | None:
     return next((a for a in ENCODINGS if set(token) <= set(a)), None)
 
 
+@cache
+def rarity_of(alphabet: str) -> float:
+    """How much rarer a letter drawn from ``alphabet`` is than one of ordinary text, in standard deviations."""
+    bits = [SURPRISE[c] for c in alphabet.lower() if c in SURPRISE]
+    return (sum(bits) / len(bits) - USUAL) / SPREAD
+
+
 def text_likeness(token: str, alphabet: str) -> float:
-    """Chance that ordinary words of this length use the alphabet as evenly as ``token``."""
+    """Chance that ordinary words of this length use the alphabet as evenly, and letters as rare, as ``token``.
+
+    Both deviations count by how far a random string would deviate.
+    """
     n, size = len(token), len(alphabet)
     chi = size / n * sum(c * c for c in Counter(token).values()) - n
     shift = n * (size * ENCODINGS[alphabet] - 1)
-    return _below((chi - (size - 1) - shift) / math.sqrt(2 * (size - 1) + 4 * abs(shift)))
+    spread = math.sqrt(2 * (size - 1) + 4 * abs(shift))
+    bits = [SURPRISE[c] for c in token.lower() if c in SURPRISE]
+    even, rare = (size - 1 + shift - chi) / spread, (sum(bits) - USUAL * len(bits)) / (SPREAD * math.sqrt(len(bits)))
+    by_even, by_rare = shift / spread, rarity_of(alphabet) * math.sqrt(len(bits))
+    return _below(-(by_even * even + by_rare * rare) / math.hypot(by_even, by_rare))
 
 
 def looks_shuffled(token: str, alphabet: str) -> bool:
@@ -94,15 +116,22 @@ def looks_shuffled(token: str, alphabet: str) -> bool:
 
 
 def random_strings(text: str, rate: float = FALSE_DISCOVERIES) -> list[tuple[int, int]]:
-    """Spans of strings that look random; a share of ``rate`` of them may be ordinary words."""
-    tested = []
+    """Spans of strings that look random; a share of ``rate`` of them may be ordinary words.
+
+    Strings are compared with those of the same encoding and similar length only, so that a text's
+    many ordinary names do not hide a key of another kind.
+    """
+    families = defaultdict(list)
     for match in CANDIDATE.finditer(text):
         token = match[0].rstrip("=")
         if alphabet := alphabet_of(token):
-            tested.append((text_likeness(token, alphabet), match.span(), token, alphabet))
-    tested.sort()
-    found = max((i for i, x in enumerate(tested, 1) if x[0] <= rate * i / len(tested)), default=0)
-    return [span for _, span, token, alphabet in tested[:found] if looks_shuffled(token, alphabet)]
+            families[alphabet, len(token).bit_length()].append((text_likeness(token, alphabet), match.span(), token))
+    spans = []
+    for (alphabet, _), tested in families.items():
+        tested.sort()
+        found = max((i for i, x in enumerate(tested, 1) if x[0] <= rate * i / len(tested)), default=0)
+        spans += [span for _, span, token in tested[:found] if looks_shuffled(token, alphabet)]
+    return spans
 
 
 def find_secrets(text: str) -> list[tuple[int, int, str]]:
