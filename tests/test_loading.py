@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from watchlake.operators import loading as ld
-from watchlake.plans import loads
+from watchlake.plans import loads, versions
 from watchlake.plans import queries as q
 from watchlake.session import fresh_dir
 from watchlake.sources import snapshots as snap
@@ -109,7 +110,7 @@ def test_incremental_rerun_inserts_only_null_keys(spark, sf0001):
     files = q._snapshot_files(spark, sf0001)
     manifest = q._sanctions_manifest(files, latest_only=True)
     root = fresh_dir(spark, "test-rerun")
-    loads.stage_table(q._target(spark, sf0001), root, q.TARGET_TABLE)
+    versions.store_table(q._target(spark, sf0001), root, q.TARGET_TABLE)
     first = loads.run_load(spark, files, manifest, root, load_time=q.LOAD_TIME, resume=False)
     second = loads.run_load(spark, files, manifest, root, load_time=q.LOAD_TIME, resume=False)
     a = first.files.agg(F.sum("rows_read"), F.sum("inserted")).first()
@@ -137,7 +138,7 @@ def test_resume_skips_committed_files(spark, sf0001):
     manifest = snap.manifest_all(files).where(F.col("folder") == snap.latest_folder(files))
     manifest = loads.with_load_order(manifest, files=files)
     root = fresh_dir(spark, "test-resume")
-    loads.stage_table(q._target(spark, sf0001), root, q.TARGET_TABLE)
+    versions.store_table(q._target(spark, sf0001), root, q.TARGET_TABLE)
     loads.run_load(spark, files, manifest, root, load_time=q.LOAD_TIME)
     before = loads.table_key_stats(spark, root, sorted(snap.default_mapping().values())).collect()
     again = loads.run_load(spark, files, manifest, root, load_time=q.LOAD_TIME)
@@ -161,26 +162,106 @@ def test_rejected_records_are_written_with_reasons(spark):
     assert (row["rows_read"], row["inserted"], row["rejected"]) == (2, 1, 1)
     bad = loads.read_quarantine(spark, root).collect()
     assert [(r["record_no"], r["columns"], r["values"]) for r in bad] == [(2, ["count"], ["12x"])]
-    stored = loads.read_table(spark, root, "watchlist_sanctions_entities").collect()
+    stored = versions.read_table(spark, root, "watchlist_sanctions_entities").collect()
     assert [(r["entity_id"], r["count"]) for r in stored] == [("e1", 5)]
 
 
-def test_partial_write_of_a_stopped_load_stays_invisible(spark):
-    # Made-up file, of which a stopped load has stored two of four records.
-    table, content = "watchlist_sanctions_entities", b"entity_id,count\r\ne1,5\r\n,6\r\n,7\r\ne2,x\r\n"
-    files = spark.createDataFrame([(1, "20250101/sanctions_entities.csv", 40, content)],
+SANCTIONS, PEP = "watchlist_sanctions_entities", "watchlist_pep_entities"
+
+
+def _two_tables(spark, day, rows):
+    """Made-up files of one day for two tables: (file_id, path, modified, length, content)."""
+    content = ("entity_id,count\r\n" + "".join(f"{key},{n}\r\n" for key, n in rows)).encode()
+    files = spark.createDataFrame(
+        [(int(day) * 10 + i, f"{day}/{name}_entities.csv", day, len(content), content) for i, name in enumerate(("pep", "sanctions"))],
+        "file_id bigint, path string, modified string, length bigint, content binary")
+    return files, loads.with_load_order(snap.manifest_all(files), files=files)
+
+
+def _stored(spark, root):
+    tables = {t: versions.read_table(spark, root, t) for t in (PEP, SANCTIONS)}
+    return {t: None if df is None else sorted((tuple(r) for r in df.select("entity_id", "count").collect()), key=str)
+            for t, df in tables.items()}
+
+
+@pytest.mark.parametrize("mode", loads.MODES)
+def test_stopped_load_leaves_old_or_new_tables(spark, monkeypatch, mode):
+    root, load = fresh_dir(spark, "test-stopped"), lambda day: loads.run_load(
+        spark, *_two_tables(spark, day, days[day]), root, mode=mode, load_time=q.LOAD_TIME)
+    days = {"20250101": [("e1", 5), ("", 6)], "20250102": [("e1", 5), ("e2", 7), ("", 8), ("e3", "x" if mode != "replace" else 9)]}
+    load("20250101")
+    old = _stored(spark, root)
+    assert old[PEP] == old[SANCTIONS] == [("e1", 5), (None, 6)]
+
+    def stop(*_args, **_kwargs):
+        raise RuntimeError("stopped")
+
+    real = versions.commit
+    with monkeypatch.context() as patch:
+        for name in ("write_rows", "plan_load"):
+            patch.setattr(loads, name, stop)
+            with pytest.raises(RuntimeError):
+                load("20250102")
+            assert _stored(spark, root) == old
+            patch.undo()
+        patch.setattr(versions, "commit", stop)
+        with pytest.raises(RuntimeError):
+            load("20250102")
+        assert _stored(spark, root) == old
+        patch.setattr(versions, "commit", lambda *args: real(*args) if args[3].table == PEP else stop())
+        with pytest.raises(RuntimeError):
+            load("20250102")
+    new = {"append": [("e1", 5), ("e1", 5), ("e2", 7), (None, 6), (None, 8)], "replace": [("e1", 5), ("e2", 7), ("e3", 9), (None, 8)],
+           "incremental": [("e1", 5), ("e2", 7), (None, 6), (None, 8)]}[mode]
+    assert _stored(spark, root) == {PEP: sorted(new, key=str), SANCTIONS: old[SANCTIONS]}
+    if mode == "incremental":
+        load("20250102")
+        assert _stored(spark, root) == {PEP: sorted(new, key=str), SANCTIONS: sorted(new, key=str)}
+        assert {(r["table_name"], r["record_no"]) for r in loads.read_quarantine(spark, root).collect()} == {(PEP, 4), (SANCTIONS, 4)}
+
+
+def test_restored_version_is_read_and_loaded_into_as_before(spark):
+    root = fresh_dir(spark, "test-restore")
+    load = lambda day, rows, **options: loads.run_load(spark, *_two_tables(spark, day, rows), root, load_time=q.LOAD_TIME, **options)
+    load("20250101", [("e1", 5)])
+    load("20250102", [("e2", 6)])
+    load("20250103", [("e9", "text")], mode="replace")
+    assert dict(versions.read_table(spark, root, PEP).dtypes)["count"] == "string"
+    versions.restore_table(spark, root, PEP, 1)
+    versions.restore_table(spark, root, PEP, 1)
+    assert _stored(spark, root)[PEP] == [("e1", 5), ("e2", 6)] and versions.history(spark, root, PEP) == [0, 1, 2, 3, 4]
+    assert [r["count"] for r in versions.read_table(spark, root, PEP, 2).collect()] == ["text"]
+    # Files of the restored rows count as loaded; the replaced table's do not.
+    load("20250102", [("e2", 6)])
+    load("20250103", [("e9", 7)])
+    rows = versions.read_table(spark, root, PEP).select("entity_id", "object_key").collect()
+    assert sorted(r["entity_id"] for r in rows) == ["e1", "e2", "e9"] and len({r["object_key"] for r in rows}) == 3
+
+
+def test_renumbered_files_are_loaded(spark):
+    root = fresh_dir(spark, "test-renumbered")
+    files, manifest = _two_tables(spark, "20250101", [("e1", 5)])
+    loads.run_load(spark, files, manifest, root)
+    other, _ = _two_tables(spark, "20250102", [("e2", 6)])
+    other = other.withColumn("file_id", F.col("file_id") - 10)
+    loads.run_load(spark, other, loads.with_load_order(snap.manifest_all(other), files=other), root)
+    assert _stored(spark, root)[PEP] == [("e1", 5), ("e2", 6)]
+
+
+def test_types_of_new_tables_rest_on_what_the_caller_asks_for(spark):
+    # Made-up file whose only text comes after record 2,000, behind more bad values than a file may have.
+    rows = [(f"e{i}", i if i < 2200 else f"text {i}") for i in range(2400)]
+    files, manifest = _two_tables(spark, "20250101", rows)
+    load = lambda **options: loads.run_load(spark, files, manifest, fresh_dir(spark, "test-limits"), **options).files.first()
+    assert (load()["status"], load(rows=None, per_column=None)["inserted"]) == ("failed", 2400)
+    assert load(types={"count": "TEXT"})["inserted"] == 2400
+
+
+def test_tables_whose_types_differ_keep_them(spark):
+    texts = {"pep": "entity_id,count\r\ne1,5\r\n", "sanctions": "entity_id,count,extra\r\ne1,five,007\r\n"}
+    files = spark.createDataFrame([(i, f"20250101/{name}_entities.csv", len(text), text.encode()) for i, (name, text) in enumerate(texts.items())],
                                   "file_id bigint, path string, length bigint, content binary")
-    manifest = loads.with_load_order(snap.manifest_all(files), files=files)
-    load = lambda root: loads.run_load(spark, files, manifest, root, load_time=q.LOAD_TIME,
-                                       schemas={table: [("entity_id", "TEXT"), ("count", "INTEGER")]})
-    once, stopped = fresh_dir(spark, "test-once"), fresh_dir(spark, "test-stopped")
-    load(once)
-    whole = loads.read_table(spark, once, table)
-    loads.stage_table(whole.where("object_key < 3"), stopped, table)
-    loads.append_log(spark, stopped, [("stopped-run", table, [1], 1, 4, "started", q.LOAD_TIME)])
-    assert loads.read_table(spark, stopped, table).count() == 0
-    for _ in range(2):
-        load(stopped)
-        got = loads.read_table(spark, stopped, table).select("entity_id", "count").collect()
-        assert sorted(got, key=str) == sorted(whole.select("entity_id", "count").collect(), key=str) and len(got) == 3
-        assert loads.read_quarantine(spark, stopped).count() == 1
+    root = fresh_dir(spark, "test-types")
+    loads.run_load(spark, files, loads.with_load_order(snap.manifest_all(files), files=files), root, types={"extra": "TEXT"})
+    assert _stored(spark, root) == {PEP: [("e1", 5)], SANCTIONS: [("e1", "five")]}
+    assert versions.read_table(spark, root, SANCTIONS).first()["extra"] == "007"

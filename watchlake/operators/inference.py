@@ -174,7 +174,7 @@ def class_counts(values: DataFrame, keys=("file_id", "column")) -> DataFrame:
         F.count_if(c == "other").alias("others"))
 
 
-_COUNT_COLUMNS = ("total", "integers", "large", "decimals", "dates", "booleans", "texts", "others")
+COUNT_COLUMNS = ("total", "integers", "large", "decimals", "dates", "booleans", "texts", "others")
 
 
 def value_class_profile(records: DataFrame, rows: int | None = DEFAULT_SAMPLE_ROWS,
@@ -184,7 +184,7 @@ def value_class_profile(records: DataFrame, rows: int | None = DEFAULT_SAMPLE_RO
     cols = sanitize_columns(records)
     joined = cols.join(counts, ["file_id", "column"], "left")
     return joined.select("file_id", "col_no", "column",
-                         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in _COUNT_COLUMNS])
+                         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in COUNT_COLUMNS])
 
 
 def vote(total: Column, integers: Column, large: Column, decimals: Column, booleans: Column,

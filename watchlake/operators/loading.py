@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from watchlake.operators.inference import SPARK_TYPES, SYSTEM_COLUMNS, convert, render
+from watchlake.session import stage
 
 # Key column preference of a table (first present wins; else the first column).
 KEY_PREFERENCE = ("id", "entity_id", "record_id", "uid", "uuid")
@@ -153,8 +154,38 @@ def quarantine(reconciled: DataFrame, budget: int = DEFAULT_ERROR_BUDGET) -> Dat
         F.col("bad_values").alias("values"), (F.col("_bad_records") > budget).alias("over_budget"))
 
 
+def fit_tables(records: DataFrame, schemas: dict[str, list[tuple[str, str]]], keys: dict[str, str | None]) -> DataFrame:
+    """What the records of many tables (``table_name``, ``columns``, ``values``) mean for their tables:
+    ``key_value``, and ``bad_columns`` with ``bad_values`` and ``is_bad``, as in ``reconcile``.
+
+    Tables that have a column of the same name and type share its check, so the plan grows with the
+    distinct columns and not with the tables.
+    """
+    cols, vals, table = F.col("columns"), F.col("values"), F.col("table_name")
+    owners: dict[tuple[str, str], list[str]] = {}
+    for name, schema in schemas.items():
+        for column in schema:
+            owners.setdefault(tuple(column), []).append(name)
+    bads = []
+    for (name, type_name), tables in owners.items():
+        raw = raw_value(cols, vals, name)
+        bad = convert(raw, type_name)[1]
+        bad = bad if len(tables) == len(schemas) else table.isin(*tables) & bad
+        bads.append(F.when(bad, F.struct(F.lit(name).alias("column"), raw.alias("value"))))
+    empty = F.array().cast("array<struct<column:string,value:string>>")
+    bad_list = F.filter(F.array(*bads), lambda x: x.isNotNull()) if bads else empty
+    chosen = F.lit(None).cast("string")
+    for key in sorted({key for key in keys.values() if key}):
+        chosen = F.when(table.isin(*[t for t, k in keys.items() if k == key]), raw_value(cols, vals, key)).otherwise(chosen)
+    return records.select("table_name", "load_rank", "file_id", "record_no", chosen.alias("key_value"),
+                          bad_list.alias("_bad")).select(
+        "table_name", "load_rank", "file_id", "record_no", "key_value",
+        F.transform("_bad", lambda x: x["column"]).alias("bad_columns"),
+        F.transform("_bad", lambda x: x["value"]).alias("bad_values"), (F.size("_bad") > 0).alias("is_bad"))
+
+
 def plan_outcomes(records: DataFrame, stored_keys: DataFrame | None, incremental: bool = True,
-                  budget: int = DEFAULT_ERROR_BUDGET) -> tuple[DataFrame, set]:
+                  budget: int = DEFAULT_ERROR_BUDGET) -> tuple[DataFrame, set, list[dict]]:
     """Decide each record's outcome: 'inserted', 'skipped' or 'rejected'.
 
     ``records``: table_name, load_rank (file order), file_id, record_no, key_value,
@@ -164,29 +195,26 @@ def plan_outcomes(records: DataFrame, stored_keys: DataFrame | None, incremental
     (file_id, rows_read, inserted, skipped, rejected, over_budget) of the final plan;
     each planning pass is one aggregate whose per-file rows reach the driver.
     """
-    recs = records
+    recs = records.withColumn("stored", F.lit(False))
     if incremental and stored_keys is not None:
         stored = (stored_keys.where(F.col("key_value").isNotNull()).distinct()
                   .withColumn("stored", F.lit(True)))
-        recs = recs.join(stored, ["table_name", "key_value"], "left")
+        recs = records.join(stored, ["table_name", "key_value"], "left")
         recs = recs.withColumn("stored", F.coalesce(F.col("stored"), F.lit(False)))
-    else:
-        recs = recs.withColumn("stored", F.lit(False))
-    recs = recs.persist()
+    recs = stage(recs, "keyed-records")
     excluded: set = set()
     while True:
+        marked = _with_failed(recs, excluded)
         if incremental:
-            ok_file = ~F.col("file_id").isin(*excluded) if excluded else F.lit(True)
-            accepted = recs.where(F.col("key_value").isNotNull() & ~F.col("stored")
-                                  & ~F.col("is_bad") & ok_file)
+            accepted = marked.where("key_value IS NOT NULL AND NOT stored AND NOT is_bad AND NOT failed")
             first = accepted.groupBy("table_name", "key_value").agg(
                 F.min("load_rank").alias("first_rank"))
-            planned = recs.join(first, ["table_name", "key_value"], "left")
+            planned = marked.join(first, ["table_name", "key_value"], "left")
             skipped = F.col("key_value").isNotNull() & (
                 F.col("stored") | (F.col("first_rank").isNotNull()
                                    & (F.col("load_rank") > F.col("first_rank"))))
         else:
-            planned = recs.withColumn("first_rank", F.lit(None).cast("bigint"))
+            planned = marked.withColumn("first_rank", F.lit(None).cast("bigint"))
             skipped = F.lit(False)
         outcome = (F.when(skipped, F.lit("skipped")).when(F.col("is_bad"), F.lit("rejected"))
                    .otherwise(F.lit("inserted")))
@@ -198,15 +226,23 @@ def plan_outcomes(records: DataFrame, stored_keys: DataFrame | None, incremental
             break
         excluded |= over
     if excluded:
+        planned = _with_failed(planned.drop("failed"), excluded)
         planned = planned.withColumn("outcome", F.when(
-            F.col("file_id").isin(*excluded) & (F.col("outcome") == "inserted"),
-            F.lit("rejected")).otherwise(F.col("outcome")))
+            F.col("failed") & (F.col("outcome") == "inserted"), F.lit("rejected")).otherwise(F.col("outcome")))
         for f in excluded:
             counts[f]["rejected"] += counts[f]["inserted"]
             counts[f]["inserted"] = 0
     for f, c in counts.items():
         c["over_budget"] = f in excluded
-    return planned.drop("first_rank"), excluded, list(counts.values())
+    return planned.drop("first_rank", "failed"), excluded, list(counts.values())
+
+
+def _with_failed(records: DataFrame, files: set) -> DataFrame:
+    """``records`` with ``failed``: whether their file is one of ``files``."""
+    if not files:
+        return records.withColumn("failed", F.lit(False))
+    listed = records.sparkSession.createDataFrame([(f, True) for f in sorted(files)], "file_id bigint, failed boolean")
+    return records.join(listed, "file_id", "left").withColumn("failed", F.coalesce("failed", F.lit(False)))
 
 
 def outcome_counts(planned: DataFrame) -> DataFrame:

@@ -1,56 +1,80 @@
 """Loading snapshot CSV files into typed tables (append, replace or incremental).
 
-A load takes a file listing, a manifest of the files to load (with their target
-table and load order) and the current tables, and runs per target table:
-
-1. parse only the manifest's files (one pass, wide records);
-2. fit every record to the table's schema by column name: an existing table's
-   columns and types win; an absent table is created from the inferred schema of
-   its first loadable file;
-3. decide each record's outcome (loading.plan_outcomes), count per file, and
-   only then write: the rows to insert are checkpointed first, so appending to the
-   table that supplied the stored keys cannot change the decision;
-4. append the set-aside records (file, record, bad columns and values, reason) to
-   the quarantine table, then append (or overwrite) the table's Parquet folder with
-   audit columns.
-
-Every write is recorded in a commit log beside the tables (``_load_log``): a
-'started' entry with the surrogate-key range before the write and a 'committed'
-entry after. Readers leave out the key ranges of writes that never committed, and
-later loads never use them again. So whatever a stopped load has left behind stays
-invisible, its files load again, and NULL-key rows are not stored twice. Read tables
-and set-aside records with ``read_table`` and ``read_quarantine``.
+A load takes a file listing and a manifest of the files to load, with their target
+table and load order. All tables are loaded together, in steps whose number does not
+grow with the tables:
+
+1. parse only the manifest's files, once, as wide records;
+2. settle the tables' schemas: an existing table's columns and types win; those of an
+   absent table are inferred from its first loadable file, or from all values of all
+   its files when the caller lifts the limits;
+3. decide each record's outcome (loading.plan_outcomes) and count per file;
+4. write the set-aside records with their reasons, then all rows to insert, below one
+   new folder with a part for each table;
+5. create each table's next version (see ``versions``).
+
+A load that stops before the last step changes no table. One that stops during it has
+finished some tables and not touched the others; when it is run again, files of finished
+tables are left out.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
 import uuid
 import warnings
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from watchlake.operators import inference as inf
 from watchlake.operators import loading as ld
+from watchlake.plans import versions as ver
 from watchlake.sources import snapshots as snap
+from watchlake.sources.storage import children
 
-LOG_FOLDER = "_load_log"
 QUARANTINE_FOLDER = "_quarantine"
 MODES = ("append", "replace", "incremental")
-
-_LOG_SCHEMA = ("run_id string, table_name string, file_ids array<bigint>, key_lo bigint, "
-               "key_hi bigint, state string, at timestamp")
+#: The folders of one write are named by the table's place in the load.
+PART = "_table"
 
 
 @dataclass
 class LoadResult:
-    """Per-file results (one row per manifest file) and the tables' folders."""
+    """Per-file results (one row per manifest file) and the tables' new versions."""
     files: DataFrame
-    tables: dict
+    tables: dict[str, ver.Version]
+
+
+@dataclass
+class LoadPlan:
+    """What a load would do: its parsed ``records``, the ``planned`` outcome of each, the counts per
+    file, the files over budget, and each table's columns and types."""
+    status: DataFrame
+    records: DataFrame
+    planned: DataFrame
+    counts: list[dict]
+    over: set
+    schemas: dict[str, list[tuple[str, str]]]
+    budget: int
+
+    def files(self) -> DataFrame:
+        """One row per manifest file: file_id, path, folder, table_name, rows_read, inserted, skipped,
+        rejected, schema_columns, status, error."""
+        spark = self.status.sparkSession
+        fields = ("file_id", "rows_read", "inserted", "skipped", "rejected", "over_budget")
+        counts = spark.createDataFrame(
+            [tuple(c[f] for f in fields) for c in self.counts],
+            "file_id bigint, rows_read bigint, inserted bigint, skipped bigint, rejected bigint, over_budget boolean")
+        error = F.coalesce("reason", F.when(
+            F.col("over_budget"), F.lit(f"more than {self.budget} records with values that do not fit their column")))
+        n = lambda name: F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name)
+        return self.status.join(counts, "file_id", "left").select(
+            "file_id", "path", "folder", "table_name", "load_rank", n("rows_read"), n("inserted"), n("skipped"),
+            n("rejected"), "schema_columns",
+            F.when(error.isNotNull(), "failed").otherwise("success").alias("status"), error.alias("error"))
 
 
 def with_load_order(manifest: DataFrame, mapping: dict | None = None,
@@ -85,92 +109,18 @@ def parsed_wide(files: DataFrame, manifest: DataFrame) -> DataFrame:
     return records.select("file_id", "record_no", "columns", vals.alias("values")).checkpoint(eager=True)
 
 
-def _log_path(root: str) -> str:
-    return f"{root.rstrip('/')}/{LOG_FOLDER}"
-
-
 def quarantine_path(root: str) -> str:
-    """Where a load appends the records it set aside, with their file and reasons."""
+    """Where loads put the records that they set aside, with their files and reasons."""
     return f"{root.rstrip('/')}/{QUARANTINE_FOLDER}"
 
 
-def _table_path(root: str, table: str) -> str:
-    return f"{root.rstrip('/')}/{table}"
-
-
-def _read_log(spark: SparkSession, root: str) -> DataFrame:
-    try:
-        return spark.read.schema(_LOG_SCHEMA).json(_log_path(root))
-    except AnalysisException as exc:  # no log yet
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], _LOG_SCHEMA)
-
-
-_LOG_FIELDS = ("run_id", "table_name", "file_ids", "key_lo", "key_hi", "state", "at")
-
-
-def append_log(spark: SparkSession, root: str, entries: list[tuple]) -> None:
-    """Add entries to the commit log: one small JSON file each, written under a hidden
-    name and then renamed, so a reader never sees a partial entry. No Spark job runs."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    folder = _log_path(root)
-    for entry in entries:
-        record = dict(zip(_LOG_FIELDS, entry))
-        record["at"] = record["at"].isoformat() if record["at"] else None
-        name = f"{uuid.uuid4().hex}.json"
-        tmp = jvm.org.apache.hadoop.fs.Path(f"{folder}/.{name}")
-        final = jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
-        fs = tmp.getFileSystem(conf)
-        out = fs.create(tmp, False)
-        out.write(bytearray((json.dumps(record) + "\n").encode("utf-8")))
-        out.close()
-        if not fs.rename(tmp, final):
-            raise OSError(f"could not commit log entry {final}")
-
-
-def interrupted_writes(spark: SparkSession, root: str) -> dict[str, list[tuple[int, int]]]:
-    """Per table, the surrogate-key ranges of writes that have not committed."""
-    writes = _read_log(spark, root).groupBy("run_id", "table_name").agg(
-        F.min("key_lo").alias("low"), F.max("key_hi").alias("high"),
-        F.count_if(F.col("state") == "committed").alias("committed"))
-    ranges: dict[str, list[tuple[int, int]]] = {}
-    for row in writes.where("committed = 0 AND low <= high").collect():
-        ranges.setdefault(row["table_name"], []).append((row["low"], row["high"]))
-    return ranges
-
-
-def read_table(spark: SparkSession, root: str, table: str,
-               interrupted: dict[str, list[tuple[int, int]]] | None = None) -> DataFrame | None:
-    """The committed rows of a stored table, or None when it does not exist yet.
-
-    ``interrupted`` is the result of ``interrupted_writes``, for callers that read many tables.
-    """
-    try:
-        rows = spark.read.parquet(_table_path(root, table))
-    except AnalysisException as exc:
-        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
-    interrupted = interrupted_writes(spark, root) if interrupted is None else interrupted
-    for low, high in interrupted.get(table, []):
-        rows = rows.where(~F.coalesce(F.col("object_key").between(low, high), F.lit(False)))
-    return rows
-
-
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Set-aside records of committed loads; of a file that was tried again, those of its last load."""
-    commits = _read_log(spark, root).where("state = 'committed'").select("run_id", "table_name", "at")
-    rows = spark.read.parquet(quarantine_path(root)).join(commits, ["run_id", "table_name"])
-    last = rows.groupBy("table_name", "file_id").agg(F.max_by("run_id", "at").alias("run_id"))
-    return rows.drop("at").join(last, ["table_name", "file_id", "run_id"], "left_semi")
-
-
-def committed_files(spark: SparkSession, root: str) -> DataFrame:
-    """The file_id of every file that a committed load has dealt with."""
-    committed = _read_log(spark, root).where("state = 'committed'")
-    return committed.select(F.explode("file_ids").alias("file_id")).distinct()
+    """Set-aside records of finished loads; of a file that was tried again, those of its last load."""
+    records = spark.read.schema("table string, number int, run_id string").json(f"{root.rstrip('/')}/{ver.RECORDS}/*/*.json")
+    finished = records.where("run_id <> ''").withColumnRenamed("table", "table_name")
+    rows = spark.read.parquet(quarantine_path(root)).join(finished, ["run_id", "table_name"])
+    last = rows.groupBy("table_name", "file_id").agg(F.max("number").alias("number"))
+    return rows.join(last, ["table_name", "file_id", "number"], "left_semi").drop("number")
 
 
 def _file_status(manifest: DataFrame, heads: DataFrame) -> DataFrame:
@@ -183,125 +133,180 @@ def _file_status(manifest: DataFrame, heads: DataFrame) -> DataFrame:
                        reason.alias("reason"))
 
 
+def infer_tables(records: DataFrame, loadable: DataFrame, tables: list[str], rows: int | None = inf.DEFAULT_SAMPLE_ROWS,
+                 per_column: int | None = inf.DEFAULT_SAMPLE_PER_COLUMN) -> dict[str, list[tuple[str, str]]]:
+    """Columns and voted types of new tables.
+
+    The columns are those of a table's first file. Their types rest on the first ``rows`` records of
+    that file and ``per_column`` values a column, or, with both None, on every value of all files of
+    the table, whose counts are added up.
+    """
+    if not tables:
+        return {}
+    files = loadable.where(F.col("table_name").isin(*tables)).select("file_id", "table_name", "load_rank")
+    first = files.groupBy("table_name").agg(F.min_by("file_id", "load_rank").alias("file_id"))
+    sampled = files if rows is None and per_column is None else first
+    counts = inf.class_counts(inf.inference_sample(records.join(sampled, "file_id", "left_semi"), rows, per_column))
+    counts = counts.join(sampled.select("file_id", "table_name"), "file_id").groupBy("table_name", "column").agg(
+        *[F.sum(c).alias(c) for c in inf.COUNT_COLUMNS])
+    heads = records.where("record_no = 0").join(first, "file_id").select(
+        "table_name", F.posexplode("columns").alias("pos", "column"))
+    n = lambda c: F.coalesce(F.col(c), F.lit(0))
+    voted = heads.join(counts, ["table_name", "column"], "left").select("table_name", "pos", "column", inf.vote(
+        n("total"), n("integers"), n("large"), n("decimals"), n("booleans"), n("texts")).alias("type"))
+    schemas: dict[str, list[tuple[str, str]]] = {}
+    for row in sorted(voted.collect(), key=lambda row: row["pos"]):
+        schemas.setdefault(row["table_name"], []).append((row["column"], row["type"]))
+    return schemas
+
+
+def plan_load(files: DataFrame, manifest: DataFrame, existing: dict[str, DataFrame], incremental: bool = True,
+              budget: int = ld.DEFAULT_ERROR_BUDGET, schemas: dict | None = None, types: dict[str, str] | None = None,
+              key: str | None = None, rows: int | None = inf.DEFAULT_SAMPLE_ROWS,
+              per_column: int | None = inf.DEFAULT_SAMPLE_PER_COLUMN) -> LoadPlan:
+    """Decide what loading the manifest's files into the ``existing`` tables does; no table is written.
+
+    ``manifest``: file_id, path, folder, length, complete, table_name, load_rank. The other
+    parameters are those of ``run_load``.
+    """
+    # Not cached: Spark would take the cached result of an earlier load, which knew fewer files.
+    manifest = manifest.checkpoint(eager=True)
+    records = parsed_wide(files, manifest)
+    status = _file_status(manifest, records.where("record_no = 0").select("file_id", "columns")).checkpoint(eager=True)
+    loadable = status.where("reason IS NULL AND table_name IS NOT NULL")
+    tables = sorted(row[0] for row in loadable.select("table_name").distinct().collect())
+    known = {t: ld.table_schema(existing[t]) if t in existing else schemas[t] for t in tables
+             if t in existing or t in (schemas or {})}
+    inferred = infer_tables(records, loadable, [t for t in tables if t not in known], rows, per_column)
+    settled = known | {t: [(c, (types or {}).get(c, type_name)) for c, type_name in columns]
+                       for t, columns in inferred.items()}
+    keys = {t: key or ld.key_column([c for c, _ in schema]) for t, schema in settled.items()}
+    for table, name in keys.items():
+        if incremental and key is None and name not in ld.KEY_PREFERENCE:
+            warnings.warn(f"{table} has no id column; its rows are told apart by {name}", stacklevel=3)
+    data = records.where("record_no > 0").join(loadable.select("file_id", "table_name", "load_rank"), "file_id")
+    stored = None
+    for table in tables if incremental else []:
+        if table in existing and keys[table] is not None:
+            own = existing[table].select(F.lit(table).alias("table_name"), F.col(keys[table]).cast("string").alias("key_value"))
+            stored = own if stored is None else stored.union(own)
+    planned, over, counts = ld.plan_outcomes(ld.fit_tables(data, settled, keys), stored, incremental, budget)
+    return LoadPlan(status, data, planned, counts, over, settled, budget)
+
+
+def _stored_struct(schema: list[tuple[str, str]]) -> StructType:
+    columns = ", ".join(f"`{name}` {inf.SPARK_TYPES[type_name]}" for name, type_name in schema)
+    return StructType.fromDDL(f"object_key bigint, {columns}, created_at timestamp_ntz, updated_at timestamp_ntz")
+
+
+def _alike(structs: dict[str, StructType]) -> list[list[str]]:
+    """The tables in groups in which columns of one name have one type; mostly there is one group."""
+    groups: list[tuple[list[str], dict]] = []
+    for table, struct in structs.items():
+        own = {field.name.lower(): (field.name, field.dataType) for field in struct}
+        for names, columns in groups:
+            if all(columns.get(name, column) == column for name, column in own.items()):
+                break
+        else:
+            groups.append((names := [], columns := {}))
+        names.append(table)
+        columns.update(own)
+    return [names for names, _ in groups]
+
+
+def write_rows(plan: LoadPlan, root: str, structs: dict[str, StructType], bases: dict[str, int],
+               load_time: dt.datetime) -> dict[str, list[str]]:
+    """Write the rows to insert with their audit columns; returns the new folders of each table.
+
+    Surrogate keys follow ``bases`` by file and record number. Tables whose columns agree are written
+    by one job.
+    """
+    spark, order = plan.records.sparkSession, list(structs)
+    tables = {row["file_id"]: row["table_name"] for row in plan.status.select("file_id", "table_name").collect()}
+    offsets: dict[str, int] = dict(bases)
+    keys = []
+    for count in sorted(plan.counts, key=lambda count: count["file_id"]):
+        table = tables[count["file_id"]]
+        keys.append((count["file_id"], offsets[table], order.index(table)))
+        offsets[table] += count["rows_read"]
+    places = spark.createDataFrame(keys, f"file_id bigint, _base bigint, {PART} int")
+    inserted = plan.planned.where("outcome = 'inserted'").select("file_id", "record_no")
+    rows = plan.records.join(inserted, ["file_id", "record_no"]).join(places, "file_id")
+    parts: dict[str, list[str]] = {table: [] for table in order}
+    time = F.lit(load_time).cast("timestamp_ntz")
+    for names in _alike(structs):
+        types = {column: type_name for table in names for column, type_name in plan.schemas[table]}
+        stored = {field.name: field.dataType for table in names for field in structs[table]}
+        data = [inf.convert(ld.raw_value(F.col("columns"), F.col("values"), column), type_name)[0]
+                .cast(stored[column]).alias(column) for column, type_name in types.items()]
+        part = ver.new_part("load")
+        own = rows.where(F.col(PART).isin(*[order.index(table) for table in names]))
+        own = own.select(PART, (F.col("_base") + F.col("record_no")).alias("object_key"), *data,
+                         time.alias("created_at"), time.alias("updated_at"))
+        own.hint("rebalance", PART).write.partitionBy(PART).parquet(f"{root.rstrip('/')}/{part}")
+        for folder in children(spark, f"{root.rstrip('/')}/{part}"):
+            if folder.startswith(f"{PART}="):
+                parts[order[int(folder.partition("=")[2])]].append(f"{part}/{folder}")
+    return parts
+
+
 def run_load(spark: SparkSession, files: DataFrame, manifest: DataFrame, root: str,
              mode: str = "incremental", budget: int = ld.DEFAULT_ERROR_BUDGET,
-             load_time: dt.datetime | None = None, resume: bool = True,
-             schemas: dict | None = None, dry_run: bool = False, key: str | None = None) -> LoadResult:
-    """Load the manifest's files into the Parquet tables under ``root``.
-
-    ``manifest``: file_id, path, folder, length, complete, table_name, load_rank.
-    ``schemas`` optionally fixes a table's (column, type) list, ``key`` names the key
-    column of all tables; without it, a table that has no id column is keyed by its first
-    column, with a warning. Files of earlier committed loads are left out of an incremental
-    load, unless over ``budget`` then or ``resume`` is off. Returns one row per
-    manifest file: file_id, path, folder, table_name, rows_read, inserted, skipped,
-    rejected, schema_columns, status, error. Counts are computed before any write;
-    ``dry_run`` computes them and writes nothing.
+             load_time: dt.datetime | None = None, resume: bool = True, schemas: dict | None = None,
+             types: dict[str, str] | None = None, key: str | None = None,
+             rows: int | None = inf.DEFAULT_SAMPLE_ROWS,
+             per_column: int | None = inf.DEFAULT_SAMPLE_PER_COLUMN) -> LoadResult:
+    """Load the manifest's files into the tables under ``root``.
+
+    ``manifest``: file_id, path, folder, length, complete, table_name, load_rank. New tables have the
+    (column, type) list that ``schemas`` holds for them, or inferred columns, of which ``types`` sets
+    single types; ``rows`` and ``per_column`` limit the values that types are inferred from, and None
+    lifts a limit. ``key`` names the key column of all tables; without it, a table that has no id
+    column is keyed by its first column, with a warning. An incremental load leaves out files that
+    the stored rows already come from, told by id, path and modification time, unless ``resume`` is
+    off; files over ``budget`` are tried again. The result has one row per file (``LoadPlan.files``).
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
     load_time = load_time or dt.datetime.now().replace(microsecond=0)
     run_id = uuid.uuid4().hex
-    if resume and mode == "incremental" and not dry_run:
-        manifest = manifest.join(committed_files(spark, root), "file_id", "left_anti")
-    interrupted = interrupted_writes(spark, root)
-    # Not cached: Spark would take the cached result of an earlier load, whose log had fewer entries.
-    manifest = manifest.checkpoint(eager=True)
-    records = parsed_wide(files, manifest)
-    heads = records.where(F.col("record_no") == 0).select("file_id", "columns")
-    status = _file_status(manifest, heads).persist()
-    loadable = status.where(F.col("reason").isNull())
-    wide = records.where(F.col("record_no") > 0).join(
-        loadable.select("file_id", "table_name", "load_rank"), "file_id")
-
-    plan_rows = status.select("file_id", "table_name", "load_rank").collect()
-    tables = sorted({r["table_name"] for r in plan_rows if r["table_name"]})
-    first_file = {}
-    for r in sorted(loadable.select("file_id", "table_name", "load_rank").collect(),
-                    key=lambda r: r["load_rank"]):
-        first_file.setdefault(r["table_name"], r["file_id"])
-
-    counts_frames = []
-    for table in tables:
-        existing = None if mode == "replace" else read_table(spark, root, table, interrupted)
-        if schemas and table in schemas:
-            schema = schemas[table]
-        elif existing is not None:
-            schema = ld.table_schema(existing)
-        elif table in first_file:
-            inferred = inf.infer_schema_wide(records.where(F.col("file_id") == first_file[table]))
-            schema = [(r["column"], r["type"]) for r in
-                      sorted(inferred.collect(), key=lambda r: r["ordinal"])]
-        else:
-            continue
-        table_key = key or ld.key_column([c for c, _ in schema])
-        if mode == "incremental" and key is None and table_key not in ld.KEY_PREFERENCE:
-            warnings.warn(f"{table} has no id column; its rows are told apart by {table_key}", stacklevel=2)
-        fitted = ld.reconcile(wide.where(F.col("table_name") == table), schema, table_key)
-        stored = None
-        if mode == "incremental" and existing is not None and table_key is not None:
-            stored = existing.select(F.lit(table).alias("table_name"),
-                                     F.col(table_key).cast("string").alias("key_value"))
-        planned, over, counts = ld.plan_outcomes(fitted, stored, incremental=(mode == "incremental"),
-                                                 budget=budget)
-        counts_frames.extend(counts)
-        if dry_run:
-            continue
-        base_key = max((high for _, high in interrupted.get(table, [])), default=0)
-        if existing is not None:
-            base_key = max(base_key, existing.agg(F.max("object_key")).first()[0] or 0)
-        offsets = ld.key_offsets([(c["file_id"], c["rows_read"]) for c in counts])
-        quarantined = planned.where(F.col("outcome") == "rejected").select(
-            F.lit(table).alias("table_name"), "file_id", "record_no",
-            F.col("bad_columns").alias("columns"), F.col("bad_values").alias("values"),
-            F.when(F.size("bad_columns") > 0, F.lit("values do not fit their column types"))
-            .otherwise(F.lit(f"file has more than {budget} rejected records")).alias("reason"),
-            F.lit(run_id).alias("run_id"))
-        inserted = planned.where(F.col("outcome") == "inserted")
-        stored_types = dict(existing.dtypes) if existing is not None else {}
-        data_cols = [F.col(c).cast(stored_types[c]).alias(c) if c in stored_types else F.col(c) for c, _ in schema]
-        rows = ld.audit(inserted, base_key, offsets, load_time).select(
-            "object_key", *data_cols, "created_at", "updated_at")
-        rows = rows.checkpoint(eager=True)
-        file_ids = [c["file_id"] for c in counts if c["file_id"] not in over]
-        key_hi = base_key + sum(c["rows_read"] for c in counts)
-        append_log(spark, root, [(run_id, table, file_ids, base_key + 1, key_hi, "started",
-                                   dt.datetime.now())])
-        quarantined.write.mode("append").parquet(quarantine_path(root))
-        write_mode = "overwrite" if mode == "replace" else "append"
-        rows.write.mode(write_mode).parquet(_table_path(root, table))
-        append_log(spark, root, [(run_id, table, file_ids, base_key + 1, key_hi, "committed",
-                                   dt.datetime.now())])
-
-    count_rows = spark.createDataFrame(
-        [(c["file_id"], c["rows_read"], c["inserted"], c["skipped"], c["rejected"], c["over_budget"])
-         for c in counts_frames],
-        "file_id bigint, rows_read bigint, inserted bigint, skipped bigint, rejected bigint, "
-        "over_budget boolean")
-    per_file = status.join(count_rows, "file_id", "left")
-    over = F.coalesce(F.col("over_budget"), F.lit(False))
-    error = F.coalesce(F.col("reason"), F.when(
-        over, F.lit(f"more than {budget} records with values that do not fit their column")))
-    failed = error.isNotNull()
-    out = per_file.select(
-        "file_id", "path", "folder", "table_name", "load_rank",
-        F.coalesce(F.col("rows_read"), F.lit(0)).alias("rows_read"),
-        F.when(failed, 0).otherwise(F.coalesce(F.col("inserted"), F.lit(0))).cast("bigint").alias("inserted"),
-        F.coalesce(F.col("skipped"), F.lit(0)).alias("skipped"),
-        F.coalesce(F.col("rejected"), F.lit(0)).alias("rejected"),
-        "schema_columns",
-        F.when(failed, F.lit("failed")).otherwise(F.lit("success")).alias("status"),
-        error.alias("error"))
-    out = out.checkpoint(eager=True)
-    status.unpersist()
-    return LoadResult(files=out, tables={t: _table_path(root, t) for t in tables})
-
-
-def stage_table(df: DataFrame, root: str, table: str) -> str:
-    """Write a copy of a stored table as a table folder under ``root``."""
-    path = _table_path(root, table)
-    df.write.mode("errorifexists").parquet(path)
-    return path
+    changed = F.col("modified").cast("string") if "modified" in files.columns else F.lit(None).cast("string")
+    manifest = manifest.drop("modified").join(files.select("file_id", changed.alias("modified")), "file_id", "left")
+    names = [row[0] for row in manifest.where("table_name IS NOT NULL").select("table_name").distinct().collect()]
+    before = {table: ver.get_version(spark, root, table) for table in names}
+    if resume and mode == "incremental":
+        done = ver.loaded_files(spark, root, [version for version in before.values() if version])
+        same = [F.col(f"m.{c}").eqNullSafe(F.col(f"d.{c}")) for c in ("table_name", "path", "modified")]
+        same.append(F.col("m.file_id") == F.col("d.file_id"))
+        manifest = manifest.alias("m").join(done.alias("d"), same, "left_anti")
+    existing = {} if mode == "replace" else {
+        table: ver.read_version(spark, root, version) for table, version in before.items() if version}
+    plan = plan_load(files, manifest, existing, mode == "incremental", budget, schemas, types, key, rows, per_column)
+
+    reason = F.when(F.size("bad_columns") > 0, F.lit("values do not fit their column types")).otherwise(
+        F.lit(f"file has more than {budget} rejected records"))
+    plan.planned.where("outcome = 'rejected'").select(
+        "table_name", "file_id", "record_no", F.col("bad_columns").alias("columns"), F.col("bad_values").alias("values"),
+        reason.alias("reason"), F.lit(run_id).alias("run_id")).write.mode("append").parquet(quarantine_path(root))
+    structs = {table: before[table].struct if table in existing else _stored_struct(schema)
+               for table, schema in plan.schemas.items()}
+    bases = {table: before[table].next_key - 1 if before[table] else 0 for table in structs}
+    parts = write_rows(plan, root, structs, bases, load_time)
+
+    rows_read, dealt = dict.fromkeys(structs, 0), {table: [] for table in structs}
+    read = {count["file_id"]: count["rows_read"] for count in plan.counts}
+    for row in plan.status.select("table_name", "reason", "file_id", "path", "modified").collect():
+        if row["table_name"] in structs:
+            rows_read[row["table_name"]] += read.get(row["file_id"], 0)
+            if row["reason"] is None and row["file_id"] not in plan.over:
+                dealt[row["table_name"]].append({name: row[name] for name in ("file_id", "path", "modified")})
+    after = {}
+    for table, struct in structs.items():
+        kept = before[table] if table in existing else None
+        after[table] = ver.commit(spark, root, before[table], ver.Version(
+            table, 0, mode, struct.json(), [*(kept.parts if kept else []), *parts[table]],
+            bases[table] + rows_read[table] + 1, dealt[table], kept.loads if kept else [], run_id))
+    return LoadResult(plan.files().checkpoint(eager=True), after)
 
 
 def file_summary(per_file: DataFrame) -> DataFrame:
@@ -338,9 +343,9 @@ def folder_table_summary(per_file: DataFrame) -> DataFrame:
 
 def table_key_stats(spark: SparkSession, root: str, tables: list[str]) -> DataFrame:
     """Per stored table: rows, rows with a NULL key and distinct non-NULL keys."""
-    frames, interrupted = [], interrupted_writes(spark, root)
+    frames = []
     for table in tables:
-        df = read_table(spark, root, table, interrupted)
+        df = ver.read_table(spark, root, table)
         if df is None:
             continue
         key = ld.key_column([c for c, _ in ld.table_schema(df)])

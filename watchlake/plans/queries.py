@@ -23,6 +23,7 @@ from watchlake.plans import extract as _ext
 from watchlake.plans import loads as _loads
 from watchlake.plans import reports as _rep
 from watchlake.plans import sinks as _sinks
+from watchlake.plans import versions as _ver
 from watchlake.session import fresh_dir
 from watchlake.sources import feeds as _feeds
 from watchlake.sources import snapshots as _snap
@@ -364,22 +365,21 @@ def audit_columns(spark: SparkSession, folder: str, load_time=LOAD_TIME) -> Data
 _METRIC_COLUMNS = ("file_id", "path", "rows_read", "inserted", "skipped", "rejected")
 
 
-def _staged_load(spark, folder, mode, latest_only=True, dry_run=False):
-    """Load the sanctions files into a working copy of the stored target table."""
+def _staged_load(spark, folder, mode):
+    """Load the newest sanctions files into a working copy of the stored target table."""
     files = _snapshot_files(spark, folder)
-    manifest = _sanctions_manifest(files, latest_only)
+    manifest = _sanctions_manifest(files, latest_only=True)
     root = fresh_dir(spark, f"tables-{mode}")
     if mode != "replace":
-        _loads.stage_table(_target(spark, folder), root, TARGET_TABLE)
-    result = _loads.run_load(spark, files, manifest, root, mode=mode, load_time=LOAD_TIME,
-                             dry_run=dry_run)
-    return result, root
+        _ver.store_table(_target(spark, folder), root, TARGET_TABLE)
+    return _loads.run_load(spark, files, manifest, root, mode=mode, load_time=LOAD_TIME), root
 
 
 def load_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-file counts of an incremental load of the latest sanctions files."""
-    result, _ = _staged_load(spark, folder, "incremental", dry_run=True)
-    return result.files.select(*_METRIC_COLUMNS)
+    """Per-file counts of an incremental load of the latest sanctions files, of which nothing is written."""
+    files = _snapshot_files(spark, folder)
+    plan = _loads.plan_load(files, _sanctions_manifest(files, latest_only=True), {TARGET_TABLE: _target(spark, folder)})
+    return plan.files().select(*_METRIC_COLUMNS)
 
 
 def load_table_incremental(spark: SparkSession, folder: str) -> DataFrame:
@@ -403,7 +403,7 @@ def load_table_replace(spark: SparkSession, folder: str) -> DataFrame:
 def table_sink(spark: SparkSession, folder: str) -> DataFrame:
     """The stored table after appending the latest sanctions records."""
     result, root = _staged_load(spark, folder, "append")
-    return _loads.read_table(spark, root, TARGET_TABLE)
+    return _ver.read_table(spark, root, TARGET_TABLE)
 
 
 # ---- whole-snapshot loads ------------------------------------------------------------
@@ -420,7 +420,7 @@ def _snapshot_load(spark, folder, latest_only=True, root=None, tables=None):
         manifest = manifest.where(_F.col("table_name").isin(*tables))
     if root is None:
         root = fresh_dir(spark, "tables-snapshot")
-        _loads.stage_table(_target(spark, folder), root, TARGET_TABLE)
+        _ver.store_table(_target(spark, folder), root, TARGET_TABLE)
     result = _loads.run_load(spark, files, manifest, root, mode="incremental",
                              load_time=LOAD_TIME)
     return result, root
@@ -593,7 +593,7 @@ def load_snapshot_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshot files loaded as they land; the distinct keys stored."""
     files = _snapshot_files(spark, folder)
     root = fresh_dir(spark, "tables-stream")
-    _loads.stage_table(_target(spark, folder), root, TARGET_TABLE)
+    _ver.store_table(_target(spark, folder), root, TARGET_TABLE)
     job = _stream.SnapshotLoader(spark, root, load_time=LOAD_TIME)
     job.run(folder, files.schema, name_glob="snapshot_files.parquet")
     return job.stored_keys(sorted(_snap.default_mapping().values()))
