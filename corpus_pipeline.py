@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchlake.llm.common import spare_name
 from watchlake.llm.exact import newer_half, without_copies
 from watchlake.llm.leaks import drop_leaks
 from watchlake.llm.mixing import mix
@@ -22,7 +23,8 @@ from watchlake.sources.tables import read_table
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier does not reject."""
     model = learn_quality(docs, read_table(spark, sf_dir, "labels"))
-    return with_scores(docs, model, name="_score").where(F.col("_score") >= THRESHOLD).select(*docs.columns)
+    score = spare_name(docs, "_score")
+    return with_scores(docs, model, name=score).where(F.col(score) >= THRESHOLD).select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,9 +47,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A column of that name in ``docs`` is replaced.
     """
-    taken = mix(docs).where("copies > 0").groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("copies"))
-    taken = taken.hint("merge")
-    return docs.drop("copies").join(taken, F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id")
+    own = spare_name(docs, "_id")
+    taken = mix(docs).where("copies > 0").groupBy(F.col("doc_id").alias(own)).agg(F.max("copies").alias("copies"))
+    return docs.drop("copies").join(taken.hint("merge"), F.col("doc_id").eqNullSafe(F.col(own))).drop(own)
 
 
 STAGES = [

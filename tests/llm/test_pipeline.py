@@ -65,6 +65,19 @@ def test_pipeline_keeps_clean_documents(spark):
     assert len(ids) == len(set(ids)) and not set(ids) & ({201, None} | {i for i, *_ in bad})
 
 
+def test_stages_keep_columns_that_are_named_like_their_own(spark):
+    names = ["_id", "_score", "_leaks", "_row", "_digest", "_gone", "_source", "size", "place", "component_id", "keep", "row", "id", "score"]
+    folder = fresh_dir(spark, "named-tables")
+    spark.createDataFrame([(1, 1), (2, 1), (3, 0)], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame([(1, ITEM)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    rows = [(i, f"{GOOD[i % 4]} and number{i} of {i * 7} things", "s", *(f"{name}{i}" for name in names)) for i in range(8)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", *names])
+    for name, stage in corpus_pipeline.STAGES:
+        left = stage(spark, docs, folder).collect()
+        assert left, name
+        assert all(row[column] == f"{column}{row['doc_id']}" for row in left for column in names), name
+
+
 def test_pipeline_of_empty_tables(spark):
     folder = fresh_dir(spark, "empty-tables")
     for name, schema in {"documents": DOCS, "labels": "doc_id long, quality int, toxic int",

@@ -37,10 +37,19 @@ def append_columns(df: DataFrame, text: str, schema: str,
     return df.mapInArrow(run, StructType(df.select(*kept).schema.fields + added.fields))
 
 
+def spare_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` is called so."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def drop_ids(docs: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
     """``docs`` without the rows whose ``key`` is in ``dropped``; rows without a key stay.
 
     The list grows with the documents, so it is never broadcast.
     """
-    gone = dropped.select(F.col(key).alias("_gone")).distinct().hint("merge")
-    return docs.join(gone, docs[key] == gone["_gone"], "left_anti")
+    name = spare_name(docs, "_gone")
+    gone = dropped.select(F.col(key).alias(name)).distinct().hint("merge")
+    return docs.join(gone, docs[key] == gone[name], "left_anti")

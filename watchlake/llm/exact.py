@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchlake.llm.common import append_columns, utf8
+from watchlake.llm.common import append_columns, spare_name, utf8
 from watchlake.llm.fuse import FuseFilter
 from watchlake.session import stage
 from watchlake.sources.tables import read_table
@@ -25,6 +25,8 @@ from watchlake.sources.tables import read_table
 #: Distinct digests for each bucket, and so for each filter.
 BUCKET_ROWS = 250_000
 MIN_BUCKETS = 64
+#: Tasks that compare the texts of one digest.
+SHARES = 8
 
 
 @dataclass
@@ -93,11 +95,15 @@ def screen(new: DataFrame, snapshot: Snapshot) -> DataFrame:
 def same_bytes(docs: DataFrame, groups: DataFrame, key: str, text: str) -> DataFrame:
     """``groups`` (digest, keep, copies) after comparing the texts of those with several copies.
 
-    The job fails if different texts share a digest. Least and greatest text of a group are
-    aggregated before the shuffle, so a text that a third of all rows have needs no special care.
+    The job fails if different texts share a digest. The texts of a group are dealt to SHARES tasks,
+    each of which passes on the least and the greatest, so that a text which a third of all rows have
+    does not end up in one task.
     """
-    repeated = stage(groups.where("copies > 1").select("digest"), "repeated")
-    texts = digests(docs, key, text, with_text=True).join(repeated.hint("merge"), "digest", "left_semi")
+    share = F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("share")
+    repeated = stage(groups.where("copies > 1").select("digest", share), "repeated")
+    texts = digests(docs, key, text, with_text=True).withColumn(
+        "share", (F.monotonically_increasing_id() % SHARES).cast("int"))
+    texts = texts.join(repeated.hint("merge"), ["digest", "share"], "left_semi")
     checked = texts.groupBy("digest").agg((F.min("normal") == F.max("normal")).alias("same"))
     different = checked.where("NOT same").limit(1).collect()
     if different:
@@ -135,15 +141,17 @@ def without_copies(docs: DataFrame, stored: str, key: str = "doc_id", text: str
     share a key are all kept. Rows that share both are merged before they are shuffled, however
     many they are, and one of them stays. Rows without a key stay only if no equal text has one.
     """
+    row, digest = spare_name(docs, "_row"), spare_name(docs, "_digest")
+
     def name(digest: str, own: str) -> Column:
         return F.concat_ws("=", digest, F.col(own).cast("string"))
 
     def sums(texts: pa.Array) -> list:
         return [[sha256((t or b"").lower()).hexdigest() for t in utf8(texts)]]
 
-    kept = find_copies(docs, stored, key, text).where("kept").select(name("text_sha256", key).alias("_row"))
-    rows = append_columns(docs, text, "_digest string", sums).withColumn("_row", name("_digest", key))
-    return rows.dropDuplicates(["_row"]).join(kept.hint("merge"), "_row", "left_semi").select(*docs.columns)
+    kept = find_copies(docs, stored, key, text).where("kept").select(name("text_sha256", key).alias(row))
+    rows = append_columns(docs, text, f"{digest} string", sums).withColumn(row, name(digest, key))
+    return rows.dropDuplicates([row]).join(kept.hint("merge"), row, "left_semi").select(*docs.columns)
 
 
 def newer_half(docs: DataFrame, key: str = "doc_id") -> str:

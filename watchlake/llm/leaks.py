@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchlake.llm.common import append_columns
+from watchlake.llm.common import append_columns, spare_name
 from watchlake.sources.tables import read_table
 
 #: Errors allowed for each character of a test item.
@@ -28,6 +28,12 @@ def normalise(text: str | None) -> str:
     return " ".join((text or "").lower().split())
 
 
+def cuts_word(text: str, start: int, end: int) -> bool:
+    """Whether a passage begins or ends inside a word. Scripts from U+2E80 on do not separate words."""
+    inside = lambda a, b: a.isalnum() and b.isalnum() and max(a, b) < "\u2e80"
+    return (start > 0 and inside(text[start - 1], text[start])) or (end < len(text) and inside(text[end - 1], text[end]))
+
+
 def edit_distance_within(pattern: str, text: str) -> int:
     """The least number of edits that turn ``pattern`` into some part of ``text``."""
     masks: dict[str, int] = {}
@@ -48,7 +54,10 @@ def edit_distance_within(pattern: str, text: str) -> int:
 
 
 class ItemFinder:
-    """Finds test items (id, text) in texts; items without any word never match."""
+    """Finds test items (id, text) in texts; items without any word never match.
+
+    Items too short for an error match whole words only, so that "art" is not found in "party".
+    """
 
     def __init__(self, items: list[tuple[int, str | None]], rate: float = ERROR_RATE):
         self.items = [(key, item, int(len(item) * rate)) for key, text in items if (item := normalise(text))]
@@ -77,6 +86,8 @@ class ItemFinder:
                 if found.get(number) == 0 or (number, start) in tried:
                     continue
                 tried.add((number, start))
+                if not budget and cuts_word(text, start, last + 1):
+                    continue
                 low = max(0, start - budget)
                 passage = text[low:start + len(item) + budget]
                 edits = 0 if item in passage else edit_distance_within(item, passage)
@@ -114,10 +125,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", item_key:
 def drop_leaks(docs: DataFrame, items: DataFrame, item_key: str = "item_id", text: str = "text",
                rate: float = ERROR_RATE) -> DataFrame:
     """``docs`` without the documents that hold a test item; all columns stay as they are."""
-    columns = docs.columns
+    columns, found = docs.columns, spare_name(docs, "_leaks")
     for block in _blocks(items, item_key, text):
-        docs = append_columns(docs, text, "_leaks array<struct<item bigint, edits int>>",
-                              _search(block, rate)).where(F.size("_leaks") == 0).select(*columns)
+        docs = append_columns(docs, text, f"{found} array<struct<item bigint, edits int>>",
+                              _search(block, rate)).where(F.size(found) == 0).select(*columns)
     return docs
 
 

@@ -12,10 +12,12 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import cache
 from hashlib import sha256
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -104,7 +106,8 @@ def looks_shuffled(token: str, alphabet: str) -> bool:
     if not spread:
         return False
     serial = sum((a - mean) * (b - mean) for a, b in zip(codes, codes[1:])) / spread
-    high = [c > sorted(codes)[n // 2] for c in codes]
+    median = sorted(codes)[n // 2]
+    high = [c > median for c in codes]
     above, under = sum(high), n - sum(high)
     if not above:
         return False
@@ -147,9 +150,10 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
     found = [(m.start(), place, m.end(), kind) for place, (kind, (form, group, least)) in enumerate(FORMS.items())
              if possible[kind] for m in form.finditer(text) if len(m[group]) >= least]
     if b"x" * 20 in raw.translate(TOKEN_MARKS):
-        known = [(start, end) for start, _, end, _ in found]
+        known = sorted((start, end) for start, _, end, _ in found)
+        starts, reach = [start for start, _ in known], [0, *accumulate((end for _, end in known), max)]
         found += [(start, len(FORMS), end, "random") for start, end in random_strings(text)
-                  if all(end <= a or b <= start for a, b in known)]
+                  if reach[bisect_left(starts, end)] <= start]
     return [(start, end, kind) for start, _, end, kind in sorted(found)]
 
 
