@@ -13,6 +13,12 @@ from pyspark.sql import functions as F
 # information separators U+001C-U+001F. Derived from the rule, not listed by hand.
 WHITESPACE = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
 
+
+def duck_whitespace() -> str:
+    """WHITESPACE as a DuckDB expression, for reference SQL."""
+    return " || ".join(f"chr({ord(c)})" for c in WHITESPACE)
+
+
 # Cell texts that the loaders read as NULL (compared case-insensitively).
 NULL_TOKENS = ("null", "none", "n/a", "nan")
 

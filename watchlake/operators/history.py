@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from watchlake.functions.text import duck_whitespace, ustrip
 from watchlake.sources.statements import has_entity_id
 
 # Statement ids are compared in blocks, so that an entity with very many statements is spread over tasks.
@@ -13,15 +14,16 @@ BLOCK_IDS = 100_000
 UNCOMPARED = "last_updated"
 
 
-def _join_periods(periods: DataFrame, *by: str) -> DataFrame:
-    """Join periods that overlap or share an instant, within each group of ``by``."""
+def join_periods(periods: DataFrame, *by: str, **totals: Column) -> DataFrame:
+    """Join periods that overlap or share an instant, within each group of ``by``; ``totals`` are
+    aggregates over the periods that become one."""
     order = Window.partitionBy(*by).orderBy("first_seen", "last_seen", "stmt_id")
     reached = F.max("last_seen").over(order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(F.col("first_seen") > reached, F.lit(True)).cast("bigint")
     number = F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0))
     return periods.withColumn("opens", opens).withColumn("range", number).groupBy(*by, "range").agg(
         F.min("stmt_id").alias("stmt_id"), F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"), F.sum("statements").alias("statements")).drop("range")
+        F.max("last_seen").alias("last_seen"), *[total.alias(name) for name, total in totals.items()]).drop("range")
 
 
 def _late(statements: DataFrame) -> DataFrame:
@@ -49,14 +51,47 @@ def statement_history(statements: DataFrame) -> DataFrame:
            .select("entity_id", "stmt_id", "first_seen", "last_seen").dropDuplicates(["stmt_id"])
            .withColumn("statements", F.lit(1).cast("bigint")))
     forward = own.where("last_seen >= first_seen")
-    daily = _join_periods(forward.withColumn("day", F.to_date("first_seen")), "entity_id", "day").drop("day")
-    kinds = {"range": _join_periods(daily, "entity_id"), "reversed": own.where("last_seen < first_seen"),
+    count = F.sum("statements")
+    daily = join_periods(forward.withColumn("day", F.to_date("first_seen")), "entity_id", "day", statements=count)
+    kinds = {"range": join_periods(daily, "entity_id", statements=count), "reversed": own.where("last_seen < first_seen"),
              "late": _late(forward)}
     frames = [df.select("entity_id", F.lit(kind).alias("kind"), "stmt_id", "first_seen", "last_seen", "statements")
               for kind, df in kinds.items()]
     return frames[0].unionByName(frames[1]).unionByName(frames[2])
 
 
+def listing_trends(statements: DataFrame, prop: str = "program") -> DataFrame:
+    """(value, month, listed, added, removed): entities listed under each value of ``prop``, by month.
+
+    An entity is listed in every month that one of its statements with the value touches, from first_seen
+    to last_seen. Months run without a gap over all statements that count, for each value. Statements
+    without an entity, a value or a time, or with reversed times, do not count.
+
+    Only the ends of unbroken rows of months are counted and then summed up over time, so the work does
+    not grow with the months that a listing lasts.
+    """
+    number = lambda time: F.year(time) * 12 + F.month(time) - 1
+    counted = statements.where(has_entity_id(statements) & (F.col("prop") == prop)).select(
+        ustrip(F.col("value")).alias("value"), "entity_id", number("first_seen").alias("low"), number("last_seen").alias("high"),
+        (F.col("last_seen") >= F.col("first_seen")).alias("forward")).where("value <> '' AND forward")
+    # An entity's distinct spans are few, however many statements it has.
+    spans = counted.select("value", "entity_id", "low", "high").distinct()
+    order = Window.partitionBy("value", "entity_id").orderBy("low", "high")
+    reached = F.max("high").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col("low") > reached + 1, F.lit(True)).cast("int")
+    spans = spans.withColumn("opens", opens).withColumn("run", F.sum("opens").over(order)).groupBy("value", "entity_id", "run").agg(
+        F.min("low").alias("low"), F.max("high").alias("high"))
+    change = lambda month, added: F.struct(F.expr(month).alias("number"), F.lit(added).alias("added"), F.lit(1 - added).alias("removed"))
+    changes = spans.select("value", F.inline(F.array(change("low", 1), change("high + 1", 0)))).groupBy("value", "number").agg(
+        F.sum("added").alias("added"), F.sum("removed").alias("removed"))
+    ends = counted.agg(F.min("low").alias("first"), F.max("high").alias("last")).where("first IS NOT NULL")
+    grid = counted.select("value").distinct().join(F.broadcast(ends)).select("value", F.explode(F.sequence("first", "last")).alias("number"))
+    total = F.sum(F.col("added") - F.col("removed")).over(Window.partitionBy("value").orderBy("number"))
+    months = grid.join(changes, ["value", "number"], "left").fillna(0, ["added", "removed"]).withColumn("listed", total)
+    return months.select("value", F.make_date(F.floor(F.col("number") / 12).cast("int"), F.col("number") % 12 + 1, F.lit(1)).alias("month"),
+                         "listed", "added", "removed")
+
+
 def snapshot_pairs(headers: DataFrame) -> DataFrame:
     """(category, old_date, new_date) of successive snapshots, from (category, folder, columns) of their files.
 
@@ -125,3 +160,25 @@ FROM numbered GROUP BY entity_id, part
 UNION ALL SELECT entity_id, 'reversed', stmt_id, first_seen, last_seen, 1 FROM own WHERE last_seen < first_seen
 UNION ALL SELECT entity_id, 'late', stmt_id, first_seen, last_seen, 1 FROM forward WHERE first_seen < known
 """
+
+# DuckDB statement of listing_trends over a feed registered as statements.
+LISTING_TRENDS_SQL = f"""
+WITH counted AS (
+  SELECT trim(value, {duck_whitespace()}) AS value, entity_id, date_trunc('month', first_seen)::DATE AS low,
+         date_trunc('month', last_seen)::DATE AS high
+  FROM statements WHERE prop = 'program' AND entity_id <> '' AND last_seen >= first_seen AND trim(value, {duck_whitespace()}) <> ''
+), months AS (
+  SELECT unnest(generate_series((SELECT min(low) FROM counted), (SELECT max(high) FROM counted), INTERVAL 1 MONTH))::DATE AS month
+), listed AS (
+  SELECT DISTINCT value, entity_id, month FROM counted JOIN months ON month BETWEEN low AND high
+), changes AS (
+  SELECT value, month, 1 AS listed, NOT EXISTS (FROM listed b WHERE b.value = a.value AND b.entity_id = a.entity_id
+         AND b.month = a.month - INTERVAL 1 MONTH) AS added, false AS removed FROM listed a
+  UNION ALL
+  SELECT value, (month + INTERVAL 1 MONTH)::DATE, 0, false, true FROM listed a WHERE NOT EXISTS (
+         FROM listed b WHERE b.value = a.value AND b.entity_id = a.entity_id AND b.month = a.month + INTERVAL 1 MONTH)
+)
+SELECT value, month, coalesce(sum(listed), 0)::BIGINT AS listed, count(*) FILTER (WHERE added) AS added,
+       count(*) FILTER (WHERE removed) AS removed
+FROM (SELECT DISTINCT value FROM counted) CROSS JOIN months LEFT JOIN changes USING (value, month) GROUP BY ALL
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from watchlake.functions.components import connected_components
 from watchlake.functions.text import ustrip
+from watchlake.operators.consolidate import SET_FIELDS, VALUE_SEPARATOR, distinct_entity_values, map_properties
 from watchlake.session import stage
 from watchlake.sources.statements import has_entity_id
 
@@ -67,3 +68,32 @@ def resolve_entities(statements: DataFrame) -> DataFrame:
         "entity_id", F.coalesce("component", "entity_id").alias("group_id"))
     return found.join(found.groupBy("group_id").agg(F.count("*").alias("members")), "group_id").select(
         "entity_id", "group_id", "members")
+
+
+def merged_watchlist(statements: DataFrame) -> DataFrame:
+    """One record per group of ``resolve_entities``, with what every list says about it.
+
+    ``name`` and ``entity_type`` are those of the entity that names the group, as consolidated; the
+    other fields hold the distinct values of all its entities, and ``alias`` also their other names.
+    ``datasets`` lists the datasets of all their statements.
+    """
+    groups = stage(resolve_entities(statements).select("entity_id", "group_id"), "entity-groups")
+    values = stage(distinct_entity_values(map_properties(statements)), "entity-values")
+    is_name = F.when((F.col("field") == "name") & F.col("value").isNotNull(), F.col("first_stmt"))
+    entities = values.groupBy("entity_id").agg(F.min_by("value", is_name).alias("name"),
+                                               F.min_by("first_schema", "first_stmt").alias("entity_type"))
+    entities = stage(entities.join(groups, "entity_id"), "named-entities")
+    heads = entities.where("entity_id = group_id").select("group_id", "name", F.coalesce("entity_type", F.lit("")).alias("entity_type"))
+
+    other = entities.select("group_id", F.lit("alias").alias("field"), F.col("name").alias("value")).join(
+        heads.select("group_id", F.col("name").alias("head")), "group_id").where("value <> head").drop("head")
+    told = values.where(F.col("value").isNotNull() & F.col("field").isin(*SET_FIELDS)).join(groups, "entity_id").select(
+        "group_id", "field", "value").unionByName(other)
+    # By field first, so that a group with very many values is spread over tasks.
+    fields = told.groupBy("group_id", "field").agg(F.array_join(F.array_sort(F.collect_set("value")), VALUE_SEPARATOR).alias("joined"))
+    fields = fields.groupBy("group_id").agg(*[F.max(F.when(F.col("field") == f, F.col("joined"))).alias(f) for f in SET_FIELDS])
+    sources = statements.select("entity_id", "dataset").distinct().join(groups, "entity_id").groupBy("group_id").agg(
+        F.array_sort(F.collect_set("dataset")).alias("datasets"))
+    members = groups.groupBy("group_id").agg(F.array_sort(F.collect_list("entity_id")).alias("entity_ids"))
+    return members.join(sources, "group_id").join(heads, "group_id").join(fields, "group_id", "left").select(
+        "group_id", "entity_ids", "datasets", "name", "entity_type", *[F.coalesce(f, F.lit("")).alias(f) for f in SET_FIELDS])

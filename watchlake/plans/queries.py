@@ -19,6 +19,7 @@ from watchlake.operators import history as _hist
 from watchlake.operators import inference as _inf
 from watchlake.operators import loading as _ld
 from watchlake.operators import resolution as _res
+from watchlake.operators import screening as _scr
 from watchlake.plans import extract as _ext
 from watchlake.plans import loads as _loads
 from watchlake.plans import reports as _rep
@@ -58,6 +59,26 @@ def resolve_entities(spark: SparkSession, folder: str) -> DataFrame:
     return _res.resolve_entities(read_table(spark, folder, "statements"))
 
 
+def merged_watchlist(spark: SparkSession, folder: str) -> DataFrame:
+    """One record for each person or organisation, with what all lists say about it."""
+    return _res.merged_watchlist(read_table(spark, folder, "statements"))
+
+
+def listing_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Entities listed, added and removed per sanction program and month."""
+    return _hist.listing_trends(read_table(spark, folder, "statements"))
+
+
+def screen_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed entities whose names match those of the stored entities, which stand for a party list."""
+    return _scr.screen_names(_target(spark, folder), read_table(spark, folder, "statements"))
+
+
+def screen_history(spark: SparkSession, folder: str) -> DataFrame:
+    """When the matches of each stored entity were listed, before, while or after it was stored."""
+    return _scr.screen_history(_target(spark, folder), read_table(spark, folder, "statements"))
+
+
 # ---- catalog -------------------------------------------------------------------------
 
 
