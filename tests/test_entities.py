@@ -75,6 +75,29 @@ def test_flatten_properties_matches_python(spark, data_root, which):
     assert not bad, [(got[k], want[k]) for k in bad[:2]]
 
 
+def test_json_values_keep_their_spelling(spark):
+    mark = "\ue000"  # also used internally
+    text = ('{"id": 05.0, "properties": {}}', '{"id": 5.0, "properties": {"a": 1e5, "b": 12.50, "c": [1.0, null, " y ", "[1.0]"], "d": "[\\"x\\"]", '
+            f'"e": {{"k": 1.50, "l": "m 1.0"}}, "f": true, "g": "", "h": "{mark}12{mark}", "i": null, "2.0 j": " 3.0 "}}}}',
+            '{"id": "x", "properties": "{\\"q\\":1}"}')
+    lines = spark.createDataFrame([(i, "d", "u", line) for i, line in enumerate(text)], "line_id bigint, dataset string, url string, line string")
+    got = {r["line_id"]: r for r in E.jsonl_scan(lines).collect()}
+    assert got.keys() == {1, 2} and got[1]["id"] == "5.0" and got[2]["properties"] == {}
+    assert got[1]["properties"] == {"a": "1e5", "b": "12.50", "c": '[1.0,null," y ","[1.0]"]', "d": '["x"]', "e": '{"k":1.50,"l":"m 1.0"}', "f": "true",
+                                    "g": "", "h": f"{mark}12{mark}", "i": None, "2.0 j": " 3.0 "}
+    flat = {r["field"]: r["value"] for r in E.flatten_properties(lines).where("line_id = 1").collect()}
+    assert flat == {"entity_id": "5.0", "entity_type": "", "a": "1e5", "b": "12.50", "c": "1.0; y; [1.0]", "d": '["x"]', "e": '{"k":1.50,"l":"m 1.0"}',
+                    "f": "true", "h": f"{mark}12{mark}", "2_0_j": "3.0"}
+
+
+def test_long_json_texts_are_read(spark):
+    items = [f"\\u00e9 {i}" for i in range(60_000)]
+    lines = spark.createDataFrame([(1, "d", "u", '{"id": "x", "properties": {"a": "%s", "b": [%s]}}' % (" ".join(items), ",".join(map(str, range(60_000)))))],
+                                  "line_id bigint, dataset string, url string, line string")
+    flat = {r["field"]: r["value"] for r in E.flatten_properties(lines).collect()}
+    assert flat["a"] == " ".join(f"é {i}" for i in range(60_000)) and flat["b"] == "; ".join(map(str, range(60_000)))
+
+
 def _py_delimiter(header_line):
     bare = re.sub(r'"[^"]*(?:""[^"]*)*"', "", header_line)
     counts = [bare.count(d) for d in (",", ";", "|", "\t")]

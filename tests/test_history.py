@@ -16,6 +16,13 @@ def test_statement_history_matches_sql(spark, sf001, odd):
         assert_same_bag(got, duck_rows(history.STATEMENT_HISTORY_SQL, folder, ["statements"]))
 
 
+def test_listing_trends_match_sql(spark, sf0001, odd):
+    for folder in (sf0001, odd):
+        got = history.listing_trends(read_table(spark, folder, "statements")).collect()
+        assert got
+        assert_same_bag(got, duck_rows(history.LISTING_TRENDS_SQL, folder, ["statements"]))
+
+
 def test_changes_between_snapshots(spark):
     # Made-up entities; "b" is listed twice on the first date, and the second date has no entity_id column.
     columns = ["entity_id", "name", "country", "last_updated"]

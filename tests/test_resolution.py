@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import itertools
+from collections import defaultdict
 
 from pyspark.sql import functions as F
 
 from watchlake.operators import resolution
+from watchlake.operators.consolidate import SET_FIELDS, consolidate_statements, map_properties
 from watchlake.sources.tables import read_table
 
 
@@ -49,3 +51,32 @@ def test_groups_match_brute_force(spark, odd):
             low, high = sorted((group[a], group[b]))
             group = {e: low if g == high else g for e, g in group.items()}
     assert {r["entity_id"]: r["group_id"] for r in resolution.resolve_entities(statements).collect()} == group
+
+
+def test_merged_watchlist_keeps_what_every_list_says(spark, odd):
+    statements = read_table(spark, odd, "statements")
+    # Some entries are listed again elsewhere, under another id and name.
+    again = statements.where("crc32(entity_id) % 3 = 0").withColumns({
+        "entity_id": F.concat(F.lit("again-"), "entity_id"), "dataset": F.lit("other"),
+        "prop": F.expr("if(prop = 'name', 'alias', if(prop = 'alias', 'name', prop))")})
+    statements = statements.unionByName(again)
+    entities = {r["entity_id"]: r for r in consolidate_statements(statements).collect()}
+    values, datasets = defaultdict(set), defaultdict(set)
+    for r in map_properties(statements).collect():
+        if r["value"] and r["field"] in SET_FIELDS:
+            values[r["entity_id"], r["field"]].add(r["value"])
+    for r in statements.select("entity_id", "dataset").distinct().collect():
+        datasets[r["entity_id"]].add(r["dataset"])
+    members = defaultdict(list)
+    for r in resolution.resolve_entities(statements).collect():
+        members[r["group_id"]].append(r["entity_id"])
+    got = resolution.merged_watchlist(statements).collect()
+    assert {r["group_id"]: r["entity_ids"] for r in got} == {group: sorted(ids) for group, ids in members.items()}
+    assert any(len(r["entity_ids"]) > 1 for r in got)
+    for r in got:
+        own, ids = entities[r["group_id"]], r["entity_ids"]
+        assert (r["name"], r["entity_type"], r["datasets"]) == (own["name"], own["entity_type"], sorted(set().union(*(datasets[i] for i in ids))))
+        for field in SET_FIELDS:
+            held = set().union(*(values[i, field] for i in ids))
+            held |= {entities[i]["name"] for i in ids} - {own["name"]} if field == "alias" else set()
+            assert r[field] == "; ".join(sorted(held)) and (len(ids) > 1 or r[field] == own[field])

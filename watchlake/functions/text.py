@@ -56,15 +56,19 @@ ENTITY_ID_SLUGS = ("id", "uid", "uuid", "identifier", "entityid", "recordid", "p
 ENTITY_ID_PREFIXES = ("entity", "record", "person", "individual", "subject", "target")
 
 
-def entity_column(header: Column) -> Column:
+def entity_column(header: Column, aliases: dict[str, str] | None = None) -> Column:
     """Entity-table column name for a feed header; id spellings fold into entity_id.
 
+    ``aliases`` adds spellings, by their slugs, and the columns they name; they go first.
+
     Empty headers and headers whose slug is empty give NULL (the column is dropped).
     """
     s = slug(header)
     id_pattern = "^(" + "|".join(ENTITY_ID_PREFIXES) + ")_id$"
     named = (F.when(s.isin(*ENTITY_ID_SLUGS) | s.rlike(id_pattern), F.lit("entity_id"))
              .otherwise(s))
+    for spelling, column in (aliases or {}).items():
+        named = F.when(s == spelling, F.lit(column)).otherwise(named)
     return F.when(header.isNotNull() & (header != "") & (s != ""), named)
 
 

@@ -26,7 +26,12 @@ DEFAULT_SOURCE_LABEL = "lists"
 
 ENTRY = "struct<field:string,value:string>"
 
-_JSONL_SCHEMA = "array<struct<id:string,schema:string,properties:string>>"
+# Marks the values of a JSON text before Spark parses it: a string gets it at its end, and a number
+# becomes a string that starts with it. So both keep their spelling and can be told from lists and
+# objects. A text that holds the mark itself is still read back as it was.
+_MARK = "\ue000"
+_VALUES = r'"((?:[^"\\]|\\.)*+)"|(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)'
+_JSONL_SCHEMA = "array<struct<" + ",".join(f"`{name}{_MARK}`:string" for name in ("id", "schema", "properties")) + ">>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -115,14 +120,14 @@ def normalize_columns(files: DataFrame) -> DataFrame:
                         entity_column(F.col("header")).alias("column"))
 
 
-def flat_records(files: DataFrame, index: DataFrame,
-                 source_label: str = DEFAULT_SOURCE_LABEL) -> DataFrame:
+def flat_records(files: DataFrame, index: DataFrame, source_label: str = DEFAULT_SOURCE_LABEL,
+                 aliases: dict[str, str] | None = None) -> DataFrame:
     """One sparse record per data record of every flat-feed file.
 
     Entity column names are derived once per file from its header; each record then
     only pairs those names with its trimmed cells.
     """
-    parsed = feed_records(files, {"fields": lambda h: F.transform(h, entity_column)})
+    parsed = feed_records(files, {"fields": lambda h: F.transform(h, lambda cell: entity_column(cell, aliases))})
     data = csvtext.data_records(parsed).join(files.select("file_id", "dataset", "url"), "file_id")
     recs = _with_provenance(data, index, source_label)
     pairs = F.filter(
@@ -156,34 +161,44 @@ def _parsed_lines(lines: DataFrame) -> DataFrame:
     Read as the only item of a list, a line with anything after its object is invalid.
     Properties that are not an object count as none.
     """
-    items = F.from_json(F.concat(F.lit("["), F.col("line"), F.lit("]")), _JSONL_SCHEMA, _STRICT_JSON)
+    marked = F.regexp_replace("line", _VALUES, f'"$1{_MARK}$2"')
+    items = F.from_json(F.concat(F.lit("["), marked, F.lit("]")), _JSONL_SCHEMA, _STRICT_JSON)
     out = lines.select("line_id", "dataset", "url", "line", items.alias("items"))
     out = out.where(ustrip(F.col("line")).startswith("{") & (F.size("items") == 1) & F.get("items", F.lit(0)).isNotNull())
     item = F.get("items", F.lit(0))
-    properties = F.from_json(item["properties"], "map<string,string>", _STRICT_JSON)
+    given = item[f"properties{_MARK}"]
+    properties = F.when(given.endswith("}"), F.from_json(given, "map<string,string>", _STRICT_JSON))
     return out.select("line_id", "dataset", "url", "line",
-                      F.struct(item["id"].alias("id"), item["schema"].alias("schema"),
+                      F.struct(as_written(item[f"id{_MARK}"]).alias("id"), as_written(item[f"schema{_MARK}"]).alias("schema"),
                                properties.alias("properties")).alias("j"))
 
 
+def as_written(value: Column) -> Column:
+    """A marked JSON value as text: a string's content, a number as it is spelled, else compact JSON."""
+    inner = F.regexp_replace(F.regexp_replace(value, f'"{_MARK}([-0-9][^"{_MARK}]*)"', "$1"), f'{_MARK}"', '"')
+    return (F.when(value.endswith(_MARK), F.substring(value, F.lit(1), F.length(value) - 1))
+            .when(value.startswith(_MARK), F.substring(value, 2, 2 ** 31 - 1)).otherwise(inner))
+
+
 def jsonl_scan(lines: DataFrame) -> DataFrame:
     """Nested-feed lines that hold one JSON object: id, schema and the property map."""
+    properties = F.map_from_entries(F.transform(F.map_entries("j.properties"), lambda kv: F.struct(
+        as_written(kv["key"]), as_written(kv["value"]))))
     return _parsed_lines(lines).select(
         "line_id", "dataset", F.col("j.id").alias("id"), F.col("j.schema").alias("schema"),
-        F.coalesce(F.col("j.properties"), F.create_map().cast("map<string,string>")).alias("properties"))
+        F.coalesce(properties, F.create_map().cast("map<string,string>")).alias("properties"))
 
 
 def property_text(value: Column) -> Column:
-    """Text of one property value, NULL when it adds nothing.
+    """Text of one marked property value, NULL when it adds nothing.
 
     Lists give their trimmed non-empty items joined with '; ' (order and repeats
     kept); strings are trimmed; numbers, booleans and objects keep their JSON text.
     """
     items = F.from_json(value, "array<string>")
-    is_list = value.startswith("[") & items.isNotNull()
-    joined = F.array_join(F.filter(F.transform(items, ustrip),
+    joined = F.array_join(F.filter(F.transform(items, lambda item: ustrip(as_written(item))),
                                    lambda x: x.isNotNull() & (x != "")), "; ")
-    text = F.when(is_list, joined).otherwise(ustrip(value))
+    text = F.when(value.endswith("]"), joined).otherwise(ustrip(as_written(value)))
     return F.when(text != "", text)
 
 
@@ -193,7 +208,7 @@ def nested_entries(parsed: Column) -> Column:
                    _entry(F.lit("entity_type"), F.coalesce(parsed["schema"], F.lit(""))))
     props = F.coalesce(parsed["properties"], F.create_map().cast("map<string,string>"))
     prop_entries = F.filter(
-        F.transform(F.map_entries(props), lambda kv: _entry(entity_column(kv["key"]),
+        F.transform(F.map_entries(props), lambda kv: _entry(entity_column(as_written(kv["key"])),
                                                             property_text(kv["value"]))),
         lambda e: e["field"].isNotNull() & e["value"].isNotNull())
     return F.concat(base, prop_entries)
@@ -231,9 +246,9 @@ def has_name(entries: Column) -> Column:
     return name.isNotNull() & (ustrip(name) != "")
 
 
-def all_records(files: DataFrame, lines: DataFrame, index: DataFrame,
-                source_label: str = DEFAULT_SOURCE_LABEL) -> DataFrame:
-    return flat_records(files, index, source_label).unionByName(
+def all_records(files: DataFrame, lines: DataFrame, index: DataFrame, source_label: str = DEFAULT_SOURCE_LABEL,
+                aliases: dict[str, str] | None = None) -> DataFrame:
+    return flat_records(files, index, source_label, aliases).unionByName(
         nested_records(lines, index, source_label))
 
 
@@ -281,13 +296,13 @@ def chosen_feeds(landed: DataFrame, index: DataFrame, feed_format: str) -> DataF
     return landed.join(chosen.select(F.col("name").alias("dataset"), "url"), ["dataset", "url"], "left_semi")
 
 
-def union_records(files: DataFrame, lines: DataFrame, index: DataFrame,
-                  source_label: str = DEFAULT_SOURCE_LABEL) -> DataFrame:
+def union_records(files: DataFrame, lines: DataFrame, index: DataFrame, source_label: str = DEFAULT_SOURCE_LABEL,
+                  aliases: dict[str, str] | None = None) -> DataFrame:
     """Named records of every dataset's chosen feed, with their catalog position.
 
     Other feeds are left out before they are decompressed and parsed.
     """
-    records = all_records(chosen_feeds(files, index, "csv"), chosen_feeds(lines, index, "json"), index, source_label)
+    records = all_records(chosen_feeds(files, index, "csv"), chosen_feeds(lines, index, "json"), index, source_label, aliases)
     return chosen_records(records, index)
 
 

@@ -123,6 +123,15 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return rows.join(last, ["table_name", "file_id", "number"], "left_semi").drop("number")
 
 
+def write_quarantine(plan: LoadPlan, root: str, run_id: str) -> None:
+    """Write the records that a load sets aside; they count once a version names its ``run_id``."""
+    reason = F.when(F.size("bad_columns") > 0, F.lit("values do not fit their column types")).otherwise(
+        F.lit(f"file has more than {plan.budget} rejected records"))
+    plan.planned.where("outcome = 'rejected'").select(
+        "table_name", "file_id", "record_no", F.col("bad_columns").alias("columns"), F.col("bad_values").alias("values"),
+        reason.alias("reason"), F.lit(run_id).alias("run_id")).write.mode("append").parquet(quarantine_path(root))
+
+
 def _file_status(manifest: DataFrame, heads: DataFrame) -> DataFrame:
     """Per manifest file: has_header, schema_columns and the reason it cannot load."""
     info = manifest.join(heads, "file_id", "left")
@@ -194,7 +203,7 @@ def plan_load(files: DataFrame, manifest: DataFrame, existing: dict[str, DataFra
     return LoadPlan(status, data, planned, counts, over, settled, budget)
 
 
-def _stored_struct(schema: list[tuple[str, str]]) -> StructType:
+def stored_struct(schema: list[tuple[str, str]]) -> StructType:
     columns = ", ".join(f"`{name}` {inf.SPARK_TYPES[type_name]}" for name, type_name in schema)
     return StructType.fromDDL(f"object_key bigint, {columns}, created_at timestamp_ntz, updated_at timestamp_ntz")
 
@@ -214,24 +223,30 @@ def _alike(structs: dict[str, StructType]) -> list[list[str]]:
     return [names for names, _ in groups]
 
 
-def write_rows(plan: LoadPlan, root: str, structs: dict[str, StructType], bases: dict[str, int],
+def file_keys(plan: LoadPlan, bases: dict[str, int]) -> dict[int, int]:
+    """For each file, the number that its records' surrogate keys follow: the keys of a table go on from
+    its ``bases`` by file and record number."""
+    running, keys = dict(bases), {}
+    tables = {row["file_id"]: row["table_name"] for row in plan.status.select("file_id", "table_name").collect()}
+    for count in sorted(plan.counts, key=lambda count: count["file_id"]):
+        table = tables[count["file_id"]]
+        keys[count["file_id"]] = running[table]
+        running[table] += count["rows_read"]
+    return keys
+
+
+def write_rows(plan: LoadPlan, root: str, structs: dict[str, StructType], keys: dict[int, int],
                load_time: dt.datetime) -> dict[str, list[str]]:
     """Write the rows to insert with their audit columns; returns the new folders of each table.
 
-    Surrogate keys follow ``bases`` by file and record number. Tables whose columns agree are written
-    by one job.
+    A surrogate key is the file's number in ``keys`` plus the record number. Tables whose columns agree
+    are written by one job.
     """
     spark, order = plan.records.sparkSession, list(structs)
-    tables = {row["file_id"]: row["table_name"] for row in plan.status.select("file_id", "table_name").collect()}
-    offsets: dict[str, int] = dict(bases)
-    keys = []
-    for count in sorted(plan.counts, key=lambda count: count["file_id"]):
-        table = tables[count["file_id"]]
-        keys.append((count["file_id"], offsets[table], order.index(table)))
-        offsets[table] += count["rows_read"]
-    places = spark.createDataFrame(keys, f"file_id bigint, _base bigint, {PART} int")
+    numbers = spark.createDataFrame(sorted(keys.items()), "file_id bigint, _base bigint")
+    places = spark.createDataFrame([(table, i) for i, table in enumerate(order)], f"table_name string, {PART} int")
     inserted = plan.planned.where("outcome = 'inserted'").select("file_id", "record_no")
-    rows = plan.records.join(inserted, ["file_id", "record_no"]).join(places, "file_id")
+    rows = plan.records.join(inserted, ["file_id", "record_no"]).join(numbers, "file_id").join(places, "table_name")
     parts: dict[str, list[str]] = {table: [] for table in order}
     time = F.lit(load_time).cast("timestamp_ntz")
     for names in _alike(structs):
@@ -283,15 +298,11 @@ def run_load(spark: SparkSession, files: DataFrame, manifest: DataFrame, root: s
         table: ver.read_version(spark, root, version) for table, version in before.items() if version}
     plan = plan_load(files, manifest, existing, mode == "incremental", budget, schemas, types, key, rows, per_column)
 
-    reason = F.when(F.size("bad_columns") > 0, F.lit("values do not fit their column types")).otherwise(
-        F.lit(f"file has more than {budget} rejected records"))
-    plan.planned.where("outcome = 'rejected'").select(
-        "table_name", "file_id", "record_no", F.col("bad_columns").alias("columns"), F.col("bad_values").alias("values"),
-        reason.alias("reason"), F.lit(run_id).alias("run_id")).write.mode("append").parquet(quarantine_path(root))
-    structs = {table: before[table].struct if table in existing else _stored_struct(schema)
+    write_quarantine(plan, root, run_id)
+    structs = {table: before[table].struct if table in existing else stored_struct(schema)
                for table, schema in plan.schemas.items()}
     bases = {table: before[table].next_key - 1 if before[table] else 0 for table in structs}
-    parts = write_rows(plan, root, structs, bases, load_time)
+    parts = write_rows(plan, root, structs, file_keys(plan, bases), load_time)
 
     rows_read, dealt = dict.fromkeys(structs, 0), {table: [] for table in structs}
     read = {count["file_id"]: count["rows_read"] for count in plan.counts}

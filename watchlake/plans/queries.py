@@ -24,7 +24,9 @@ from watchlake.plans import extract as _ext
 from watchlake.plans import loads as _loads
 from watchlake.plans import reports as _rep
 from watchlake.plans import sinks as _sinks
+from watchlake.plans import sync as _sync
 from watchlake.plans import versions as _ver
+from watchlake.plans import workflow as _flow
 from watchlake.session import fresh_dir
 from watchlake.sources import feeds as _feeds
 from watchlake.sources import snapshots as _snap
@@ -427,6 +429,32 @@ def table_sink(spark: SparkSession, folder: str) -> DataFrame:
     return _ver.read_table(spark, root, TARGET_TABLE)
 
 
+def sync_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored table brought in line with the newest sanctions files, with what became of each row."""
+    files = _snapshot_files(spark, folder)
+    root = fresh_dir(spark, "tables-sync")
+    _ver.store_table(_target(spark, folder), root, TARGET_TABLE)
+    return _sync.sync_table(spark, files, _sanctions_manifest(files, latest_only=True), root, TARGET_TABLE,
+                            load_time=LOAD_TIME).rows
+
+
+def restore_table(spark: SparkSession, folder: str, version: int | None = None) -> DataFrame:
+    """The stored table after the loads of all snapshots, a replace load, and a restore.
+
+    ``version`` is the one to restore, by default the last one before the replace load.
+    """
+    files = _snapshot_files(spark, folder)
+    manifest = _sanctions_manifest(files, latest_only=False)
+    root = fresh_dir(spark, "tables-restore")
+    _ver.store_table(_target(spark, folder), root, TARGET_TABLE)
+    for date in sorted(row[0] for row in manifest.select("folder").distinct().collect()):
+        _loads.run_load(spark, files, manifest.where(_F.col("folder") == date), root, load_time=LOAD_TIME)
+    before = _ver.history(spark, root, TARGET_TABLE)[-1]
+    _loads.run_load(spark, files, _sanctions_manifest(files, latest_only=True), root, mode="replace", load_time=LOAD_TIME)
+    _ver.restore_table(spark, root, TARGET_TABLE, before if version is None else version)
+    return _ver.read_table(spark, root, TARGET_TABLE)
+
+
 # ---- whole-snapshot loads ------------------------------------------------------------
 
 def _snapshot_load(spark, folder, latest_only=True, root=None, tables=None):
@@ -567,6 +595,18 @@ def extract_named_datasets(spark: SparkSession, folder: str) -> DataFrame:
                                        _extraction_path(spark, "extract-named")).written
 
 
+# A header spelling of the flat feeds, and columns whose values are digits but not numbers.
+ALIASES = {"schema": "entity_type"}
+TEXT_COLUMNS = {"registrationnumber": "TEXT", "identifiers": "TEXT"}
+
+
+def extract_to_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Every indexed dataset extracted into one typed table, read back in long form."""
+    return _flow.extract_to_table(spark, _files(spark, folder), _lines(spark, folder), _index(spark, folder),
+                                  fresh_dir(spark, "tables-extract"), "watchlist_entities", ALIASES, TEXT_COLUMNS,
+                                  load_time=LOAD_TIME).cells()
+
+
 def _category_records(spark, folder):
     return _ext.category_records(_files(spark, folder), _lines(spark, folder), _index(spark, folder),
                                  read_table(spark, folder, "category_map"))

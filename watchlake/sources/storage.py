@@ -28,6 +28,15 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder another path, at which nothing may be yet."""
+    start, files = _file_system(spark, source)
+    end, _ = _file_system(spark, target)
+    files.mkdirs(end.getParent())
+    if files.exists(end) or not files.rename(start, end):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> bool:
     """Create a file whole or not at all; False, and no change, if it exists already.
 
