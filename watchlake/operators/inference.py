@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchlake.functions.text import MAX_NAME_LENGTH, NULL_TOKENS, table_column, ustrip
+from watchlake.session import stage
 from watchlake.sources.csvtext import data_records
 
 # Column names every typed table reserves for its surrogate key and audit times.
@@ -160,11 +161,12 @@ def value_class(v: Column) -> Column:
 
 
 def class_counts(values: DataFrame, keys=("file_id", "column")) -> DataFrame:
-    """Per key: total and per-class counts of a (keys..., value) frame."""
-    cls = values.select(*keys, F.col("value"), value_class(F.col("value")).alias("cls"))
+    """Per key: total and per-class counts of a (keys..., value) frame; NULLs do not count."""
+    known = F.when(F.col("value").isNotNull(), value_class(F.col("value")))
+    cls = values.select(*keys, F.col("value"), known.alias("cls"))
     c = F.col("cls")
     return cls.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("total"),
+        F.count("value").alias("total"),
         F.count_if(c == "integer").alias("integers"),
         F.count_if((c == "integer") & is_large_integer(F.col("value"))).alias("large"),
         F.count_if(c == "decimal").alias("decimals"),
@@ -179,12 +181,20 @@ COUNT_COLUMNS = ("total", "integers", "large", "decimals", "dates", "booleans",
 
 def value_class_profile(records: DataFrame, rows: int | None = DEFAULT_SAMPLE_ROWS,
                         per_column: int | None = DEFAULT_SAMPLE_PER_COLUMN) -> DataFrame:
-    """Per (file_id, column) of every header: sampled value counts by class (0 when none)."""
-    counts = class_counts(inference_sample(records, rows, per_column))
-    cols = sanitize_columns(records)
-    joined = cols.join(counts, ["file_id", "column"], "left")
-    return joined.select("file_id", "col_no", "column",
-                         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in COUNT_COLUMNS])
+    """Per (file_id, column) of every header: sampled value counts by class (0 when none).
+
+    The header takes part as a record without values, so that files are parsed once and columns
+    without any value are counted too.
+    """
+    value = lambda i: F.when(F.col("record_no") > 0, normalize_value(F.try_element_at(F.col("cells"), i + 1)))
+    wide = records.where(F.col("record_no") <= rows if rows is not None else F.col("record_no").isNotNull())
+    cells = wide.select("file_id", "record_no", F.posexplode(F.arrays_zip(
+        F.col("columns").alias("column"), F.transform("columns", lambda _c, i: value(i)).alias("value"))).alias("pos", "cell"))
+    cells = cells.select("file_id", "record_no", (F.col("pos") + 1).cast("int").alias("col_no"), "cell.*")
+    if per_column is not None:
+        before = F.count("value").over(Window.partitionBy("file_id", "col_no").orderBy("record_no"))
+        cells = cells.withColumn("value", F.when(before <= per_column, F.col("value")))
+    return class_counts(cells, ("file_id", "col_no", "column"))
 
 
 def vote(total: Column, integers: Column, large: Column, decimals: Column, booleans: Column,
@@ -208,22 +218,6 @@ def infer_schema(records: DataFrame, rows: int | None = DEFAULT_SAMPLE_ROWS,
                             F.col("booleans"), F.col("texts")).alias("type"))
 
 
-def infer_schema_wide(records: DataFrame, rows: int | None = DEFAULT_SAMPLE_ROWS,
-                      per_column: int | None = DEFAULT_SAMPLE_PER_COLUMN) -> DataFrame:
-    """infer_schema for records that already carry ``values`` (header rows included)."""
-    counts = class_counts(inference_sample(records, rows, per_column))
-    heads = records.where(F.col("record_no") == 0).select(
-        "file_id", F.posexplode("columns").alias("pos", "column"))
-    prof = heads.join(counts, ["file_id", "column"], "left")
-
-    def n(c):
-        return F.coalesce(F.col(c), F.lit(0))
-
-    return prof.select("file_id", (F.col("pos") + 1).cast("int").alias("ordinal"), "column",
-                       vote(n("total"), n("integers"), n("large"), n("decimals"), n("booleans"),
-                            n("texts")).alias("type"))
-
-
 def infer_schema_full(records: DataFrame) -> DataFrame:
     """Type vote over every value of every record (no head sample)."""
     return infer_schema(records, rows=None, per_column=None)
@@ -232,6 +226,7 @@ def infer_schema_full(records: DataFrame) -> DataFrame:
 # ---- conversion -----------------------------------------------------------------------
 
 def cap_text(v: Column) -> Column:
+    """Texts of more than MAX_TEXT characters end in '...'."""
     return F.when(F.length(v) > MAX_TEXT,
                   F.concat(F.substring(v, 1, MAX_TEXT - 3), F.lit("..."))).otherwise(v)
 
@@ -273,7 +268,10 @@ def cast_long(values: DataFrame, type_col: str = "type") -> DataFrame:
 
 def cast_to_schema(records: DataFrame, schema: DataFrame | None = None) -> DataFrame:
     """Every cell converted to its file column's inferred type, with a bad flag."""
-    schema = infer_schema(records) if schema is None else schema
+    if schema is None:
+        # Parsed records are used twice, so they are written down.
+        records = stage(records.select("file_id", "record_no", "columns", "cells"), "parsed-records")
+        schema = infer_schema(records)
     cells = normalize_nulls(records).join(schema.select("file_id", "column", "type"),
                                           ["file_id", "column"])
     out = cast_long(cells)

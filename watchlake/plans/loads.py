@@ -265,6 +265,22 @@ def write_rows(plan: LoadPlan, root: str, structs: dict[str, StructType], keys:
     return parts
 
 
+def not_loaded(spark: SparkSession, files: DataFrame, manifest: DataFrame, root: str,
+               resume: bool = True) -> tuple[DataFrame, dict[str, ver.Version | None]]:
+    """The manifest, with the files' modification times, and the newest versions of its tables. With
+    ``resume``, files that the tables' rows already come from are left out."""
+    changed = F.col("modified").cast("string") if "modified" in files.columns else F.lit(None).cast("string")
+    manifest = manifest.drop("modified").join(files.select("file_id", changed.alias("modified")), "file_id", "left")
+    names = [row[0] for row in manifest.where("table_name IS NOT NULL").select("table_name").distinct().collect()]
+    versions = {table: ver.get_version(spark, root, table) for table in names}
+    if resume:
+        done = ver.loaded_files(spark, root, [version for version in versions.values() if version])
+        same = [F.col(f"m.{c}").eqNullSafe(F.col(f"d.{c}")) for c in ("table_name", "path", "modified")]
+        same.append(F.col("m.file_id") == F.col("d.file_id"))
+        manifest = manifest.alias("m").join(done.alias("d"), same, "left_anti")
+    return manifest, versions
+
+
 def run_load(spark: SparkSession, files: DataFrame, manifest: DataFrame, root: str,
              mode: str = "incremental", budget: int = ld.DEFAULT_ERROR_BUDGET,
              load_time: dt.datetime | None = None, resume: bool = True, schemas: dict | None = None,
@@ -285,15 +301,7 @@ def run_load(spark: SparkSession, files: DataFrame, manifest: DataFrame, root: s
         raise ValueError(f"mode must be one of {MODES}")
     load_time = load_time or dt.datetime.now().replace(microsecond=0)
     run_id = uuid.uuid4().hex
-    changed = F.col("modified").cast("string") if "modified" in files.columns else F.lit(None).cast("string")
-    manifest = manifest.drop("modified").join(files.select("file_id", changed.alias("modified")), "file_id", "left")
-    names = [row[0] for row in manifest.where("table_name IS NOT NULL").select("table_name").distinct().collect()]
-    before = {table: ver.get_version(spark, root, table) for table in names}
-    if resume and mode == "incremental":
-        done = ver.loaded_files(spark, root, [version for version in before.values() if version])
-        same = [F.col(f"m.{c}").eqNullSafe(F.col(f"d.{c}")) for c in ("table_name", "path", "modified")]
-        same.append(F.col("m.file_id") == F.col("d.file_id"))
-        manifest = manifest.alias("m").join(done.alias("d"), same, "left_anti")
+    manifest, before = not_loaded(spark, files, manifest, root, resume and mode == "incremental")
     existing = {} if mode == "replace" else {
         table: ver.read_version(spark, root, version) for table, version in before.items() if version}
     plan = plan_load(files, manifest, existing, mode == "incremental", budget, schemas, types, key, rows, per_column)
