@@ -180,10 +180,15 @@ def as_written(value: Column) -> Column:
             .when(value.startswith(_MARK), F.substring(value, 2, 2 ** 31 - 1)).otherwise(inner))
 
 
+def key_text(key: Column) -> Column:
+    """A marked key of a JSON object as it was."""
+    return F.substring(key, F.lit(1), F.length(key) - 1)
+
+
 def jsonl_scan(lines: DataFrame) -> DataFrame:
     """Nested-feed lines that hold one JSON object: id, schema and the property map."""
     properties = F.map_from_entries(F.transform(F.map_entries("j.properties"), lambda kv: F.struct(
-        as_written(kv["key"]), as_written(kv["value"]))))
+        key_text(kv["key"]), as_written(kv["value"]))))
     return _parsed_lines(lines).select(
         "line_id", "dataset", F.col("j.id").alias("id"), F.col("j.schema").alias("schema"),
         F.coalesce(properties, F.create_map().cast("map<string,string>")).alias("properties"))
@@ -208,7 +213,7 @@ def nested_entries(parsed: Column) -> Column:
                    _entry(F.lit("entity_type"), F.coalesce(parsed["schema"], F.lit(""))))
     props = F.coalesce(parsed["properties"], F.create_map().cast("map<string,string>"))
     prop_entries = F.filter(
-        F.transform(F.map_entries(props), lambda kv: _entry(entity_column(as_written(kv["key"])),
+        F.transform(F.map_entries(props), lambda kv: _entry(entity_column(key_text(kv["key"])),
                                                             property_text(kv["value"]))),
         lambda e: e["field"].isNotNull() & e["value"].isNotNull())
     return F.concat(base, prop_entries)
