@@ -32,6 +32,7 @@ from pyspark.sql.types import StructType
 from watchlake.operators import inference as inf
 from watchlake.operators import loading as ld
 from watchlake.plans import versions as ver
+from watchlake.session import stage
 from watchlake.sources import snapshots as snap
 from watchlake.sources.storage import children
 
@@ -106,7 +107,7 @@ def parsed_wide(files: DataFrame, manifest: DataFrame) -> DataFrame:
     records = parse_files(files, manifest)
     vals = F.transform(F.col("columns"), lambda _c, i: inf.normalize_value(
         F.try_element_at(F.col("cells"), i + 1)))
-    return records.select("file_id", "record_no", "columns", vals.alias("values")).checkpoint(eager=True)
+    return stage(records.select("file_id", "record_no", "columns", vals.alias("values")), "parsed-records")
 
 
 def quarantine_path(root: str) -> str:
@@ -252,12 +253,14 @@ def write_rows(plan: LoadPlan, root: str, structs: dict[str, StructType], keys:
     for names in _alike(structs):
         types = {column: type_name for table in names for column, type_name in plan.schemas[table]}
         stored = {field.name: field.dataType for table in names for field in structs[table]}
-        data = [inf.convert(ld.raw_value(F.col("columns"), F.col("values"), column), type_name)[0]
-                .cast(stored[column]).alias(column) for column, type_name in types.items()]
+        # Texts are looked up in a step of their own, as every conversion uses its text several times.
+        texts = [ld.raw_value(F.col("columns"), F.col("values"), column).alias(f"_text{i}") for i, column in enumerate(types)]
+        data = [inf.convert(F.col(f"_text{i}"), type_name)[0].cast(stored[column]).alias(column)
+                for i, (column, type_name) in enumerate(types.items())]
         part = ver.new_part("load")
         own = rows.where(F.col(PART).isin(*[order.index(table) for table in names]))
-        own = own.select(PART, (F.col("_base") + F.col("record_no")).alias("object_key"), *data,
-                         time.alias("created_at"), time.alias("updated_at"))
+        own = own.select(PART, (F.col("_base") + F.col("record_no")).alias("object_key"), *texts).select(
+            PART, "object_key", *data, time.alias("created_at"), time.alias("updated_at"))
         own.hint("rebalance", PART).write.partitionBy(PART).parquet(f"{root.rstrip('/')}/{part}")
         for folder in children(spark, f"{root.rstrip('/')}/{part}"):
             if folder.startswith(f"{PART}="):
