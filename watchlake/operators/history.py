@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchlake.functions.text import duck_whitespace, ustrip
+from watchlake.operators.inference import SYSTEM_COLUMNS
+from watchlake.session import stage
 from watchlake.sources.statements import has_entity_id
 
 # Statement ids are compared in blocks, so that an entity with very many statements is spread over tasks.
@@ -139,6 +141,44 @@ def entity_changes(records: DataFrame, pairs: DataFrame) -> DataFrame:
             .where("old_values <> new_values"))
 
 
+def row_differences(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """(key_value, change, column, value, rows_before, rows_after): what tells two states of a table apart.
+
+    Rows that both states have are set aside, copy for copy; surrogate keys and audit times do not count.
+    Each key with rows left gives one row, with their numbers: 'removed' or 'added' if only one state
+    has any, else 'changed'. A changed key also gives a row 'value' for every value of a column that its
+    rows left have in one state only. Rows without a key are not paired, only removed or added. A column
+    that one state lacks is NULL there, and all values are compared as text.
+    """
+    columns = [c for c in dict.fromkeys([*old.columns, *new.columns]) if c not in SYSTEM_COLUMNS]
+
+    def side(rows: DataFrame, before: int) -> DataFrame:
+        cells = {c: F.col(f"`{c}`").cast("string") if c in rows.columns else F.lit(None).cast("string") for c in columns}
+        return rows.select(cells[key].alias("key_value"), F.array(*cells.values()).alias("cells"),
+                           F.lit(before).alias("before"), F.lit(1 - before).alias("after"))
+
+    more = F.sum("before") - F.sum("after")
+    left = side(old, 1).union(side(new, 0)).groupBy("key_value", "cells").agg(more.alias("more")).where("more <> 0")
+    left = stage(left.select("key_value", "cells", F.greatest("more", F.lit(0)).alias("rows_before"),
+                             F.greatest(-F.col("more"), F.lit(0)).alias("rows_after")), "row-differences")
+    counts = [F.sum(c).alias(c) for c in ("rows_before", "rows_after")]
+    keys = left.groupBy("key_value").agg(*counts)
+    paired = F.col("key_value").isNotNull() & (F.col("rows_before") > 0) & (F.col("rows_after") > 0)
+    none = F.lit(0).cast("bigint")
+    entry = lambda change, before, after: F.struct(
+        F.lit(change).alias("change"), F.lit(None).cast("string").alias("column"), F.lit(None).cast("string").alias("value"),
+        before.alias("rows_before"), after.alias("rows_after"))
+    before, after = F.col("rows_before"), F.col("rows_after")
+    whole = keys.select("key_value", F.inline(F.when(paired, F.array(entry("changed", before, after))).otherwise(
+        F.array(entry("removed", before, none), entry("added", none, after))))).where("rows_before + rows_after > 0")
+    names = F.array(*[F.lit(c) for c in columns])
+    values = left.join(keys.where(paired).select("key_value"), "key_value", "left_semi").select(
+        "key_value", "rows_before", "rows_after", F.posexplode("cells").alias("pos", "value"))
+    values = values.groupBy("key_value", "pos", "value").agg(*counts).where("rows_before = 0 OR rows_after = 0")
+    return whole.union(values.select("key_value", F.lit("value"), F.element_at(names, F.col("pos") + 1), "value",
+                                     "rows_before", "rows_after"))
+
+
 # DuckDB statement of statement_history over a feed registered as statements.
 STATEMENT_HISTORY_SQL = """
 WITH own AS (

@@ -197,7 +197,10 @@ def plan_outcomes(records: DataFrame, stored_keys: DataFrame | None, incremental
     """
     recs = records.withColumn("stored", F.lit(False))
     if incremental and stored_keys is not None:
-        stored = (stored_keys.where(F.col("key_value").isNotNull()).distinct()
+        # Stored keys that do not come in are dropped before anything is shuffled for the join: a load is
+        # usually much smaller than its table.
+        keys = ["table_name", "key_value"]
+        stored = (stored_keys.join(records.select(*keys).distinct(), keys, "left_semi").distinct()
                   .withColumn("stored", F.lit(True)))
         recs = records.join(stored, ["table_name", "key_value"], "left")
         recs = recs.withColumn("stored", F.coalesce(F.col("stored"), F.lit(False)))

@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 from watchlake.functions.text import ustrip
 from watchlake.operators.consolidate import VALUE_SEPARATOR
 from watchlake.operators.history import join_periods
+from watchlake.operators.loading import raw_value
 from watchlake.operators.resolution import NAME_PROPERTIES, plain_name
 from watchlake.session import stage
 from watchlake.sources.statements import has_entity_id
 
 #: Names from this length on are joined by their halves.
 LONG = 100
+#: Columns of published snapshots that hold names; a cell may hold several.
+NAME_COLUMNS = ("name", "alias")
 
 
 def near_keys(name: Column) -> Column:
@@ -100,3 +103,39 @@ def screen_history(parties: DataFrame, statements: DataFrame) -> DataFrame:
                 .when(F.col("created_at").isNotNull(), "during"))
     return own.join(periods, "name").select("object_key", "entity_id", F.col("first_seen").alias("listed_from"),
                                             F.col("last_seen").alias("listed_to"), "names", relation.alias("relation"))
+
+
+def snapshot_names(records: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(category, entity_id, value, before, after) for the names in the last two snapshots of each category.
+
+    ``records``: category, folder, columns, values. ``pairs`` lists successive snapshots (category,
+    old_date, new_date). ``before`` and ``after`` say which of the two has the name.
+    """
+    last = pairs.groupBy("category").agg(F.max_by(F.struct("old_date", "new_date"), "new_date").alias("dates"))
+    cell = lambda name: raw_value(F.col("columns"), F.col("values"), name)
+    texts = F.concat(*[F.coalesce(F.split(cell(name), VALUE_SEPARATOR), F.array().cast("array<string>")) for name in NAME_COLUMNS])
+    named = records.join(F.broadcast(last), "category").where("folder IN (dates.old_date, dates.new_date)").select(
+        "category", cell("entity_id").alias("entity_id"), (F.col("folder") == F.col("dates.new_date")).alias("late"),
+        F.explode(texts).alias("value"))
+    return named.where("entity_id IS NOT NULL").groupBy("category", "entity_id", ustrip(F.col("value")).alias("value")).agg(
+        F.bool_or(~F.col("late")).alias("before"), F.bool_or("late").alias("after"))
+
+
+def screening_delta(parties: DataFrame, names: DataFrame) -> DataFrame:
+    """(object_key, category, entity_id, change, edits, matched_name): matches that a new snapshot brings or ends.
+
+    ``parties``: object_key, name. ``names``: see ``snapshot_names``. A match, as in ``screen_names``, is
+    'new' if none of the entity's earlier names matched the party and 'lost' if none of its present ones
+    does. Only entities whose names differ are compared at all.
+    """
+    own = _party_names(parties)
+    differing = names.where("before <> after").select("category", "entity_id").distinct()
+    listed = names.join(differing, ["category", "entity_id"], "left_semi")
+    listed = stage(listed.withColumn("name", plain_name(F.col("value"))).where("name <> ''"), "changed-names")
+    pairs = near_names(own, listed).withColumnsRenamed({"name": "party_name", "other": "name"})
+    matches = pairs.join(listed, "name").groupBy("party_name", "category", "entity_id").agg(
+        F.bool_or("before").alias("before"), F.bool_or("after").alias("after"), F.min(F.struct("edits", "value")).alias("best"))
+    changed = matches.where("before <> after").withColumnRenamed("party_name", "name")
+    return own.join(changed, "name").select(
+        "object_key", "category", "entity_id", F.when(F.col("after"), "new").otherwise("lost").alias("change"),
+        F.col("best.edits").cast("int").alias("edits"), F.col("best.value").alias("matched_name"))

@@ -438,6 +438,15 @@ def sync_table(spark: SparkSession, folder: str) -> DataFrame:
                             load_time=LOAD_TIME).rows
 
 
+def compare_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """What synchronising the stored table with the newest sanctions files changed in it, by entity."""
+    files = _snapshot_files(spark, folder)
+    root = fresh_dir(spark, "tables-compare")
+    _ver.store_table(_target(spark, folder), root, TARGET_TABLE)
+    _sync.sync_table(spark, files, _sanctions_manifest(files, latest_only=True), root, TARGET_TABLE, load_time=LOAD_TIME)
+    return _ver.compare_versions(spark, root, TARGET_TABLE, 0, 1, "entity_id")
+
+
 def restore_table(spark: SparkSession, folder: str, version: int | None = None) -> DataFrame:
     """The stored table after the loads of all snapshots, a replace load, and a restore.
 
@@ -493,17 +502,29 @@ def load_all_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return _loads.folder_table_summary(result.files)
 
 
-def entity_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """What changed for each entity between successive dated snapshots of each category."""
+def _dated_records(spark, folder):
+    """Records of every dated snapshot with their category and folder, headers included."""
     files = _snapshot_files(spark, folder)
     manifest = _snap.manifest_all(files).where("complete")
     # Copies deeper in a dated folder, such as an archive, are not that date's snapshot.
     output = _F.concat_ws("/", "folder", _F.concat("category", _F.lit(_snap.OUTPUT_SUFFIX)))
     manifest = manifest.where((_F.col("path") == output) | (_snap.parent_dir(_F.col("path")) == output))
-    records = _loads.parsed_wide(files, manifest).join(manifest.select("file_id", "category", "folder"), "file_id")
+    return _loads.parsed_wide(files, manifest).join(manifest.select("file_id", "category", "folder"), "file_id")
+
+
+def entity_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What changed for each entity between successive dated snapshots of each category."""
+    records = _dated_records(spark, folder)
     return _hist.entity_changes(records.where("record_no > 0"), _hist.snapshot_pairs(records.where("record_no = 0")))
 
 
+def screening_delta(spark: SparkSession, folder: str) -> DataFrame:
+    """Matches of the stored entities, which stand for a party list, that each category's newest snapshot brings or ends."""
+    records = _dated_records(spark, folder)
+    names = _scr.snapshot_names(records.where("record_no > 0"), _hist.snapshot_pairs(records.where("record_no = 0")))
+    return _scr.screening_delta(_target(spark, folder), names)
+
+
 # ---- reports over a stored table -----------------------------------------------------
 
 
