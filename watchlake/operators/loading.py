@@ -195,16 +195,15 @@ def plan_outcomes(records: DataFrame, stored_keys: DataFrame | None, incremental
     (file_id, rows_read, inserted, skipped, rejected, over_budget) of the final plan;
     each planning pass is one aggregate whose per-file rows reach the driver.
     """
+    records = stage(records, "fitted-records")
     recs = records.withColumn("stored", F.lit(False))
     if incremental and stored_keys is not None:
-        # Stored keys that do not come in are dropped before anything is shuffled for the join: a load is
-        # usually much smaller than its table.
+        # Of the stored keys only those that come in again are kept, so a load much smaller than its table
+        # reads the table's keys without shuffling them.
         keys = ["table_name", "key_value"]
-        stored = (stored_keys.join(records.select(*keys).distinct(), keys, "left_semi").distinct()
-                  .withColumn("stored", F.lit(True)))
-        recs = records.join(stored, ["table_name", "key_value"], "left")
+        stored = stage(stored_keys.join(records.select(*keys).distinct(), keys, "left_semi").distinct(), "known-keys")
+        recs = records.join(stored.withColumn("stored", F.lit(True)), keys, "left")
         recs = recs.withColumn("stored", F.coalesce(F.col("stored"), F.lit(False)))
-    recs = stage(recs, "keyed-records")
     excluded: set = set()
     while True:
         marked = _with_failed(recs, excluded)
