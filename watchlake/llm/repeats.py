@@ -12,7 +12,9 @@ are groups of equal windows.
 
 Digits are 64-bit hashes. In each pass a block sends every distinct digit once to the task that
 sorts its range and gets back whether others have it too; a passage that a third of all documents
-share therefore costs a task one entry for each block, not for each document.
+share therefore costs a task one entry for each block, not for each document. In the last pass the
+range comes from a second hash of the window. As there are more ranges the more text there is, chance
+matches stay unlikely at any size, and no more bytes are sent.
 """
 
 from __future__ import annotations
@@ -41,12 +43,13 @@ MIN_RANGES = 64
 STEP = 1 << 15
 BASE = 0x9E3779B97F4A7C15
 UNIQUE, FIRST, LATER = 0, 1, 2
-BYTE_VALUES = np.random.default_rng(5).integers(1, 2 ** 64, 256, np.uint64)
+#: One row for each of two independent hashes.
+BYTE_VALUES = np.random.default_rng(5).integers(1, 2 ** 64, (2, 256), np.uint64)
 
 
-def rolling_hashes(data: np.ndarray, length: int) -> np.ndarray:
+def rolling_hashes(data: np.ndarray, length: int, which: int = 0) -> np.ndarray:
     """A hash of the ``length`` bytes from each position on, built from pieces of doubling size."""
-    piece, size, power = BYTE_VALUES[data], 1, BASE
+    piece, size, power = BYTE_VALUES[which][data], 1, BASE
     whole, done = None, 0
     while True:
         if length & size:
@@ -69,6 +72,11 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - rest], values[rest:]) if rest else values
 
 
+def range_of(hashes: np.ndarray, ranges: int) -> np.ndarray:
+    """The range that each hash falls in; ascending hashes have ascending ranges."""
+    return (hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+
+
 def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values in ascending order, and how often each occurs."""
     values = np.sort(values)
@@ -121,8 +129,11 @@ class Block:
         later[first] = False
         return (codes[at] != UNIQUE) | (counts[at] > 1), later | (codes[at] == LATER)
 
-    def windows(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Starts and hashes of the windows that are left after the first pass."""
+    def windows(self, codes: np.ndarray, ranges: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Starts, sort keys and digits of the windows that are left after the first pass.
+
+        The leading bits of a sort key are the window's range, the others come from its digit.
+        """
         keys, counts = self.first_digits()
         at = np.searchsorted(keys, self.digits)
         left = (codes[at] != UNIQUE) | (counts[at] > 1)
@@ -131,21 +142,30 @@ class Block:
         wanted = np.cumsum(change[:-1], dtype=np.int8).astype(bool) & self.inside
         for place in self.long[self.repeated_texts(codes)[1]].tolist():
             wanted[self.starts[place]:self.ends[place]] = False
-        starts, hashes = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+        starts, keys, digits = [np.empty(0, np.int64)], [np.empty(0, np.uint64)], [np.empty(0, np.uint64)]
+        bits = ranges.bit_length()
         for start in range(0, len(self.data) - self.window + 1, STEP):
             at = np.flatnonzero(wanted[start:start + STEP])
             if len(at):
                 low, high = at[0] + start, at[-1] + start
-                found = rolling_hashes(self.data[low:high + self.window], self.window)
+                found, other = (rolling_hashes(self.data[low:high + self.window], self.window, which)[at + start - low]
+                                for which in (0, 1))
                 starts.append(at + start)
-                hashes.append(found[at + start - low])
-        return np.concatenate(starts), np.concatenate(hashes)
+                keys.append(range_of(other, ranges) << np.uint64(64 - bits) | found >> np.uint64(bits))
+                digits.append(found)
+        return np.concatenate(starts), np.concatenate(keys), np.concatenate(digits)
 
-    def covered(self, codes: np.ndarray, more: np.ndarray) -> np.ndarray:
+    def last_digits(self, codes: np.ndarray, ranges: int) -> tuple[np.ndarray, np.ndarray]:
+        """The digits to compare in the last pass, in the order of their sort keys, and their ranges."""
+        _, keys, digits = self.windows(codes, ranges)
+        keys, first = np.unique(keys, return_index=True)
+        return digits[first], keys >> np.uint64(64 - ranges.bit_length())
+
+    def covered(self, codes: np.ndarray, more: np.ndarray, ranges: int) -> np.ndarray:
         """The bytes that repeated windows cover, by the answers to both passes."""
-        starts, hashes = self.windows(codes)
-        order = np.argsort(hashes)
-        _, counts = distinct(hashes)
+        starts, keys, _ = self.windows(codes, ranges)
+        order = np.argsort(keys)
+        _, counts = distinct(keys)
         starts = starts[order[np.repeat((more != UNIQUE) | (counts > 1), counts)]]
         change = np.zeros(len(self.data) + 1, np.int32)
         change[starts] += 1
@@ -204,15 +224,17 @@ def _each_row(df: DataFrame, schema: str, compute: Callable[[dict], pa.RecordBat
     return df.mapInArrow(run, schema)
 
 
-def compare_digits(blocks: DataFrame, ranges: int, digits: Callable[[dict], np.ndarray]) -> DataFrame:
-    """One pass of the sort: (block, answers), with a code for each of a block's ascending digits.
+def compare_digits(blocks: DataFrame, digits: Callable[[dict], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """One pass of the sort: (block, answers), with a code for each of a block's digits.
 
-    The leading bits of a digit name the task that sorts it among those of all other blocks.
+    ``digits`` gives a block's distinct digits and their ascending ranges. A range is sorted by one
+    task, among the digits of all other blocks.
     """
     def send(row: dict) -> pa.RecordBatch:
-        keys = digits(row)
-        cuts = np.searchsorted(keys, np.array([i * 2 ** 64 // ranges for i in range(1, ranges)], np.uint64))
-        parts = [(i, part.tobytes()) for i, part in enumerate(np.split(keys, cuts)) if len(part)]
+        keys, places = digits(row)
+        cuts = np.flatnonzero(np.diff(places)) + 1
+        parts = [(int(place), part.tobytes()) for place, part in
+                 zip(places[np.concatenate([[0], cuts])], np.split(keys, cuts))] if len(keys) else []
         return pa.RecordBatch.from_arrays(
             [pa.array([i for i, _ in parts], pa.int32()), pa.array([row["block"]] * len(parts), pa.int64()),
              pa.array([part for _, part in parts], pa.binary())], names=["range", "block", "digits"])
@@ -247,14 +269,18 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     total = blocks.select(F.sum(F.aggregate("sizes", F.lit(0).cast("bigint"), lambda a, b: a + b))).first()[0] or 0
     ranges = max(MIN_RANGES, total // RANGE_BYTES)
 
-    first = compare_digits(blocks, ranges, lambda row: _unpacked(row, window)[1].first_digits()[0])
+    def first_digits(row: dict) -> tuple[np.ndarray, np.ndarray]:
+        digits, _ = _unpacked(row, window)[1].first_digits()
+        return digits, range_of(digits, ranges)
+
+    first = compare_digits(blocks, first_digits)
     first = stage(first.withColumnRenamed("answers", "first"), "digits")
     known = blocks.join(first, "block", "left")
-    second = compare_digits(known, ranges, lambda row: distinct(_unpacked(row, window)[1].windows(_codes(row["first"]))[1])[0])
+    second = compare_digits(known, lambda row: _unpacked(row, window)[1].last_digits(_codes(row["first"]), ranges))
 
     def kept(row: dict) -> pa.RecordBatch:
         data, block = _unpacked(row, window)
-        covered = block.covered(_codes(row["first"]), _codes(row["answers"]))
+        covered = block.covered(_codes(row["first"]), _codes(row["answers"]), ranges)
         rows = []
         for start, end in zip(block.starts.tolist(), block.ends.tolist()):
             gone = covered[start:end]
