@@ -22,6 +22,7 @@ from watchlake.operators import resolution as _res
 from watchlake.operators import screening as _scr
 from watchlake.plans import extract as _ext
 from watchlake.plans import loads as _loads
+from watchlake.plans import profiles as _prof
 from watchlake.plans import reports as _rep
 from watchlake.plans import sinks as _sinks
 from watchlake.plans import sync as _sync
@@ -297,6 +298,13 @@ def cast_to_schema(spark: SparkSession, folder: str) -> DataFrame:
     return _inf.cast_to_schema(_snapshot_records(spark, folder))
 
 
+def column_type_history(spark: SparkSession, folder: str) -> DataFrame:
+    """How the type of each table column develops from snapshot to snapshot, by all values."""
+    files = _snapshot_files(spark, folder)
+    manifest = _loads.with_load_order(_snap.manifest_all(files).where("complete"), files=files)
+    return _prof.type_history(_prof.profile_files(files, manifest, fresh_dir(spark, "profiles")))
+
+
 # ---- loading -------------------------------------------------------------------------
 
 
