@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import random
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -53,6 +54,43 @@ def test_groups_match_brute_force(spark, odd):
     assert {r["entity_id"]: r["group_id"] for r in resolution.resolve_entities(statements).collect()} == group
 
 
+def test_links_of_large_entities_match_brute_force(spark):
+    # Made-up entities with 1 to 8 of 12 names and of 9 facts; the limit decides which ones count as large.
+    draw = random.Random(5)
+    held = {f"e{i}": (set(draw.choices("abcdefghijkl", k=draw.randint(1, 8))), set(draw.choices("123456789", k=draw.randint(1, 8)))) for i in range(14)}
+    held |= {"copy": held["e3"], "alone": ({"x"}, {"1"}), "nameless": (set(), {"2"})}
+    names = spark.createDataFrame([(e, n) for e, (ns, _) in held.items() for n in ns], "entity_id string, name string")
+    facts = spark.createDataFrame([(e, f) for e, (_, fs) in held.items() for f in fs], "entity_id string, fact string")
+    same = {(a, b) for a, b in itertools.combinations(sorted(held), 2) if held[a][0] & held[b][0] and held[a][1] & held[b][1]}
+
+    def groups(links):
+        group = {e: e for e in held}
+        for a, b in links:
+            low, high = sorted((group[a], group[b]))
+            group = {e: low if g == high else g for e, g in group.items()}
+        return group
+
+    for most in (0, 6, 1000):
+        links = {tuple(sorted(r)) for r in resolution.same_entities(names, facts, most).collect() if r[0] != r[1]}
+        assert links <= same and groups(links) == groups(same)
+
+
+def test_work_for_a_large_entity_does_not_multiply(spark, monkeypatch):
+    # Made-up entries: two lists have the same company with 150 names and 150 numbers, a third has one of each.
+    rows = [(e, p, f"{p} {i}") for e in ("x", "y") for p in ("name", "registrationNumber") for i in range(150)]
+    rows += [("a", "name", "name 7"), ("a", "registrationNumber", "registrationNumber 9"), ("b", "name", "name 7")]
+    staged, stage = [], resolution.stage
+
+    def counted(df, label):
+        staged.append(stage(df, label))
+        return staged[-1]
+
+    monkeypatch.setattr(resolution, "stage", counted)
+    got = resolution.resolve_entities(spark.createDataFrame(rows, "entity_id string, prop string, value string")).collect()
+    assert sorted(tuple(r) for r in got) == [("a", "a", 3), ("b", "b", 1), ("x", "a", 3), ("y", "a", 3)]
+    assert max(df.count() for df in staged) <= len(rows)
+
+
 def test_merged_watchlist_keeps_what_every_list_says(spark, odd):
     statements = read_table(spark, odd, "statements")
     # Some entries are listed again elsewhere, under another id and name.

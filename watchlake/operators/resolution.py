@@ -2,7 +2,8 @@
 
 Two entries are the same when they share a name, compared in plain form, and a fact: a birth or
 incorporation date or a registration number. Names and facts that only one entry has cannot link
-anything and are left out before the two are combined.
+anything and are left out before the two are combined. An entry with very many of both is not
+combined: it is compared with the others' combinations, and with its like in pairs.
 """
 
 from __future__ import annotations
@@ -19,6 +20,9 @@ from watchlake.sources.statements import has_entity_id
 NAME_PROPERTIES = ("name", "alias", "weakAlias", "previousName")
 FACT_PROPERTIES = ("birthDate", "incorporationDate", "registrationNumber")
 
+# An entity with more combinations of a shared name and a shared fact than this is a large one.
+MOST_COMBINATIONS = 1000
+
 
 def plain_name(name: Column) -> Column:
     """A name without accents, case, punctuation and word order; '' if nothing is left.
@@ -44,6 +48,36 @@ def _shared(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.join(several, list(columns), "left_semi")
 
 
+def _pairs(rows: DataFrame, column: str) -> DataFrame:
+    """Pairs a < b of entities with a value of ``column`` in common.
+
+    Values that the same entities have count once, so copies of an entity do not multiply.
+    """
+    sets = rows.groupBy(column).agg(F.array_sort(F.collect_set("entity_id")).alias("ids")).where("size(ids) > 1")
+    return (sets.select("ids").distinct().select(F.explode("ids").alias("a"), "ids")
+            .select("a", F.explode("ids").alias("b")).where("a < b").distinct())
+
+
+def same_entities(names: DataFrame, facts: DataFrame, most: int = MOST_COMBINATIONS) -> DataFrame:
+    """Links (a, b) that join all entities with a name and a fact in common.
+
+    ``names`` has distinct (entity_id, name) rows, ``facts`` distinct (entity_id, fact) rows. Entities
+    with at most ``most`` combinations of the two meet in a combination; the work for the larger ones
+    grows with their names and facts, not with the product.
+    """
+    sizes = names.groupBy("entity_id").agg(F.count("*").alias("names")).join(
+        facts.groupBy("entity_id").agg(F.count("*").alias("facts")), "entity_id")
+    large = stage(sizes.where(F.col("names") * F.col("facts") > most).select("entity_id"), "large-entities")
+    both = stage(names.join(large, "entity_id", "left_anti").join(facts, "entity_id"), "entity-keys")
+    first = both.groupBy("name", "fact").agg(F.min("entity_id").alias("a"))
+    links = both.join(first, ["name", "fact"]).select("a", F.col("entity_id").alias("b"))
+    if large.isEmpty():
+        return links
+    names, facts = (stage(rows.join(large, "entity_id", "left_semi"), "large-values") for rows in (names, facts))
+    met = first.join(names, "name").join(facts, ["entity_id", "fact"], "left_semi").select("a", F.col("entity_id").alias("b"))
+    return links.union(met).union(_pairs(names, "name").join(_pairs(facts, "fact"), ["a", "b"], "left_semi"))
+
+
 def resolve_entities(statements: DataFrame) -> DataFrame:
     """(entity_id, group_id, members) for every entity that has a name.
 
@@ -59,11 +93,9 @@ def resolve_entities(statements: DataFrame) -> DataFrame:
     names = names.select("entity_id", plain_name(F.col("value")).alias("name")).where("name <> ''").distinct()
     names = stage(names.join(entities, "entity_id", "left_semi"), "entity-names")
     facts = values.where(F.col("prop").isin(*FACT_PROPERTIES)).join(entities, "entity_id", "left_semi")
-    both = stage(_shared(names, "name").join(_shared(facts, "prop", "value"), "entity_id"), "entity-keys")
-
-    keys = ["name", "prop", "value"]
-    first = both.groupBy(*keys).agg(F.min("entity_id").alias("a"))
-    groups = connected_components(both.join(first, keys).select("a", F.col("entity_id").alias("b")))
+    facts = facts.select("entity_id", F.struct("prop", "value").alias("fact"))
+    groups = connected_components(same_entities(stage(_shared(names, "name"), "shared-names"),
+                                                stage(_shared(facts, "fact"), "shared-facts")))
     found = entities.join(groups, F.col("entity_id") == F.col("node"), "left").select(
         "entity_id", F.coalesce("component", "entity_id").alias("group_id"))
     return found.join(found.groupBy("group_id").agg(F.count("*").alias("members")), "group_id").select(
