@@ -118,3 +118,21 @@ def test_merged_watchlist_keeps_what_every_list_says(spark, odd):
             held = set().union(*(values[i, field] for i in ids))
             held |= {entities[i]["name"] for i in ids} - {own["name"]} if field == "alias" else set()
             assert r[field] == "; ".join(sorted(held)) and (len(ids) > 1 or r[field] == own[field])
+
+
+def test_merging_large_entries_does_not_multiply(spark, monkeypatch):
+    # Made-up companies: two lists have the same one, with 150 names and 150 numbers.
+    rows = [(e, p, f"{p} {i}") for e in ("x", "y") for p in ("name", "registrationNumber") for i in range(150)]
+    rows = [(i, e, "Company", p, v, f"list {e}") for i, (e, p, v) in enumerate(rows)]
+    staged, stage = [], resolution.stage
+
+    def counted(df, label):
+        staged.append(stage(df, label))
+        return staged[-1]
+
+    monkeypatch.setattr(resolution, "stage", counted)
+    statements = spark.createDataFrame(rows, "stmt_id long, entity_id string, schema string, prop string, value string, dataset string")
+    [got] = resolution.merged_watchlist(statements).collect()
+    assert (got["group_id"], got["entity_ids"], got["datasets"], got["name"]) == ("x", ["x", "y"], ["list x", "list y"], "name 0")
+    assert got["registration_number"].split("; ") == sorted(f"registrationNumber {i}" for i in range(150))
+    assert max(df.count() for df in staged) <= len(rows)
