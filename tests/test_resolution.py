@@ -20,6 +20,22 @@ def test_plain_names(spark):
     assert got == ["JOSE MULLER", "JOSE MULLER", "NEIL O SMITH", "2 FINE", "", None]
 
 
+def test_plain_names_are_worked_out_once(spark, capsys):
+    rows = spark.createDataFrame([("Ann Lee",)], "n string")
+    rows.select(resolution.plain_name(F.col("n")).alias("name")).where("name <> ''").distinct().explain()
+    assert capsys.readouterr().out.count("plain(") == 1
+
+
+def test_names_of_entities_that_share_no_fact_are_not_compared(spark, monkeypatch):
+    # Made-up people: all have one name, only a and b one birth date.
+    rows = [(e, p, v) for e, born in zip("abcde", (1970, 1970, 1971, 1972, None)) for p, v in (("name", "Ann Lee"), ("birthDate", str(born or "")))]
+    staged, stage = {}, resolution.stage
+    monkeypatch.setattr(resolution, "stage", lambda df, label: staged.setdefault(label, stage(df, label)))
+    got = resolution.resolve_entities(spark.createDataFrame(rows, "entity_id string, prop string, value string")).collect()
+    assert sorted(tuple(r) for r in got) == [("a", "a", 2), ("b", "a", 2), ("c", "c", 1), ("d", "d", 1), ("e", "e", 1)]
+    assert {r["entity_id"] for r in staged["entity-names"].collect()} == {"a", "b"}
+
+
 def test_groups_need_a_name_and_a_fact(spark):
     # Made-up people: c-b share by alias, b-a by name, d has only the name, e only the date, f no name.
     facts = {"c": [("name", "Ann Lee"), ("weakAlias", "A. Lee"), ("birthDate", "1970")],

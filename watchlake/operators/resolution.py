@@ -32,14 +32,26 @@ def plain_name(name: Column) -> Column:
     # Defined here so that it is shipped to Python workers by value.
     from unicodedata import category, normalize
 
+    class Characters(dict):
+        """A table for str.translate that works out each character once."""
+
+        def __init__(self, rule):
+            self.rule = rule
+
+        def __missing__(self, code):
+            self[code] = self.rule(chr(code))
+            return self[code]
+
+    accents = Characters(lambda c: "" if category(c) == "Mn" else c)
+    others = Characters(lambda c: c if category(c)[0] in "LMN" else " ")
+
     def plain(text: str | None) -> str | None:
         if text is None:
             return None
-        letters = "".join(c for c in normalize("NFKD", text) if category(c) != "Mn").upper()
-        words = "".join(c if category(c)[0] in "LMN" else " " for c in letters).split()
-        return " ".join(sorted(words))
+        return " ".join(sorted(normalize("NFKD", text).translate(accents).upper().translate(others).split()))
 
-    return F.udf(plain, "string", useArrow=True)(name)
+    # A filter on the result would otherwise work out every name a second time.
+    return F.udf(plain, "string", useArrow=True).asNondeterministic()(name)
 
 
 def _shared(rows: DataFrame, *columns: str) -> DataFrame:
@@ -89,13 +101,12 @@ def resolve_entities(statements: DataFrame) -> DataFrame:
     values = stage(values, "entity-values")
     entities = values.where("prop = 'name'").select("entity_id").distinct()
 
-    names = values.where(F.col("prop").isin(*NAME_PROPERTIES)).select("entity_id", "value").distinct()
-    names = names.select("entity_id", plain_name(F.col("value")).alias("name")).where("name <> ''").distinct()
-    names = stage(names.join(entities, "entity_id", "left_semi"), "entity-names")
     facts = values.where(F.col("prop").isin(*FACT_PROPERTIES)).join(entities, "entity_id", "left_semi")
-    facts = facts.select("entity_id", F.struct("prop", "value").alias("fact"))
-    groups = connected_components(same_entities(stage(_shared(names, "name"), "shared-names"),
-                                                stage(_shared(facts, "fact"), "shared-facts")))
+    facts = stage(_shared(facts.select("entity_id", F.struct("prop", "value").alias("fact")), "fact"), "shared-facts")
+    # An entity that shares no fact is like no other, so its names need not be compared.
+    names = values.where(F.col("prop").isin(*NAME_PROPERTIES)).join(facts, "entity_id", "left_semi")
+    names = names.select("entity_id", plain_name(F.col("value")).alias("name")).where("name <> ''").distinct()
+    groups = connected_components(same_entities(stage(_shared(stage(names, "entity-names"), "name"), "shared-names"), facts))
     found = entities.join(groups, F.col("entity_id") == F.col("node"), "left").select(
         "entity_id", F.coalesce("component", "entity_id").alias("group_id"))
     return found.join(found.groupBy("group_id").agg(F.count("*").alias("members")), "group_id").select(
